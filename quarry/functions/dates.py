@@ -37,5 +37,5 @@ def hour_of(c: str | Column, low: int = 0, high: int = 23) -> Column:
     x = _col(c)
     head = F.substring_index(x, ":", 1)
     ok = F.instr(x, ":") > 0
-    value = F.when(ok & head.rlike(r"^\s*[+-]?\d+\s*$"), F.try_cast(head, "int"))
+    value = F.when(ok & head.rlike(r"^\s*[+-]?\d+\s*$"), head.try_cast("int"))
     return F.when(value.between(low, high), value)

@@ -18,14 +18,14 @@ def coerce_numeric(c: str | Column, thousands: str | None = None) -> Column:
     x = strip_ws(c)
     if thousands:
         x = F.replace(x, F.lit(thousands), F.lit(""))
-    v = F.try_cast(x, "double")
+    v = x.try_cast("double")
     return F.when(~F.isnan(v), v)
 
 
 def plain_decimal(c: str | Column) -> Column:
     """Double of text that is a plain decimal number (no separators, no exponent), else null."""
     x = strip_ws(c)
-    return F.when(x.rlike(PLAIN_DECIMAL), F.try_cast(x, "double"))
+    return F.when(x.rlike(PLAIN_DECIMAL), x.try_cast("double"))
 
 
 def money_sum(c: str | Column, scale: int = 4) -> Column:
