@@ -25,7 +25,10 @@ SERIES = ["district", "target"]
 FEATURES = ["ys_lag1", "ys_lag3", "ys_lag6", "ucs_lag6", "ucs_lag12", "month_sin", "month_cos",
             "rate_d12"]
 
-_series_w = Window.partitionBy(*SERIES).orderBy("period")
+
+def _series_w() -> Window:
+    """Months of one series in order."""
+    return Window.partitionBy(*SERIES).orderBy("period")
 
 
 def parsed_sheet(sheet: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def smooth_series(panel: DataFrame, window: int = 3) -> DataFrame:
              .select("district", "target", "period",
                      F.coalesce("completions", F.lit(0.0)).alias("completions"),
                      F.coalesce("under_construction", F.lit(0.0)).alias("under_construction")))
-    trail = _series_w.rowsBetween(-(window - 1), 0)
+    trail = _series_w().rowsBetween(-(window - 1), 0)
     return dense.select("district", "target", "period",
                         F.avg("completions").over(trail).alias("y"),
                         F.avg("under_construction").over(trail).alias("uc"))
@@ -119,7 +122,7 @@ def intermittent_flags(panel: DataFrame, share: float = 0.30) -> DataFrame:
 
 
 def _level(col: str, span: int = 12, min_periods: int = 6) -> Column:
-    prev = _series_w.rowsBetween(-span, -1)
+    prev = _series_w().rowsBetween(-span, -1)
     return F.when(F.count(col).over(prev) >= min_periods, F.avg(col).over(prev))
 
 
@@ -134,19 +137,19 @@ def level_features(smooth: DataFrame, rates: DataFrame) -> DataFrame:
     within each series before the 6- and 18-month lags are taken.
     """
     with_rate = smooth.join(rates, "period", "left")
-    carried = F.last("rate", ignorenulls=True).over(_series_w.rowsBetween(Window.unboundedPreceding, 0))
+    carried = F.last("rate", ignorenulls=True).over(_series_w().rowsBetween(Window.unboundedPreceding, 0))
     base = (with_rate.withColumn("rate", carried)
             .withColumn("lvl_y", _level("y")).withColumn("lvl_uc", _level("uc"))
             .withColumn("ys", _ratio("y", "lvl_y")).withColumn("ucs", _ratio("uc", "lvl_uc")))
     m = F.month("period").cast("double")
-    d12 = F.lag("rate", 6).over(_series_w) - F.lag("rate", 18).over(_series_w)
+    d12 = F.lag("rate", 6).over(_series_w()) - F.lag("rate", 18).over(_series_w())
     feats = base.select(
         "district", "target", "period", "y", "uc", "rate", "lvl_y", "ys",
-        F.lag("ys", 1).over(_series_w).alias("ys_lag1"),
-        F.lag("ys", 3).over(_series_w).alias("ys_lag3"),
-        F.lag("ys", 6).over(_series_w).alias("ys_lag6"),
-        F.lag("ucs", 6).over(_series_w).alias("ucs_lag6"),
-        F.lag("ucs", 12).over(_series_w).alias("ucs_lag12"),
+        F.lag("ys", 1).over(_series_w()).alias("ys_lag1"),
+        F.lag("ys", 3).over(_series_w()).alias("ys_lag3"),
+        F.lag("ys", 6).over(_series_w()).alias("ys_lag6"),
+        F.lag("ucs", 6).over(_series_w()).alias("ucs_lag6"),
+        F.lag("ucs", 12).over(_series_w()).alias("ucs_lag12"),
         F.sin(2 * math.pi * m / 12).alias("month_sin"),
         F.cos(2 * math.pi * m / 12).alias("month_cos"),
         F.coalesce(d12, F.lit(0.0)).alias("rate_d12"))
@@ -194,7 +197,7 @@ def seasonal_naive(smooth: DataFrame, origins: list, horizon: int = 12) -> DataF
 
 def conversion_ratio(smooth: DataFrame, ahead: int = 18) -> DataFrame:
     """Median ratio of the next ``ahead`` months of y to uc, over months with uc > 0 and a full window."""
-    fwd = _series_w.rowsBetween(1, ahead)
+    fwd = _series_w().rowsBetween(1, ahead)
     ratios = (smooth.withColumn("_sum", F.sum("y").over(fwd)).withColumn("_cnt", F.count("y").over(fwd))
               .where((F.col("_cnt") == ahead) & (F.col("uc") > 0))
               .withColumn("_r", F.col("_sum") / F.col("uc")))
