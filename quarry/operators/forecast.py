@@ -254,8 +254,10 @@ def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizo
     coef = {(t, c.isoformat()): (b, w) for (t, c), (b, w) in models.coef.items()}
     hz = {o.isoformat(): h for o, h in horizons.items()}
     scn = {o.isoformat(): s for o, s in scenarios.items()}
-    hist = at_origins(frame.select(*SERIES, "period", "y", "uc", "rate"), origins)
-    hist = hist.where(F.col("period") > F.add_months("origin", -HISTORY_MONTHS))
+    # Each month joins only the origins whose look-back window holds it.
+    arr = F.array(*[F.lit(o) for o in origins])
+    window = F.filter(arr, lambda o: (o >= F.col("period")) & (F.add_months(o, -HISTORY_MONTHS) < F.col("period")))
+    hist = frame.select(*SERIES, "period", "y", "uc", "rate").withColumn("origin", F.explode(window))
     hist = hist.join(bias.select(*SERIES, "origin", "bias"), [*SERIES, "origin"], "left")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -277,4 +279,8 @@ def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizo
 
     # The recursion helpers travel with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return hist.groupBy(*SERIES, "origin").applyInPandas(run, FORECAST_SCHEMA)
+    # The groups are small but the work per group is Python; an explicit partition count keeps
+    # adaptive execution from coalescing the shuffle into a few tasks.
+    parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (hist.repartition(parts, *SERIES, "origin")
+            .groupBy(*SERIES, "origin").applyInPandas(run, FORECAST_SCHEMA))

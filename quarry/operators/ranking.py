@@ -34,8 +34,9 @@ def global_row_number(df: DataFrame, order: list[str | Column], name: str = "rn"
     checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_cols(order)
-    sorted_df = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-                 .checkpoint(eager=True))
+    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols).persist()
+    sorted_df = ranged.checkpoint(eager=True)  # persisted first, so the checkpoint does not recompute
+    ranged.unpersist()
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
     counts = dict(tagged.groupBy("_pid").count().collect())

@@ -19,7 +19,7 @@ from quarry.operators import forecast as FC
 from quarry.operators import intervals as PI
 from quarry.operators import panel as P
 from quarry.operators import scenarios as SC
-from quarry.session import checkpoint_root, table_path
+from quarry.session import stored, table_path
 from quarry.sources.sinks import export_reports, write_table
 from quarry.sources.tables import read_table
 
@@ -39,7 +39,7 @@ class HousingStudy:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return P.load_panel(self.parsed)
+        return P.load_panel(self.parsed).persist()
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -47,16 +47,16 @@ class HousingStudy:
 
     @cached_property
     def smooth(self) -> DataFrame:
-        return P.smooth_series(self.panel)
+        """Dense smoothed series, projected from the stored feature frame."""
+        return self.features.select("district", "target", "period", "y", "uc")
 
     @cached_property
     def flags(self) -> DataFrame:
-        return P.intermittent_flags(self.panel)
+        return P.intermittent_flags(self.panel).persist()
 
     @cached_property
     def features(self) -> DataFrame:
-        checkpoint_root(self.spark)
-        return P.level_features(self.smooth, self.rates).checkpoint(eager=True)
+        return stored(P.level_features(P.smooth_series(self.panel), self.rates), "housing_features")
 
     @cached_property
     def end(self) -> date:
@@ -112,8 +112,7 @@ class HousingStudy:
         horizons[self.end] = FORECAST_MONTHS
         scenarios[self.end] = dict(self.paths)
         fc = FC.recursive_forecast(self.features, self.models, self.bias, horizons, scenarios)
-        checkpoint_root(self.spark)
-        return fc.checkpoint(eager=True)
+        return stored(fc, "housing_forecasts")
 
     @property
     def scenario_forecasts(self) -> DataFrame:
@@ -126,7 +125,7 @@ class HousingStudy:
     # ---------------------------------------------------------- backtest
     @cached_property
     def scale_at(self) -> DataFrame:
-        return P.series_scale(self.smooth, [*self.backtest_origins, self.end])
+        return P.series_scale(self.smooth, [*self.backtest_origins, self.end]).persist()
 
     @cached_property
     def backtest(self) -> DataFrame:
@@ -153,11 +152,11 @@ class HousingStudy:
     # ---------------------------------------------------------- intervals
     @cached_property
     def residual_scale(self) -> DataFrame:
-        return PI.residual_scale(self.backtest, self.cutoff)
+        return PI.residual_scale(self.backtest, self.cutoff).persist()
 
     @cached_property
     def calibration(self) -> DataFrame:
-        return PI.conformal_calibration(self.backtest, self.residual_scale, self.flags, self.cutoff)
+        return PI.conformal_calibration(self.backtest, self.residual_scale, self.flags, self.cutoff).persist()
 
     @cached_property
     def coverage(self) -> DataFrame:

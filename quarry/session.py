@@ -71,3 +71,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
+
+
+def stored(df, *name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and return it read back.
+
+    A one-pass lineage cut for frames reused by many later stages; a lost
+    executor then recomputes from the stored files, not from the raw inputs.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = checkpoint_path(spark, "stored", *name, uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
