@@ -37,7 +37,8 @@ def clean_subscribers(raw: DataFrame) -> DataFrame:
     thousands comma) are dropped. Repeats are identical rows, so ``distinct``
     removes them with a map-side combining aggregate.
     """
-    return (raw.distinct()
+    raw_cols = [c for c in CLEAN_COLUMNS if c != "churn_flag"] + ["churn"]
+    return (raw.select(*raw_cols).distinct()
             .withColumn("total_charges", plain_decimal("total_charges"))
             .where(F.col("total_charges").isNotNull())
             .withColumn("churn_flag", F.col("churn").eqNullSafe("Yes").cast("int"))

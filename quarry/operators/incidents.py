@@ -77,7 +77,7 @@ def incident_kpis(log: DataFrame, codes: DataFrame) -> DataFrame:
     conditional aggregates of the same rows. The exact median buffers counts
     per distinct minute value, which stay few.
     """
-    events = unique_events(log).select("log_id", "line", "min_delay")
+    events = log.select("log_id", "line", "min_delay").distinct()
     kept = normalize_code("line").isin(*SUBWAY_LINES) & (F.col("min_delay") > 0)
     mins = F.when(kept, F.col("min_delay"))
     return events.agg(

@@ -30,14 +30,23 @@ ORDER_COLS = ["order_date", "ship_date", "ship_mode", "customer_id", "city", "st
 ITEM_COLS = ["row_id", "order_id", "product_id", "sales", "quantity", "discount", "profit"]
 
 
-def parsed_lines(extract: DataFrame) -> DataFrame:
+def _project(extract: DataFrame, cols: list[str] | None, base: list[str]) -> DataFrame:
+    """Keep ``base + cols`` (all columns when ``cols`` is None) before de-duplicating.
+
+    Catalyst cannot prune columns through a ``distinct``, so each job projects
+    what it reads first and the scan only touches those columns.
+    """
+    return extract if cols is None else extract.select(*dict.fromkeys([*base, *cols]))
+
+
+def parsed_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per row_id (repeats are identical copies) with parsed dates.
 
-    ``distinct`` over the whole row is a hash aggregate keyed by the row, which
-    pre-aggregates before the shuffle; it equals de-duplication by row_id
+    ``distinct`` over the projected row is a hash aggregate keyed by the row,
+    which pre-aggregates before the shuffle; it equals de-duplication by row_id
     because rows sharing a row_id are identical.
     """
-    return (extract.distinct()
+    return (_project(extract, cols, ["row_id", "order_date", "ship_date"]).distinct()
             .withColumn("order_date", parse_date("order_date", DATE_FORMATS))
             .withColumn("ship_date", parse_date("ship_date", DATE_FORMATS)))
 
@@ -48,28 +57,28 @@ def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(ok), lines.where(~ok)
 
 
-def valid_lines(extract: DataFrame) -> DataFrame:
-    return split_valid(parsed_lines(extract))[0]
+def valid_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    return split_valid(parsed_lines(extract, cols))[0]
 
 
-def customers(valid: DataFrame) -> DataFrame:
+def customers(valid: DataFrame, cols: list[str] = CUSTOMER_COLS) -> DataFrame:
     """Customer dimension: the first valid line (smallest row_id) per customer_id."""
-    return first_per_key(valid, "customer_id", "row_id", CUSTOMER_COLS)
+    return first_per_key(valid, "customer_id", "row_id", cols)
 
 
-def products(valid: DataFrame) -> DataFrame:
+def products(valid: DataFrame, cols: list[str] = PRODUCT_COLS) -> DataFrame:
     """Product dimension: the first valid line per product_id."""
-    return first_per_key(valid, "product_id", "row_id", PRODUCT_COLS)
+    return first_per_key(valid, "product_id", "row_id", cols)
 
 
-def orders(valid: DataFrame) -> DataFrame:
+def orders(valid: DataFrame, cols: list[str] = ORDER_COLS) -> DataFrame:
     """Order headers: the first valid line per order_id."""
-    return first_per_key(valid, "order_id", "row_id", ORDER_COLS)
+    return first_per_key(valid, "order_id", "row_id", cols)
 
 
-def order_items(valid: DataFrame) -> DataFrame:
+def order_items(valid: DataFrame, cols: list[str] = ITEM_COLS) -> DataFrame:
     """Order line facts, one row per valid line."""
-    return valid.select(*ITEM_COLS)
+    return valid.select(*cols)
 
 
 def normalize_sales(extract: DataFrame) -> dict[str, DataFrame]:
@@ -228,9 +237,9 @@ def top_customers(items: DataFrame, orders_: DataFrame, customers_: DataFrame,
 
 # ------------------------------------------------------------ dashboard rollups
 
-def dashboard_lines(extract: DataFrame) -> DataFrame:
+def dashboard_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per row_id whose order date parses; the ship date is not checked."""
-    return (extract.distinct()
+    return (_project(extract, cols, ["row_id", "order_date"]).distinct()
             .withColumn("order_date", parse_date("order_date", DATE_FORMATS))
             .where(F.col("order_date").isNotNull())
             .withColumn("month", month_key("order_date")))

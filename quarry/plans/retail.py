@@ -20,6 +20,29 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return S.normalize_sales(_extract(spark, folder))
 
 
+def _valid(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+    """Valid lines with only the columns one report reads; the report derives all its
+    tables from this one frame, so they share a single scan and de-duplication."""
+    return S.valid_lines(_extract(spark, folder), cols)
+
+
+def _customers(spark, folder, cols=S.CUSTOMER_COLS) -> DataFrame:
+    return S.customers(S.valid_lines(_extract(spark, folder), ["customer_id", *cols]), cols)
+
+
+def _products(spark, folder, cols=S.PRODUCT_COLS) -> DataFrame:
+    return S.products(S.valid_lines(_extract(spark, folder), ["product_id", *cols]), cols)
+
+
+def _orders(spark, folder, cols=S.ORDER_COLS) -> DataFrame:
+    # order_date and ship_date are always read: they decide which lines are valid.
+    return S.orders(S.valid_lines(_extract(spark, folder), ["order_id", *cols]), cols)
+
+
+def _items(spark, folder, cols=S.ITEM_COLS) -> DataFrame:
+    return S.order_items(S.valid_lines(_extract(spark, folder), cols), cols)
+
+
 def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customers, products, orders and order_items tables; quarantine rejected lines.
 
@@ -31,47 +54,49 @@ def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _tables(spark, folder)["customers"]
+    return _customers(spark, folder)
 
 
 def retail_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _tables(spark, folder)["products"]
+    return _products(spark, folder)
 
 
 def retail_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _tables(spark, folder)["orders"]
+    return _orders(spark, folder)
 
 
 def retail_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _tables(spark, folder)["order_items"]
+    return _items(spark, folder)
 
 
 def yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return S.yearly_growth(t["order_items"], t["orders"])
+    v = _valid(spark, folder, ["order_id", "sales", "profit"])
+    return S.yearly_growth(S.order_items(v, ["order_id", "sales", "profit"]), S.orders(v, ["order_date"]))
 
 
 def subcategory_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return S.subcategory_profit_ranking(t["order_items"], t["products"])
+    v = _valid(spark, folder, ["product_id", "sales", "profit", "category", "sub_category"])
+    return S.subcategory_profit_ranking(S.order_items(v, ["product_id", "sales", "profit"]),
+                                        S.products(v, ["category", "sub_category"]))
 
 
 def loss_making_subcategories(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return S.loss_making_subcategories(t["order_items"], t["products"])
+    v = _valid(spark, folder, ["product_id", "discount", "profit", "sub_category"])
+    return S.loss_making_subcategories(S.order_items(v, ["product_id", "discount", "profit"]),
+                                       S.products(v, ["sub_category"]))
 
 
 def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return S.cohort_activity(_tables(spark, folder)["orders"])
+    return S.cohort_activity(_orders(spark, folder, ["customer_id", "order_date"]))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return S.cohort_retention(S.cohort_activity(_tables(spark, folder)["orders"]))
+    return S.cohort_retention(S.cohort_activity(_orders(spark, folder, ["customer_id", "order_date"])))
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return S.rfm_metrics(t["orders"], t["order_items"])
+    v = _valid(spark, folder, ["order_id", "customer_id", "sales"])
+    return S.rfm_metrics(S.orders(v, ["customer_id", "order_date"]), S.order_items(v, ["order_id", "sales"]))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +108,13 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipping_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return S.shipping_lag(_tables(spark, folder)["orders"])
+    return S.shipping_lag(_orders(spark, folder, ["order_date", "ship_date", "ship_mode", "region"]))
 
 
 def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return S.top_customers(t["order_items"], t["orders"], t["customers"])
+    v = _valid(spark, folder, ["order_id", "customer_id", "region", "customer_name", "sales"])
+    return S.top_customers(S.order_items(v, ["order_id", "sales"]), S.orders(v, ["customer_id", "region"]),
+                           S.customers(v, ["customer_name"]))
 
 
 def sales_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -128,8 +154,12 @@ def retail_report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- dashboard
 
+# Columns the dashboard rollups read from each line.
+DASHBOARD_COLS = ["order_id", "segment", "region", "category", "sub_category", "sales", "quantity", "profit"]
+
+
 def _dashboard_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return S.dashboard_lines(_extract(spark, folder))
+    return S.dashboard_lines(_extract(spark, folder), DASHBOARD_COLS)
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

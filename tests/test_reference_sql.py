@@ -49,10 +49,12 @@ def close(a, b):
     return a == b
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
-def test_matches_reference_sql(spark, sf001, name):
-    ours = job(name)(spark, sf001).toPandas()
-    ref = duck(sf001, reference_sql(name))
+def test_matches_reference_sql(spark, data_dir, tables, name):
+    folder = str(data_dir / tables)
+    ours = job(name)(spark, folder).toPandas()
+    ref = duck(folder, reference_sql(name))
     assert list(ours.columns) == list(ref.columns)
     assert len(ours) == len(ref)
     a, b = normalise(ours), normalise(ref)
