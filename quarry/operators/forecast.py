@@ -43,23 +43,29 @@ def add_months(d: date, k: int) -> date:
 # --------------------------------------------------------------- ridge fits
 
 def ridge_moments(frame: DataFrame, cutoffs: list[date]) -> dict[tuple[str, date], dict]:
-    """Moment sums of complete rows with period <= cutoff, per (target, cutoff)."""
-    rows = at_origins(frame.where(F.col("complete")).select("target", "period", "ys", *FEATURES),
-                      cutoffs, name="cutoff")
+    """Moment sums of complete rows with period <= cutoff, per (target, cutoff).
+
+    Rows are first summed per (target, month), which combines map-side into a
+    months-sized table; each cutoff then adds up the months on or before it.
+    """
     k = len(FEATURES)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("ys").alias("sy")]
-    aggs += [F.sum(F.col(f)).alias(f"sx{i}") for i, f in enumerate(FEATURES)]
-    aggs += [F.sum(F.col(f) * F.col("ys")).alias(f"sxy{i}") for i, f in enumerate(FEATURES)]
-    aggs += [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"sxx{i}_{j}")
-             for i in range(k) for j in range(i, k)]
+    x = [F.col(f) for f in FEATURES]
+    terms = {"n": F.lit(1.0), "sy": F.col("ys")}
+    terms.update({f"sx{i}": x[i] for i in range(k)})
+    terms.update({f"sxy{i}": x[i] * F.col("ys") for i in range(k)})
+    terms.update({f"sxx{i}_{j}": x[i] * x[j] for i in range(k) for j in range(i, k)})
+    monthly = (frame.where(F.col("complete")).groupBy("target", "period")
+               .agg(*[F.sum(e).alias(name) for name, e in terms.items()]))
+    per_cutoff = at_origins(monthly, cutoffs, name="cutoff").groupBy("target", "cutoff").agg(
+        *[F.sum(name).alias(name) for name in terms])
     out = {}
-    for r in rows.groupBy("target", "cutoff").agg(*aggs).collect():
+    for r in per_cutoff.collect():
         sxx = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
                 sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"]
         out[(r["target"], r["cutoff"])] = {
-            "n": int(r["n"]), "sy": float(r["sy"]),
+            "n": int(round(r["n"])), "sy": float(r["sy"]),
             "sx": np.array([r[f"sx{i}"] for i in range(k)], dtype=float),
             "sxy": np.array([r[f"sxy{i}"] for i in range(k)], dtype=float), "sxx": sxx}
     return out
@@ -97,8 +103,9 @@ class Models:
 
 
 def fit_models(frame: DataFrame, cutoffs: list[date], alpha: dict[str, float],
-               targets: list[str]) -> Models:
-    moments = ridge_moments(frame, cutoffs)
+               targets: list[str], moments: dict | None = None) -> Models:
+    if moments is None:
+        moments = ridge_moments(frame, cutoffs)
     coef = {(t, c): solve_ridge(moments.get((t, c)), alpha.get(t, 1.0)) for t in targets for c in cutoffs}
     return Models(coef, alpha)
 
@@ -109,7 +116,7 @@ def prediction(w_col: str = "w", b_col: str = "b"):
 
 
 def select_alpha(frame: DataFrame, cutoff: date, targets: list[str], grid=ALPHAS,
-                 window: int = 6) -> DataFrame:
+                 window: int = 6, moments: dict | None = None) -> DataFrame:
     """(target, alpha, score): the penalty with the lowest mean per-series one-step MAE.
 
     Fits on complete rows up to ``cutoff - window`` months and scores the
@@ -118,7 +125,8 @@ def select_alpha(frame: DataFrame, cutoff: date, targets: list[str], grid=ALPHAS
     """
     spark = frame.sparkSession
     fit_to = add_months(cutoff, -window)
-    moments = ridge_moments(frame, [fit_to])
+    if moments is None or not any(c == fit_to for _, c in moments):
+        moments = ridge_moments(frame, [fit_to])
     rows = []
     for t in targets:
         for a in grid:
@@ -249,31 +257,41 @@ def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizo
 
     ``frame`` carries the dense history (y, uc, rate). ``scenarios[origin]``
     maps a scenario name to its future rate path, or None to hold the rate flat.
+    One group is one series (at most the calendar's months); all origins are
+    run inside it, so history rows are shuffled once rather than once per origin.
     """
     origins = sorted(horizons)
+    keys = [o.isoformat() for o in origins]
     coef = {(t, c.isoformat()): (b, w) for (t, c), (b, w) in models.coef.items()}
     hz = {o.isoformat(): h for o, h in horizons.items()}
     scn = {o.isoformat(): s for o, s in scenarios.items()}
-    # Each month joins only the origins whose look-back window holds it.
-    arr = F.array(*[F.lit(o) for o in origins])
-    window = F.filter(arr, lambda o: (o >= F.col("period")) & (F.add_months(o, -HISTORY_MONTHS) < F.col("period")))
-    hist = frame.select(*SERIES, "period", "y", "uc", "rate").withColumn("origin", F.explode(window))
-    hist = hist.join(bias.select(*SERIES, "origin", "bias"), [*SERIES, "origin"], "left")
+    per_origin = F.array(*[F.first(F.when(F.col("origin") == F.lit(o), F.col("bias")), ignorenulls=True)
+                           for o in origins])
+    bias_vec = bias.groupBy(*SERIES).agg(per_origin.alias("bias_by_origin"))
+    hist = (frame.where(F.col("period") <= F.lit(origins[-1]))
+            .select(*SERIES, "period", "y", "uc", "rate")
+            .join(bias_vec, SERIES, "left"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
-        district, target, origin = pdf["district"].iloc[0], pdf["target"].iloc[0], pdf["origin"].iloc[0]
-        key = origin.isoformat()
-        b, w = coef.get((target, key), (1.0, np.zeros(len(FEATURES))))
-        bias_v = pdf["bias"].iloc[0]
-        bias_v = 0.0 if bias_v is None or (isinstance(bias_v, float) and math.isnan(bias_v)) else float(bias_v)
-        rate = pdf["rate"].astype(float).tolist()
+        district, target = pdf["district"].iloc[0], pdf["target"].iloc[0]
+        periods = pdf["period"].tolist()
+        ys, ucs, rates = (pdf[c].astype(float).tolist() for c in ("y", "uc", "rate"))
+        biases = pdf["bias_by_origin"].iloc[0]
         out = []
-        for name, path in scn[key].items():
-            fc = forecast_path(pdf["y"].astype(float).tolist(), pdf["uc"].astype(float).tolist(), rate,
-                               origin, b, w, bias_v, hz[key], path)
-            out += [(district, target, origin, name, h, add_months(origin, h), f)
-                    for h, f in enumerate(fc, start=1)]
+        for i, key in enumerate(keys):
+            origin = origins[i]
+            n = sum(1 for p in periods if p <= origin)
+            if n == 0:
+                continue
+            lo = max(0, n - HISTORY_MONTHS)
+            b, w = coef.get((target, key), (1.0, np.zeros(len(FEATURES))))
+            bias_v = None if biases is None else biases[i]
+            bias_v = 0.0 if bias_v is None or math.isnan(bias_v) else float(bias_v)
+            for name, path in scn[key].items():
+                fc = forecast_path(ys[lo:n], ucs[lo:n], rates[lo:n], origin, b, w, bias_v, hz[key], path)
+                out += [(district, target, origin, name, h, add_months(origin, h), f)
+                        for h, f in enumerate(fc, start=1)]
         return pd.DataFrame(out, columns=["district", "target", "origin", "scenario", "horizon",
                                           "period", "forecast"])
 
@@ -282,5 +300,4 @@ def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizo
     # The groups are small but the work per group is Python; an explicit partition count keeps
     # adaptive execution from coalescing the shuffle into a few tasks.
     parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (hist.repartition(parts, *SERIES, "origin")
-            .groupBy(*SERIES, "origin").applyInPandas(run, FORECAST_SCHEMA))
+    return hist.repartition(parts, *SERIES).groupBy(*SERIES).applyInPandas(run, FORECAST_SCHEMA)

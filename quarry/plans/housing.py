@@ -59,21 +59,32 @@ class HousingStudy:
         return stored(P.level_features(P.smooth_series(self.panel), self.rates), "housing_features")
 
     @cached_property
+    def _extent(self):
+        return self.features.agg(F.max("period").alias("end"),
+                                 F.array_sort(F.collect_set("target")).alias("targets")).first()
+
+    @property
     def end(self) -> date:
-        return self.features.agg(F.max("period")).first()[0]
+        return self._extent["end"]
 
     @property
     def cutoff(self) -> date:
         return FC.add_months(self.end, -HOLDOUT_MONTHS)
 
-    @cached_property
+    @property
     def targets(self) -> list[str]:
-        return [r[0] for r in self.features.select("target").distinct().orderBy("target").collect()]
+        return list(self._extent["targets"])
 
     # ------------------------------------------------------------- models
+    @cached_property
+    def moments(self) -> dict:
+        """Ridge moment sums for the tuning cutoff, every backtest origin and the final fit, in one pass."""
+        cutoffs = [FC.add_months(self.cutoff, -6), *self.backtest_origins, self.end]
+        return FC.ridge_moments(self.features, sorted(set(cutoffs)))
+
     @cached_property
     def alpha_table(self) -> DataFrame:
-        return FC.select_alpha(self.features, self.cutoff, self.targets)
+        return FC.select_alpha(self.features, self.cutoff, self.targets, moments=self.moments)
 
     @cached_property
     def alpha(self) -> dict[str, float]:
@@ -85,7 +96,8 @@ class HousingStudy:
 
     @cached_property
     def models(self) -> FC.Models:
-        return FC.fit_models(self.features, [*self.backtest_origins, self.end], self.alpha, self.targets)
+        return FC.fit_models(self.features, [*self.backtest_origins, self.end], self.alpha, self.targets,
+                             moments=self.moments)
 
     @cached_property
     def coefficients(self) -> DataFrame:
