@@ -147,6 +147,14 @@ def weekday_profile(incidents: DataFrame) -> DataFrame:
     return spine.join(agg, "day", "left").select("day_order", "day", "total_min").orderBy("day_order")
 
 
+def unmapped_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Incident codes with no lookup row (a null code is its own group), by minutes lost."""
+    missing = incidents.join(code_lookup(codes).select("code"), "code", "left_anti")
+    return (missing.groupBy("code")
+            .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min"))
+            .orderBy(F.desc("total_min"), F.asc_nulls_first("code")))
+
+
 def approx_median_by_line(incidents: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per line: exact incident count and an approximate median (rank error about 1/accuracy)."""
     return (incidents.groupBy("line")

@@ -207,3 +207,12 @@ def conversion_ratio(smooth: DataFrame, ahead: int = 18) -> DataFrame:
     return (series.join(stats, SERIES, "left")
             .select(*SERIES, F.coalesce("ratios", F.lit(0)).cast("long").alias("ratios"),
                     F.col("conversion_ratio").cast("double")))
+
+
+def series_gaps(panel: DataFrame) -> DataFrame:
+    """Per series: months present in the sheet, months spanned, and months the sheet skips."""
+    span = F.months_between(F.max("period"), F.min("period")).cast("int") + 1
+    return (panel.groupBy(*SERIES)
+            .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+                 F.count(F.lit(1)).alias("months_present"), span.alias("months_spanned"))
+            .withColumn("missing_months", F.col("months_spanned") - F.col("months_present")))

@@ -47,14 +47,34 @@ def parsed_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame
     because rows sharing a row_id are identical.
     """
     return (_project(extract, cols, ["row_id", "order_date", "ship_date"]).distinct()
+            .withColumn("order_date_text", F.col("order_date"))
+            .withColumn("ship_date_text", F.col("ship_date"))
             .withColumn("order_date", parse_date("order_date", DATE_FORMATS))
             .withColumn("ship_date", parse_date("ship_date", DATE_FORMATS)))
 
 
 def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected): valid lines have both an order date and a ship date."""
+    """(valid, rejected): valid lines have both an order date and a ship date.
+
+    Rejected lines keep their date text as delivered, with the reason.
+    """
     ok = F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
-    return lines.where(ok), lines.where(~ok)
+    valid = lines.where(ok).drop("order_date_text", "ship_date_text")
+    reason = (F.when(F.col("order_date").isNull() & F.col("ship_date").isNull(), "order and ship date")
+              .when(F.col("order_date").isNull(), "order date").otherwise("ship date"))
+    rejected = (lines.where(~ok)
+                .withColumn("reject_reason", reason)
+                .withColumn("order_date", F.col("order_date_text"))
+                .withColumn("ship_date", F.col("ship_date_text"))
+                .drop("order_date_text", "ship_date_text"))
+    return valid, rejected
+
+
+def rejected_by_reason(rejected: DataFrame) -> DataFrame:
+    """Rejected lines and their sales per reason."""
+    return (rejected.groupBy("reject_reason")
+            .agg(F.count(F.lit(1)).alias("lines"), money_sum("sales").alias("sales"))
+            .orderBy(F.desc("lines"), "reject_reason"))
 
 
 def valid_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -202,6 +202,11 @@ def housing_panel_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months each series skips in the sheet (filled with zeros before smoothing)."""
+    return P.series_gaps(_study(spark, folder).panel)
+
+
 def rate_driver_series(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).rates
 

@@ -61,6 +61,12 @@ def weekday_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     return I.weekday_profile(_incidents(spark, folder))
 
 
+def incident_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cause codes used by incidents but missing from the lookup, so the cause table can be completed."""
+    log, codes = _inputs(spark, folder)
+    return I.unmapped_codes(I.clean_incidents(log, codes), codes)
+
+
 def approx_median_delay_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return I.approx_median_by_line(_incidents(spark, folder))
 

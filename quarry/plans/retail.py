@@ -53,6 +53,12 @@ def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return write_tables(spark, tables, table_path(spark, "retail"))
 
 
+def retail_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract lines that cannot enter the sales tables, counted (with their sales) by reason."""
+    lines = S.parsed_lines(_extract(spark, folder), ["sales"])
+    return S.rejected_by_reason(S.split_valid(lines)[1])
+
+
 def retail_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _customers(spark, folder)
 
