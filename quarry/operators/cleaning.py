@@ -1,0 +1,46 @@
+"""Generic cleaning steps over raw extracts: required fields, calendar parts, code mapping,
+labels and lookup enrichment. The domain operators use the same expressions inline."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.functions.dates import hour_of, month_key
+from quarry.functions.text import normalize_code
+
+
+def drop_invalid(df: DataFrame, required: list[str]) -> DataFrame:
+    """Rows where every required field is present."""
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required]))
+
+
+def calendar_parts(df: DataFrame, date: str, time: str | None = None) -> DataFrame:
+    """Add ``year``, ``month`` (yyyy-MM text) and, from clock text, ``hour`` (0-23 or null)."""
+    out = df.withColumn("year", F.year(date)).withColumn("month", month_key(date))
+    return out.withColumn("hour", hour_of(time)) if time else out
+
+
+def map_codes(df: DataFrame, col: str, mapping: dict[str, str], label: str = "label") -> DataFrame:
+    """Normalise a code (white space removed, upper case), keep mapped codes only, add their label."""
+    code = normalize_code(col)
+    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
+    return (df.withColumn(col, code).where(F.col(col).isin(*mapping))
+            .withColumn(label, F.element_at(lookup, F.col(col))))
+
+
+def binary_label(df: DataFrame, col: str, positive: str = "Yes", name: str | None = None) -> DataFrame:
+    """1 where ``col`` equals ``positive``, else 0 (null included)."""
+    return df.withColumn(name or f"{col}_flag", F.col(col).eqNullSafe(positive).cast("int"))
+
+
+def enrich(facts: DataFrame, lookup: DataFrame, left_on: str, right_on: str, keep: list[str]) -> DataFrame:
+    """Left join to a lookup table; unmatched rows keep null lookup columns.
+
+    The join strategy is left to the planner, which broadcasts a lookup whose
+    measured size is under the broadcast threshold and shuffles otherwise.
+    """
+    right = lookup.select(F.col(right_on).alias("_key"), *keep)
+    return facts.join(right, facts[left_on] == right["_key"], "left").drop("_key")
