@@ -168,7 +168,7 @@ class ChurnModel:
 
 
 def fit_churn_model(train: DataFrame, feats: list[tuple[str, Column]], label: str = "churn_flag",
-                    C: float = 1.0, max_iter: int = 2000, tol: float = 1e-12) -> ChurnModel:
+                    C: float = 1.0, max_iter: int = 2000, tol: float = 1e-9) -> ChurnModel:
     """Standardise on ``train`` and fit the class-balanced L2 logistic model.
 
     The objective is ``0.5*|w|^2 + C * sum(weight * logloss)`` with weights
