@@ -16,10 +16,6 @@ def _extract(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_columns(read_table(spark, folder, "retail_extract"))
 
 
-def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return S.normalize_sales(_extract(spark, folder))
-
-
 def _valid(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
     """Valid lines with only the columns one report reads; the report derives all its
     tables from this one frame, so they share a single scan and de-duplication."""
@@ -43,14 +39,29 @@ def _items(spark, folder, cols=S.ITEM_COLS) -> DataFrame:
     return S.order_items(S.valid_lines(_extract(spark, folder), cols), cols)
 
 
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the four sales tables and the rejected lines; return (table_name, row_count).
+
+    The de-duplicated, date-parsed lines are persisted once and shared by the
+    five writes.
+    """
+    lines = S.parsed_lines(_extract(spark, folder)).persist()
+    try:
+        valid, rejected = S.split_valid(lines)
+        tables = {"customers": S.customers(valid), "products": S.products(valid), "orders": S.orders(valid),
+                  "order_items": S.order_items(valid), "rejected": rejected}
+        return write_tables(spark, tables, table_path(spark, "retail"))
+    finally:
+        lines.unpersist()
+
+
 def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customers, products, orders and order_items tables; quarantine rejected lines.
 
     Returns one (table_name, row_count) row per table written, ``rejected``
     counting distinct rejected row_ids.
     """
-    tables = _tables(spark, folder)
-    return write_tables(spark, tables, table_path(spark, "retail"))
+    return publish_tables(spark, folder)
 
 
 def retail_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +163,7 @@ def retail_report_export(spark: SparkSession, folder: str) -> DataFrame:
     snapshot that was published.
     """
     root = table_path(spark, "retail")
-    write_tables(spark, _tables(spark, folder), root)
+    publish_tables(spark, folder).collect()
     tables = {name: spark.read.parquet(f"{root}/{name}")
               for name in ("customers", "products", "orders", "order_items")}
     return _export_index(spark, sales_reports(tables), table_path(spark, "retail_reports"))
