@@ -19,7 +19,8 @@ def build_session(master: str | None = None, app: str = "quarry",
     """Return a session configured the way the jobs expect.
 
     UTC session time zone, adaptive execution with partition coalescing and
-    skew-join splitting, Arrow for pandas exchange, UI off.
+    skew-join splitting, Arrow for pandas exchange, RocksDB for streaming
+    state (kept off the JVM heap, checkpointed incrementally), UI off.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app: str = "quarry",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
