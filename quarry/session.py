@@ -61,12 +61,15 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder; set on the context when the session has none."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """Shared checkpoint folder from ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the tables root is used and set
+    on the context (the setting itself cannot change in a running session).
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = _join(tables_root(spark), "_checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

@@ -56,3 +56,32 @@ def test_generic_cleaning_steps(spark):
     look = spark.createDataFrame([("YU", "Yonge")], "code string, name string")
     joined = enrich(df, look, "line", "code", ["name"]).collect()
     assert all(r.name is None for r in joined)
+
+
+def test_checkpoint_root_without_setting(monkeypatch, spark):
+    from quarry import session
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Ctx:
+        def __init__(self):
+            self.dir = None
+
+        def getConf(self):
+            return Conf()
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, d):
+            self.dir = d
+
+    class FakeSession:
+        conf = type("C", (), {"get": lambda self, k, d=None: {"spark.sql.warehouse.dir": "/w"}.get(k, d)})()
+        sparkContext = Ctx()
+
+    fake = FakeSession()
+    assert session.checkpoint_root(fake) == "/w/quarry/_checkpoints"
+    assert fake.sparkContext.dir == "/w/quarry/_checkpoints"
