@@ -50,31 +50,38 @@ def subscriber_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_rate_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers, churned subscribers and the overall churn rate."""
     return C.churn_overall(ChurnStudy(spark, folder).subscribers)
 
 
 def churn_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers and churn rate per contract type, highest rate first."""
     return C.churn_rate_by(ChurnStudy(spark, folder).subscribers, "contract")
 
 
 def churn_rate_by_internet(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers and churn rate per internet service, highest rate first."""
     return C.churn_rate_by(ChurnStudy(spark, folder).subscribers, "internet_service")
 
 
 def churn_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers and churn rate per payment method, highest rate first."""
     return C.churn_rate_by(ChurnStudy(spark, folder).subscribers, "payment_method")
 
 
 def churn_rate_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers and churn rate per tenure band in band order."""
     return C.churn_rate_by_tenure(ChurnStudy(spark, folder).subscribers)
 
 
 def churn_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's design matrix in long form: one row per subscriber and feature."""
     study = ChurnStudy(spark, folder)
     return C.feature_matrix_long(study.subscribers, study.features)
 
 
 def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact stratified 75/25 split; rows are picked within each class by a seeded hash."""
     return ChurnStudy(spark, folder).split.select("customer_id", "churn_flag", "is_test")
 
 
@@ -87,27 +94,33 @@ def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability and predicted class (p >= 0.5) for every test subscriber."""
     return ChurnStudy(spark, folder).scores.select("customer_id", "churn_flag", "churn_prob", "predicted")
 
 
 def churn_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of the model on the test rows, ties counting half."""
     return C.roc_auc(ChurnStudy(spark, folder).scores)
 
 
 def churn_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy, macro and weighted means."""
     return C.classification_report(ChurnStudy(spark, folder).scores)
 
 
 def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Model coefficients from most churn-reducing to most churn-increasing, with direction."""
     study = ChurnStudy(spark, folder)
     return C.driver_ranking(study.model.table(spark)).orderBy("rank")
 
 
 def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Test subscribers with churn probability at least 0.7 and twelve months of their charges."""
     return C.revenue_at_risk(ChurnStudy(spark, folder).scores)
 
 
 def churn_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate among the top fifth of test scores relative to the overall test churn rate."""
     return C.lift_at(ChurnStudy(spark, folder).scores)
 
 

@@ -208,28 +208,34 @@ def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_driver_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mortgage-rate driver: first rate per month in sheet order, filled forward then back."""
     return _study(spark, folder).rates
 
 
 def housing_series_smooth(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense monthly series per district and target with three-month trailing means y and uc."""
     return _study(spark, folder).smooth
 
 
 def intermittent_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of zero-completion months per series and whether it reaches 30%."""
     return _study(spark, folder).flags
 
 
 def level_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series month: the 12-month level, the level-scaled target and the eight model features."""
     return _study(spark, folder).features.select(
         "district", "target", "period", "lvl_y", "ys", *P.FEATURES, "complete")
 
 
 def series_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-series forecast scale as of the last month: max(last-12 mean, half the overall mean, 1)."""
     st = _study(spark, folder)
     return P.series_scale(st.smooth, [st.end]).select("district", "target", "scale")
 
 
 def seasonal_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal-naive forecast for the 12 holdout months, with the actuals."""
     st = _study(spark, folder)
     naive = P.seasonal_naive(st.smooth, [st.cutoff], HOLDOUT_MONTHS)
     actual = st.smooth.select("district", "target", "period", F.col("y").alias("actual"))
@@ -238,6 +244,7 @@ def seasonal_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def naive_holdout_wape(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout totals and WAPE of the seasonal-naive forecast per series."""
     rows = seasonal_naive_forecast(spark, folder).where(F.col("actual").isNotNull())
     a, f = F.col("actual"), F.col("forecast")
     den = F.sum(F.abs(a))
@@ -247,10 +254,12 @@ def naive_holdout_wape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Median ratio of the next 18 months of completions to the stock under construction, per series."""
     return P.conversion_ratio(_study(spark, folder).smooth)
 
 
 def rate_scenario_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Mortgage-rate paths for 36 months: flat baseline and +/-100 bp phased in over six months."""
     st = _study(spark, folder)
     rows = [(name, h, FC.add_months(st.end, h), path[h - 1])
             for name, path in st.paths.items() for h in range(1, FORECAST_MONTHS + 1)]
@@ -258,18 +267,22 @@ def rate_scenario_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_alpha_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge penalty per target chosen by one-step error on the six months before the holdout."""
     return _study(spark, folder).alpha_table
 
 
 def pooled_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the final pooled ridge model per target, intercept included."""
     return _study(spark, folder).coefficients
 
 
 def top_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The three largest absolute coefficients of each target's final model."""
     return _study(spark, folder).top_features
 
 
 def bias_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series clipped mean residual of its last six complete rows before the forecast origin."""
     st = _study(spark, folder)
     bias = st.bias.where(F.col("origin") == F.lit(st.end))
     series = st.smooth.select("district", "target").distinct()
@@ -279,72 +292,89 @@ def bias_correction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Damped recursive 36-month forecast of every series from the last month."""
     return _study(spark, folder).baseline.select("district", "target", "period", "horizon", "forecast")
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts from eight rolling origins with actuals, seasonal-naive values and scaled residuals."""
     return _study(spark, folder).backtest
 
 
 def holdout_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded actual, model and naive values for the 12 holdout months of every series."""
     return _study(spark, folder).holdout
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series holdout WAPE of model and naive, MASE and R-squared against naive."""
     return _study(spark, folder).metrics
 
 
 def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series holdout totals, rounded WAPEs and the winner."""
     return E.backtest_summary(_study(spark, folder).holdout)
 
 
 def pooled_wape(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted model and naive WAPE over all holdout rows."""
     return E.pooled_wape(_study(spark, folder).holdout)
 
 
 def forecast_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series holdout metrics, skill versus naive, beats-naive, intermittency and top features."""
     return _study(spark, folder).diagnostics
 
 
 def residual_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust per-series residual scale (1.4826 x MAD, at least 0.05) up to the holdout cutoff."""
     return _study(spark, folder).residual_scale
 
 
 def conformal_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformal residual quantiles: pooled per horizon bucket, per series for intermittent ones."""
     return _study(spark, folder).calibration
 
 
 def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """In-sample share of calibration residuals inside each pooled band."""
     return _study(spark, folder).coverage
 
 
 def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower and upper 95/80/50% bounds for every forecast month of every series."""
     return _study(spark, folder).intervals
 
 
 def scenario_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """36-month forecasts of every series under the baseline and shocked rate paths."""
     return SC.scenario_table(_study(spark, folder).scenario_forecasts)
 
 
 def rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative change of district-summed forecasts for +100 bp, per target and horizon."""
     return _study(spark, folder).sensitivity
 
 
 def what_if_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """District totals per target and month under rate changes from -200 to +200 bp."""
     st = _study(spark, folder)
     return SC.what_if_totals(st.feed, st.sensitivity)
 
 
 def construction_stock_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series stock, trailing flow, months of stock and implied versus modelled next-18-month flow."""
     st = _study(spark, folder)
     return SC.stock_indicator(st.smooth, P.conversion_ratio(st.smooth), st.baseline)
 
 
 def forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed history and baseline forecast with six interval bounds, for the reporting layer."""
     return _study(spark, folder).feed
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Item and value text rows describing the run: range, holdout, headline WAPE, wins and coverage."""
     st = _study(spark, folder)
     return E.run_summary(st.smooth, st.diagnostics, E.pooled_wape(st.holdout), st.coverage, st.cutoff)
 

@@ -26,38 +26,47 @@ def incident_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup rows with codes normalised (white space removed, upper case) and descriptions repaired."""
     return I.repair_codes(read_table(spark, folder, "delay_codes")).orderBy("code_id")
 
 
 def incident_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw record count, incident count, total minutes and days, mean and exact median minutes lost."""
     return I.incident_kpis(*_inputs(spark, folder))
 
 
 def delay_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, minutes lost, mean minutes and hours lost per subway line, most minutes first."""
     return I.loss_by_line(_incidents(spark, folder))
 
 
 def top_delay_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations (canonical names) with the most minutes lost, with incident counts."""
     return I.top_contributors(_incidents(spark, folder), "station_clean")
 
 
 def top_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten repaired cause descriptions with the most minutes lost; codes sharing a description merge."""
     return I.top_contributors(_incidents(spark, folder), "description")
 
 
 def monthly_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, minutes and hours lost per month, with months between the first and last zero-filled."""
     return I.monthly_trend(_incidents(spark, folder))
 
 
 def hourly_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and minutes lost for each of the 24 hours of the day, zero where none."""
     return I.hourly_profile(_incidents(spark, folder))
 
 
 def peak_delay_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five hours with the most incidents; the earlier hour wins a tie."""
     return I.peak_hours(I.hourly_profile(_incidents(spark, folder)))
 
 
 def weekday_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes lost per weekday Monday to Sunday, matching the day text exactly; no match is null."""
     return I.weekday_profile(_incidents(spark, folder))
 
 
@@ -68,10 +77,12 @@ def incident_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_median_delay_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact incident count and an approximate median of minutes lost per line."""
     return I.approx_median_by_line(_incidents(spark, folder))
 
 
 def incident_reports(incidents: DataFrame, log: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
+    """Every incident report over one cleaned incident table, by report name."""
     profile = I.hourly_profile(incidents)
     return {
         "incident_kpis": I.incident_kpis(log, codes),

@@ -70,64 +70,78 @@ def retail_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: name and segment from each customer's first valid line."""
     return _customers(spark, folder)
 
 
 def retail_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: name, category and sub-category from each product's first valid line."""
     return _products(spark, folder)
 
 
 def retail_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order headers: dates, ship mode, customer and place from each order's first valid line."""
     return _orders(spark, folder)
 
 
 def retail_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order line facts with their measures, one row per valid line."""
     return _items(spark, folder)
 
 
 def yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and distinct orders per order year, with growth over the previous year's rounded revenue."""
     v = _valid(spark, folder, ["order_id", "sales", "profit"])
     return S.yearly_growth(S.order_items(v, ["order_id", "sales", "profit"]), S.orders(v, ["order_date"]))
 
 
 def subcategory_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most profitable sub-categories, with margin and revenue rank among all of them."""
     v = _valid(spark, folder, ["product_id", "sales", "profit", "category", "sub_category"])
     return S.subcategory_profit_ranking(S.order_items(v, ["product_id", "sales", "profit"]),
                                         S.products(v, ["category", "sub_category"]))
 
 
 def loss_making_subcategories(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-categories that lose money, with mean discount and line count, worst first."""
     v = _valid(spark, folder, ["product_id", "discount", "profit", "sub_category"])
     return S.loss_making_subcategories(S.order_items(v, ["product_id", "discount", "profit"]),
                                        S.products(v, ["sub_category"]))
 
 
 def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (customer, months since first order month) pairs over all orders."""
     return S.cohort_activity(_orders(spark, folder, ["customer_id", "order_date"]))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-order year: new customers and the share that ordered again within 12 months."""
     return S.cohort_retention(S.cohort_activity(_orders(spark, folder, ["customer_id", "order_date"])))
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: days since the last order, distinct orders and lifetime sales."""
     v = _valid(spark, folder, ["order_id", "customer_id", "sales"])
     return S.rfm_metrics(S.orders(v, ["customer_id", "order_date"]), S.order_items(v, ["order_id", "sales"]))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores (5 best) from exact equal-count tiles."""
     return S.rfm_scores(rfm_metrics(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, mean sales and mean recency per behavioural segment from the RFM scores."""
     return S.rfm_segments(rfm_scores(spark, folder))
 
 
 def shipping_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days from order to shipment and order count per ship mode and region."""
     return S.shipping_lag(_orders(spark, folder, ["order_date", "ship_date", "ship_mode", "region"]))
 
 
 def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customer names with the most sales in each region."""
     v = _valid(spark, folder, ["order_id", "customer_id", "region", "customer_name", "sales"])
     return S.top_customers(S.order_items(v, ["order_id", "sales"]), S.orders(v, ["customer_id", "region"]),
                            S.customers(v, ["customer_name"]))
@@ -179,34 +193,42 @@ def _dashboard_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: sales, profit and distinct orders per calendar month."""
     return S.monthly_sales(_dashboard_lines(spark, folder))
 
 
 def approx_monthly_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: approximate distinct orders per month from a HyperLogLog sketch."""
     return S.approx_monthly_orders(_dashboard_lines(spark, folder))
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: sales and profit per product category."""
     return S.sales_by_category(_dashboard_lines(spark, folder))
 
 
 def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: sales per customer segment."""
     return S.sales_by_segment(_dashboard_lines(spark, folder))
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: sales, profit and margin per region."""
     return S.sales_by_region(_dashboard_lines(spark, folder))
 
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: six headline KPIs from the rounded monthly figures."""
     return S.kpi_scorecard(S.monthly_sales(_dashboard_lines(spark, folder)))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard: sales, profit, quantity and margin per category and sub-category."""
     return S.product_performance(_dashboard_lines(spark, folder))
 
 
 def dashboard_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The six dashboard source tables over one set of dashboard lines; the KPIs reuse the monthly rollup."""
     monthly = S.monthly_sales(lines)
     return {
         "monthly_sales": monthly,
