@@ -141,3 +141,13 @@ def test_sensitivity_and_stock(study):
             assert abs(row["months_of_stock"] - uc_now / (c12 / 12)) <= 0.05 + 1e-9
         m18 = base[(base.district == key[0]) & (base.target == key[1]) & (base.horizon <= 18)]["forecast"].sum()
         assert abs(row["model_next_18m"] - m18) <= 0.5 + 1e-9
+
+
+def test_bands_nest(study):
+    iv = study.intervals.toPandas().pivot_table(index=KEY + ["horizon"], columns="band", values=["lower", "upper"])
+    iv = iv.dropna()
+    assert len(iv) > 0
+    assert (iv[("lower", "95")] <= iv[("lower", "80")] + 1e-9).all()
+    assert (iv[("lower", "80")] <= iv[("lower", "50")] + 1e-9).all()
+    assert (iv[("upper", "50")] <= iv[("upper", "80")] + 1e-9).all()
+    assert (iv[("upper", "80")] <= iv[("upper", "95")] + 1e-9).all()
