@@ -251,45 +251,52 @@ FORECAST_SCHEMA = ("district string, target string, origin date, scenario string
                    "period date, forecast double")
 
 
-def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizons: dict[date, int],
+def series_bias(ys: np.ndarray, x: np.ndarray, complete: np.ndarray, upto: int, b: float,
+                w: np.ndarray) -> float:
+    """Clipped mean scaled residual of the last complete rows among the first ``upto`` rows."""
+    idx = np.nonzero(complete[:upto])[0][-BIAS_ROWS:]
+    if len(idx) < BIAS_MIN_ROWS:
+        return 0.0
+    resid = ys[idx] - (b + x[idx] @ w)
+    return float(min(max(resid.mean(), -BIAS_CLIP), BIAS_CLIP))
+
+
+def recursive_forecast(frame: DataFrame, models: Models, horizons: dict[date, int],
                        scenarios: dict[date, dict[str, list[float] | None]]) -> DataFrame:
     """Forecast every series from each origin for its horizon and scenarios.
 
-    ``frame`` carries the dense history (y, uc, rate). ``scenarios[origin]``
-    maps a scenario name to its future rate path, or None to hold the rate flat.
-    One group is one series (at most the calendar's months); all origins are
-    run inside it, so history rows are shuffled once rather than once per origin.
+    ``frame`` is the feature frame (history y, uc, rate, the level-scaled target
+    and features). ``scenarios[origin]`` maps a scenario name to its future rate
+    path, or None to hold the rate flat. One group is one series (at most the
+    calendar's months); every origin, with its bias correction, runs inside
+    it, so history rows are shuffled once and the plan has a single exchange.
     """
     origins = sorted(horizons)
     keys = [o.isoformat() for o in origins]
     coef = {(t, c.isoformat()): (b, w) for (t, c), (b, w) in models.coef.items()}
     hz = {o.isoformat(): h for o, h in horizons.items()}
     scn = {o.isoformat(): s for o, s in scenarios.items()}
-    per_origin = F.array(*[F.first(F.when(F.col("origin") == F.lit(o), F.col("bias")), ignorenulls=True)
-                           for o in origins])
-    bias_vec = bias.groupBy(*SERIES).agg(per_origin.alias("bias_by_origin"))
     hist = (frame.where(F.col("period") <= F.lit(origins[-1]))
-            .select(*SERIES, "period", "y", "uc", "rate")
-            .join(bias_vec, SERIES, "left"))
+            .select(*SERIES, "period", "y", "uc", "rate", "ys", *FEATURES, "complete"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
+        pdf = pdf.sort_values("period").reset_index(drop=True)
         district, target = pdf["district"].iloc[0], pdf["target"].iloc[0]
         periods = pdf["period"].tolist()
-        ys, ucs, rates = (pdf[c].astype(float).tolist() for c in ("y", "uc", "rate"))
-        biases = pdf["bias_by_origin"].iloc[0]
+        ys_hist, ucs, rates = (pdf[c].astype(float).tolist() for c in ("y", "uc", "rate"))
+        scaled = pdf["ys"].astype(float).to_numpy()
+        feats = pdf[FEATURES].astype(float).to_numpy()
+        complete = pdf["complete"].fillna(False).astype(bool).to_numpy()
         out = []
-        for i, key in enumerate(keys):
-            origin = origins[i]
+        for key, origin in zip(keys, origins):
             n = sum(1 for p in periods if p <= origin)
             if n == 0:
                 continue
             lo = max(0, n - HISTORY_MONTHS)
             b, w = coef.get((target, key), (1.0, np.zeros(len(FEATURES))))
-            bias_v = None if biases is None else biases[i]
-            bias_v = 0.0 if bias_v is None or math.isnan(bias_v) else float(bias_v)
+            bias = series_bias(scaled, feats, complete, n, b, w)
             for name, path in scn[key].items():
-                fc = forecast_path(ys[lo:n], ucs[lo:n], rates[lo:n], origin, b, w, bias_v, hz[key], path)
+                fc = forecast_path(ys_hist[lo:n], ucs[lo:n], rates[lo:n], origin, b, w, bias, hz[key], path)
                 out += [(district, target, origin, name, h, add_months(origin, h), f)
                         for h, f in enumerate(fc, start=1)]
         return pd.DataFrame(out, columns=["district", "target", "origin", "scenario", "horizon",
@@ -297,7 +304,7 @@ def recursive_forecast(frame: DataFrame, models: Models, bias: DataFrame, horizo
 
     # The recursion helpers travel with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # The groups are small but the work per group is Python; an explicit partition count keeps
-    # adaptive execution from coalescing the shuffle into a few tasks.
+    # The work per group is Python; an explicit partition count keeps adaptive execution from
+    # coalescing this small shuffle into a few tasks.
     parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return hist.repartition(parts, *SERIES).groupBy(*SERIES).applyInPandas(run, FORECAST_SCHEMA)

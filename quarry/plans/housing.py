@@ -105,7 +105,7 @@ class HousingStudy:
 
     @cached_property
     def bias(self) -> DataFrame:
-        return FC.bias_correction(self.features, self.models, [*self.backtest_origins, self.end])
+        return FC.bias_correction(self.features, self.models, [self.end])
 
     # ---------------------------------------------------------- forecasts
     @cached_property
@@ -123,7 +123,7 @@ class HousingStudy:
         scenarios = {o: {SC.BASELINE: None} for o in self.backtest_origins}
         horizons[self.end] = FORECAST_MONTHS
         scenarios[self.end] = dict(self.paths)
-        fc = FC.recursive_forecast(self.features, self.models, self.bias, horizons, scenarios)
+        fc = FC.recursive_forecast(self.features, self.models, horizons, scenarios)
         return stored(fc, "housing_forecasts")
 
     @property

@@ -84,8 +84,7 @@ def test_forecasts_ignore_data_after_origin(spark, sf001):
     fc = study.all_forecasts.where(F.col("origin") == F.lit(origin))
     hist = study.features.where(F.col("period") <= F.lit(origin))
     models = FC.fit_models(hist, [origin], study.alpha, study.targets)
-    bias = FC.bias_correction(hist, models, [origin])
-    again = FC.recursive_forecast(hist, models, bias, {origin: 12}, {origin: {"Baseline": None}})
+    again = FC.recursive_forecast(hist, models, {origin: 12}, {origin: {"Baseline": None}})
     a = {(r.district, r.target, r.horizon): r.forecast for r in fc.collect()}
     b = {(r.district, r.target, r.horizon): r.forecast for r in again.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
@@ -130,3 +129,16 @@ def test_panel_load_and_smoothing(spark):
     assert smooth[("D1", "Multi", mar)] == 1005.0 / 3
     rates = {r.period: r.rate for r in P.rate_driver(parsed).collect()}
     assert rates == {jan: 5.0, dt.date(2024, 2, 1): 5.0, mar: 5.5}
+
+
+def test_forecast_bias_equals_bias_report(spark, sf001):
+    study = HousingStudy(spark, sf001)
+    report = {(r.district, r.target): (r.rows, r.bias)
+              for r in study.bias.where(F.col("origin") == F.lit(study.end)).collect()}
+    feats = study.features.toPandas().sort_values(["district", "target", "period"])
+    for (d, t), g in feats.groupby(["district", "target"]):
+        b, w = study.models.coef[(t, study.end)]
+        got = FC.series_bias(g["ys"].astype(float).to_numpy(), g[P.FEATURES].astype(float).to_numpy(),
+                             g["complete"].astype(bool).to_numpy(), len(g), b, w)
+        rows, bias = report.get((d, t), (0, 0.0))
+        assert abs(got - (bias if rows >= 3 else 0.0)) < 1e-12
