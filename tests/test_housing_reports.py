@@ -151,3 +151,17 @@ def test_bands_nest(study):
     assert (iv[("lower", "80")] <= iv[("lower", "50")] + 1e-9).all()
     assert (iv[("upper", "50")] <= iv[("upper", "80")] + 1e-9).all()
     assert (iv[("upper", "80")] <= iv[("upper", "95")] + 1e-9).all()
+
+
+def test_backtest_naive_and_residuals(study):
+    bt = study.backtest.toPandas()
+    sm = study.smooth.toPandas().sort_values("period")
+    hist = {k: g for k, g in sm.groupby(KEY)}
+    for r in bt.sample(n=min(300, len(bt)), random_state=3).itertuples():
+        g = hist[(r.district, r.target)]
+        y = g[g.period <= r.origin]["y"].to_numpy()
+        naive = y[len(y) - 12 + (r.horizon - 1) % 12] if len(y) >= 12 else y[-1]
+        assert math.isclose(r.naive, naive, rel_tol=1e-12, abs_tol=1e-12)
+        scale = max(y[-12:].mean(), 0.5 * y.mean(), 1.0)
+        assert math.isclose(r.resid, (r.actual - r.forecast) / scale, rel_tol=1e-9, abs_tol=1e-12)
+        assert r.actual == g[g.period == r.period]["y"].iloc[0]
