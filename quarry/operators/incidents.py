@@ -147,6 +147,26 @@ def weekday_profile(incidents: DataFrame) -> DataFrame:
     return spine.join(agg, "day", "left").select("day_order", "day", "total_min").orderBy("day_order")
 
 
+def logging_lag(log: DataFrame, late_days: int = 2) -> DataFrame:
+    """Days from event date to logging for incidents, per line and event month.
+
+    Counts, mean and exact median lag, and the share of incidents logged more
+    than ``late_days`` days after they happened. Incidents with no event date
+    are left out.
+    """
+    events = log.select(*_LOG_INPUT, "logged_at").distinct()
+    line = normalize_code("line")
+    rows = (events.where(line.isin(*SUBWAY_LINES) & (F.col("min_delay") > 0))
+            .select(line.alias("line"), parse_date("date", LOG_DATE_FORMATS).alias("event_date"), "logged_at")
+            .where(F.col("event_date").isNotNull())
+            .withColumn("lag_days", F.datediff(F.to_date("logged_at"), F.col("event_date"))))
+    return (rows.groupBy("line", month_start("event_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.avg("lag_days").alias("avg_lag_days"),
+                 F.median("lag_days").cast("double").alias("median_lag_days"),
+                 F.avg((F.col("lag_days") > late_days).cast("double")).alias("late_share"))
+            .orderBy("line", "month"))
+
+
 def unmapped_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """Incident codes with no lookup row (a null code is its own group), by minutes lost."""
     missing = incidents.join(code_lookup(codes).select("code"), "code", "left_anti")

@@ -76,6 +76,11 @@ def incident_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return I.unmapped_codes(I.clean_incidents(log, codes), codes)
 
 
+def incident_logging_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long incidents take to be logged, per line and event month, to see how far late events reach back."""
+    return I.logging_lag(read_table(spark, folder, "delay_log"))
+
+
 def approx_median_delay_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Exact incident count and an approximate median of minutes lost per line."""
     return I.approx_median_by_line(_incidents(spark, folder))
