@@ -44,9 +44,8 @@ class ChurnStudy:
 
 def subscriber_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean subscriber table and return it as read back from storage."""
-    path = table_path(spark, "churn", "subscriber_clean")
-    write_table(ChurnStudy(spark, folder).subscribers, path)
-    return spark.read.parquet(path)
+    _, location = write_table(ChurnStudy(spark, folder).subscribers, table_path(spark, "churn", "subscriber_clean"))
+    return spark.read.parquet(location)
 
 
 def churn_rate_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +87,8 @@ def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the model, keep it (coefficients with the scaler's mean and scale) as a table, return it."""
     study = ChurnStudy(spark, folder)
-    path = table_path(spark, "churn", "churn_model")
-    write_table(study.model.table(spark), path)
-    return spark.read.parquet(path).select("feature", "coefficient")
+    _, location = write_table(study.model.table(spark), table_path(spark, "churn", "churn_model"))
+    return spark.read.parquet(location).select("feature", "coefficient")
 
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,13 +125,11 @@ def churn_lift(spark: SparkSession, folder: str) -> DataFrame:
 def churn_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study: publish the clean table, the model and scores, and export every report."""
     study = ChurnStudy(spark, folder)
-    clean_path = table_path(spark, "churn", "subscriber_clean")
-    write_table(study.subscribers, clean_path)
-    study.__dict__["subscribers"] = spark.read.parquet(clean_path)
+    _, clean = write_table(study.subscribers, table_path(spark, "churn", "subscriber_clean"))
+    study.__dict__["subscribers"] = spark.read.parquet(clean)
     write_table(study.model.table(spark), table_path(spark, "churn", "churn_model"))
-    scores_path = table_path(spark, "churn", "churn_scores")
-    write_table(study.scores, scores_path)
-    scores = spark.read.parquet(scores_path)
+    _, scored = write_table(study.scores, table_path(spark, "churn", "churn_scores"))
+    scores = spark.read.parquet(scored)
     subs = study.subscribers
     reports = {
         "churn_rate_overall": C.churn_overall(subs),

@@ -197,9 +197,8 @@ def housing_panel_load(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the pivoted panel (and quarantine invalid months); return the panel as stored."""
     st = _study(spark, folder)
     write_table(P.rejected_rows(st.parsed), table_path(spark, "housing", "rejected"))
-    path = table_path(spark, "housing", "panel")
-    write_table(st.panel, path)
-    return spark.read.parquet(path)
+    _, location = write_table(st.panel, table_path(spark, "housing", "panel"))
+    return spark.read.parquet(location)
 
 
 def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:

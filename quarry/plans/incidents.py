@@ -20,9 +20,8 @@ def _incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned incident table and return it as read back from storage."""
-    path = table_path(spark, "incidents", "incident_clean")
-    write_table(_incidents(spark, folder), path)
-    return spark.read.parquet(path)
+    _, location = write_table(_incidents(spark, folder), table_path(spark, "incidents", "incident_clean"))
+    return spark.read.parquet(location)
 
 
 def delay_code_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +106,8 @@ def incident_report_export(spark: SparkSession, folder: str) -> DataFrame:
     The reports read the published table, so the cleaning runs once.
     """
     log, codes = _inputs(spark, folder)
-    clean_path = table_path(spark, "incidents", "incident_clean")
-    write_table(I.clean_incidents(log, codes), clean_path)
-    reports = incident_reports(spark.read.parquet(clean_path), log, codes)
+    _, clean = write_table(I.clean_incidents(log, codes), table_path(spark, "incidents", "incident_clean"))
+    reports = incident_reports(spark.read.parquet(clean), log, codes)
     written = export_reports(reports, table_path(spark, "incident_reports"))
     rows = [(name, path, reports[name].count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import sales as S
 from quarry.session import table_path
 from quarry.sources.extracts import normalize_columns
-from quarry.sources.sinks import export_reports, write_tables
+from quarry.sources.sinks import export_reports, publish
 from quarry.sources.tables import read_table
 
 
@@ -38,8 +38,8 @@ def _items(spark, folder, cols=S.ITEM_COLS) -> DataFrame:
     return S.order_items(S.valid_lines(_extract(spark, folder), cols), cols)
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the four sales tables and the rejected lines; return (table_name, row_count).
+def publish_tables(spark: SparkSession, folder: str) -> dict[str, tuple[int, str]]:
+    """Publish new versions of the four sales tables and the rejected lines; (rows, folder) per table.
 
     The de-duplicated, date-parsed lines are persisted once and shared by the
     five writes.
@@ -49,7 +49,7 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
         valid, rejected = S.split_valid(lines)
         tables = {"customers": S.customers(valid), "products": S.products(valid), "orders": S.orders(valid),
                   "order_items": S.order_items(valid), "rejected": rejected}
-        return write_tables(spark, tables, table_path(spark, "retail"))
+        return publish(tables, table_path(spark, "retail"))
     finally:
         lines.unpersist()
 
@@ -60,7 +60,8 @@ def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
     Returns one (table_name, row_count) row per table written, ``rejected``
     counting distinct rejected row_ids.
     """
-    return publish_tables(spark, folder)
+    counts = [(name, rows) for name, (rows, _) in publish_tables(spark, folder).items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def retail_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,9 +176,8 @@ def retail_report_export(spark: SparkSession, folder: str) -> DataFrame:
     The reports read the persisted tables back, so they run on the same
     snapshot that was published.
     """
-    root = table_path(spark, "retail")
-    publish_tables(spark, folder).collect()
-    tables = {name: spark.read.parquet(f"{root}/{name}")
+    published = publish_tables(spark, folder)
+    tables = {name: spark.read.parquet(published[name][1])
               for name in ("customers", "products", "orders", "order_items")}
     return _export_index(spark, sales_reports(tables), table_path(spark, "retail_reports"))
 

@@ -89,5 +89,5 @@ def stored(df, *name: str):
 
     spark = df.sparkSession
     path = checkpoint_path(spark, "stored", *name, uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

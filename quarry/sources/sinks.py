@@ -5,32 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.versions import new_version
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` and return the number of rows written.
+                fmt: str = "parquet") -> tuple[int, str]:
+    """Publish a new version of the table at ``path``; return (rows written, version folder).
 
-    The count is collected by an Observation during the write, so the data is
-    scanned once.
+    The version supersedes earlier ones (the newest ``version=`` folder is the
+    current table) and nothing earlier is deleted. The count is collected by an
+    Observation during the write, so the data is scanned once.
     """
+    location = new_version(path)
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format(fmt)
+    writer = observed.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return int(obs.get["rows"])
+    writer.save(location)
+    return int(obs.get["rows"]), location
+
+
+def publish(tables: dict[str, DataFrame], root: str) -> dict[str, tuple[int, str]]:
+    """Publish each named table under ``root``; (rows, version folder) per table."""
+    return {name: write_table(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Replace each named table under ``root`` and return (table_name, row_count)."""
-    counts = [(name, write_table(df, f"{root.rstrip('/')}/{name}")) for name, df in tables.items()]
+    """Publish each named table under ``root`` and return (table_name, row_count)."""
+    counts = [(name, rows) for name, (rows, _) in publish(tables, root).items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def export_reports(reports: dict[str, DataFrame], root: str, columns: dict[str, list[str]] | None = None,
                    single_file: bool = True) -> dict[str, str]:
-    """Write each report as headered CSV with a fixed column order.
+    """Write each report as headered CSV with a fixed column order, as a new version folder.
 
     Reports are small aggregates, so by default each is coalesced to one file
     for the reporting layer. Returns the folder written for each report.
@@ -41,7 +50,7 @@ def export_reports(reports: dict[str, DataFrame], root: str, columns: dict[str,
         out = df.select(*order)
         if single_file:
             out = out.coalesce(1)
-        path = f"{root.rstrip('/')}/{name}"
-        out.write.mode("overwrite").option("header", True).csv(path)
+        path = new_version(f"{root.rstrip('/')}/{name}")
+        out.write.mode("errorifexists").option("header", True).csv(path)
         written[name] = path
     return written

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.dates import month_start
 from quarry.operators import incidents as I
 from quarry.sources.tables import SCHEMAS
+from quarry.sources.versions import read_batches, write_attempt
 
 
 def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
@@ -45,15 +46,16 @@ def start_monthly_delay(spark: SparkSession, landing: str, codes: DataFrame, tab
     """Keep per-month incident counts and minutes current in the table at ``table``.
 
     Late events update their month's running totals. The month-sized result is
-    emitted whole after every micro-batch and replaces the table, so replaying
-    a batch after a restart writes the same table again.
+    emitted whole after every micro-batch into that batch's own folder; the
+    newest batch is the current table, and replaying a batch after a restart
+    writes the same rows again.
     """
     incidents = I.clean_rows(log_stream(spark, landing), codes).where(F.col("event_date").isNotNull())
     monthly = (incidents.groupBy(month_start("event_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_attempt(batch, table, batch_id)
 
     writer = (monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -63,4 +65,6 @@ def start_monthly_delay(spark: SparkSession, landing: str, codes: DataFrame, tab
 
 def read_monthly_delay(spark: SparkSession, table: str) -> DataFrame:
     """The maintained monthly totals with gap months zero-filled and hours added."""
-    return I.monthly_zero_filled(spark.read.parquet(table))
+    batches = read_batches(spark, table)
+    last = batches.agg(F.max("batch")).first()[0]
+    return I.monthly_zero_filled(batches.where(F.col("batch") == last).drop("batch"))

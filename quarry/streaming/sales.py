@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from quarry.operators import sales as S
 from quarry.operators.dedupe import first_per_key, merge_first_seen
 from quarry.sources.tables import SCHEMAS
+from quarry.sources.versions import read_batches, write_attempt
 
 CENTS = 10_000  # amounts carry at most four decimals
 
@@ -31,15 +31,12 @@ def _version_path(root: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_version_path(root, name))
-    except AnalysisException:
-        return None
+    return read_batches(spark, _version_path(root, name))
 
 
 def _seed(root: str, tables: dict[str, DataFrame]) -> None:
     """Give every state table an empty starting version (batch -1) so that batches never
-    probe missing folders; rewriting it on restart changes nothing."""
+    probe missing folders; a restart adds another empty attempt, which changes nothing."""
     for name, empty in tables.items():
         _write_batch(empty.limit(0), root, name, -1)
 
@@ -65,12 +62,12 @@ def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFra
 
 
 def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Replace the partition of ``batch_id`` only (a version, or one batch of an append-only table)."""
-    df.write.mode("overwrite").parquet(f"{_version_path(root, name)}/batch={batch_id}")
+    """Write this attempt of ``batch_id`` into a new folder (a version, or one batch of an append-only table)."""
+    write_attempt(df, _version_path(root, name), batch_id)
 
 
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    versions = spark.read.parquet(_version_path(root, name))
+    versions = _read(spark, root, name)
     top = versions.agg(F.max("batch")).first()[0]
     return versions.where(F.col("batch") == top).drop("batch")
 
@@ -195,4 +192,4 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_version_path(root, "order_items")).drop("batch")
+    return _read(spark, root, "order_items").drop("batch")
