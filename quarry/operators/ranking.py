@@ -64,3 +64,37 @@ def top_n(df: DataFrame, order: list[str | Column], n: int, name: str = "rank")
     cols = _sort_cols(order)
     head = df.orderBy(*cols).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*cols)))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str = "prev_max",
+                       partitions: int | None = None) -> DataFrame:
+    """Add the largest ``value`` over all rows that come strictly before each row in ``order``.
+
+    Like ``global_row_number``: rows are range-partitioned on ``order`` and
+    checkpointed; the maximum of each earlier partition (one value per
+    partition reaches the driver) is combined with a running maximum inside
+    the row's own partition. ``order`` must be unique. Null when no earlier
+    row has a value.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, F.col(order)).sortWithinPartitions(order).persist()
+    fixed = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    tagged = fixed.withColumn("_pid", F.spark_partition_id())
+    maxima = dict(tagged.groupBy("_pid").agg(F.max(value)).collect())
+    width = max(maxima) + 1 if maxima else 1
+    carried, best = [], None
+    for pid in range(width):
+        carried.append(best)
+        m = maxima.get(pid)
+        if m is not None and (best is None or m > best):
+            best = m
+    dtype = dict(df.dtypes)[value]
+    before = F.element_at(F.array(*[F.lit(c).cast(dtype) for c in carried]), F.col("_pid") + 1)
+    inside = F.max(value).over(Window.partitionBy("_pid").orderBy(order)
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    return tagged.withColumn(name, F.greatest(before, inside)).drop("_pid")

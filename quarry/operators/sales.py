@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import month_key, parse_date
 from quarry.functions.numbers import money_sum
 from quarry.operators.dedupe import first_per_key
-from quarry.operators.ranking import equal_tiles, global_row_number
+from quarry.operators.ranking import equal_tiles, global_row_number, running_max_before
 
 DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
@@ -255,6 +255,34 @@ def top_customers(items: DataFrame, orders_: DataFrame, customers_: DataFrame,
             .orderBy(F.asc_nulls_first(per), "rn"))
 
 
+# Lateness buckets in days for orders that arrive after later-dated orders.
+LATENESS_BUCKETS = ((1, 30, "1-30 days"), (31, 90, "31-90 days"), (91, 365, "91-365 days"),
+                    (366, None, "over a year"))
+
+
+def late_orders(valid: DataFrame) -> DataFrame:
+    """Orders that arrive after a later-dated order, by how many days they trail it.
+
+    An order arrives with its first line; its lateness is the latest order date
+    among orders that arrived before it minus its own order date. Orders and
+    sales per lateness bucket, on time included.
+    """
+    first = valid.groupBy("order_id").agg(F.min("row_id").alias("_first"),
+                                          F.min_by("order_date", "row_id").alias("order_date"),
+                                          F.sum(F.round(F.col("sales") * 10_000).cast("long")).alias("_cents"))
+    arrived = running_max_before(first, "_first", "order_date", "_seen")
+    days = F.greatest(F.coalesce(F.datediff("_seen", "order_date"), F.lit(0)), F.lit(0))
+    bucket = F.when(days == 0, F.lit("on time"))
+    for lo, hi, label in LATENESS_BUCKETS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return (arrived.withColumn("lateness", bucket).withColumn("_days", days)
+            .groupBy("lateness")
+            .agg(F.count(F.lit(1)).alias("orders"), (F.sum("_cents") / 10_000.0).alias("sales"),
+                 F.max("_days").alias("max_days_late"), F.min("_days").alias("_lo"))
+            .orderBy("_lo").drop("_lo"))
+
+
 # ------------------------------------------------------------ dashboard rollups
 
 def dashboard_lines(extract: DataFrame, cols: list[str] | None = None) -> DataFrame:

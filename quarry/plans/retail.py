@@ -70,6 +70,11 @@ def retail_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return S.rejected_by_reason(S.split_valid(lines)[1])
 
 
+def retail_late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders arriving after later-dated orders, by lateness bucket, to size restatements of past months."""
+    return S.late_orders(_valid(spark, folder, ["order_id", "sales"]))
+
+
 def retail_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: name and segment from each customer's first valid line."""
     return _customers(spark, folder)

@@ -48,3 +48,20 @@ def test_first_per_key_and_merge_are_replay_safe(spark):
     twice = merge_first_seen(once, batch, "id", "row_id", ["name"])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted((r.id, r.name) for r in twice.collect()) == [("x", "earlier"), ("y", "only"), ("z", "new")]
+
+
+def test_running_max_before_matches_cummax(spark):
+    import numpy as np
+    import pandas as pd
+
+    from quarry.operators.ranking import running_max_before
+
+    rng = np.random.default_rng(5)
+    vals = rng.integers(0, 50, 2000).astype(float)
+    vals[:3] = np.nan
+    pdf = pd.DataFrame({"k": rng.permutation(2000), "v": vals})
+    df = spark.createDataFrame(pdf).replace(float("nan"), None)
+    got = running_max_before(df, "k", "v", partitions=7).toPandas().set_index("k").sort_index()["prev_max"]
+    ordered = pdf.set_index("k").sort_index()["v"]
+    ref = ordered.fillna(-np.inf).cummax().shift(1).replace(-np.inf, np.nan)
+    assert np.allclose(got.to_numpy(float), ref.to_numpy(float), equal_nan=True)
