@@ -29,7 +29,8 @@ def test_no_row_at_a_time_python(spark, tiny, job):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-@pytest.mark.parametrize("job", [retail.rfm_scores, churn.churn_train_test_split, churn.churn_scores],
+@pytest.mark.parametrize("job", [retail.rfm_scores, retail.retail_late_orders, churn.churn_train_test_split,
+                                 churn.churn_scores],
                          ids=lambda j: j.__name__)
 def test_row_sized_ranks_avoid_one_partition(spark, tiny, job):
     assert "SinglePartition" not in plan(job(spark, tiny))
