@@ -144,5 +144,5 @@ def churn_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         "churn_lift": C.lift_at(scores),
     }
     written = export_reports(reports, table_path(spark, "churn_reports"))
-    rows = [(name, path, reports[name].count()) for name, path in written.items()]
+    rows = [(name, path, n) for name, (path, n) in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")

@@ -395,5 +395,5 @@ def housing_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
                                      st.cutoff),
     }
     written = export_reports(reports, table_path(spark, "housing_reports"))
-    rows = [(name, path, reports[name].count()) for name, path in written.items()]
+    rows = [(name, path, n) for name, (path, n) in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")

@@ -109,5 +109,5 @@ def incident_report_export(spark: SparkSession, folder: str) -> DataFrame:
     _, clean = write_table(I.clean_incidents(log, codes), table_path(spark, "incidents", "incident_clean"))
     reports = incident_reports(spark.read.parquet(clean), log, codes)
     written = export_reports(reports, table_path(spark, "incident_reports"))
-    rows = [(name, path, reports[name].count()) for name, path in written.items()]
+    rows = [(name, path, n) for name, (path, n) in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")

@@ -171,7 +171,7 @@ def sales_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _export_index(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:
     written = export_reports(reports, root)
-    rows = [(name, path, reports[name].count()) for name, path in written.items()]
+    rows = [(name, path, n) for name, (path, n) in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 

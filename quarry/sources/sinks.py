@@ -38,19 +38,21 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
 
 
 def export_reports(reports: dict[str, DataFrame], root: str, columns: dict[str, list[str]] | None = None,
-                   single_file: bool = True) -> dict[str, str]:
+                   single_file: bool = True) -> dict[str, tuple[str, int]]:
     """Write each report as headered CSV with a fixed column order, as a new version folder.
 
     Reports are small aggregates, so by default each is coalesced to one file
-    for the reporting layer. Returns the folder written for each report.
+    for the reporting layer. Returns (folder, rows) per report; rows are counted
+    by an Observation during the write, so no report runs twice.
     """
     written = {}
     for name, df in reports.items():
         order = (columns or {}).get(name) or df.columns
-        out = df.select(*order)
+        obs = Observation()
+        out = df.select(*order).observe(obs, F.count(F.lit(1)).alias("rows"))
         if single_file:
             out = out.coalesce(1)
         path = new_version(f"{root.rstrip('/')}/{name}")
         out.write.mode("errorifexists").option("header", True).csv(path)
-        written[name] = path
+        written[name] = (path, int(obs.get["rows"]))
     return written

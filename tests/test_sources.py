@@ -39,7 +39,8 @@ def test_write_tables_reports_counts(spark, tmp_path):
 def test_export_keeps_column_order(spark, tmp_path):
     df = spark.createDataFrame([(1, "x")], "n int, s string")
     paths = export_reports({"r": df}, str(tmp_path / "out"), {"r": ["s", "n"]})
-    back = spark.read.option("header", True).csv(paths["r"])
+    assert paths["r"][1] == 1
+    back = spark.read.option("header", True).csv(paths["r"][0])
     assert back.columns == ["s", "n"] and back.collect()[0]["s"] == "x"
 
 
