@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, personal, secrets, topk, warc
+from quarry.llm import chat, decontaminate, personal, secrets, topk, toxicity, warc
 from quarry.session import checkpoint_path
 
 
@@ -41,3 +41,15 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = checkpoint_path(spark, "archives", uuid.uuid4().hex)
     warc.write_archive(table(spark, folder, "pages"), archive, "2024-01-01T00:00:00Z")
     return warc.archive_report(warc.read_archive(spark, archive))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity probabilities of every document, and whether it counts as toxic."""
+    docs, categories = table(spark, folder, "documents"), ("quality", "toxic")
+    chain = toxicity.fit_chain(docs, table(spark, folder, "labels"), categories)
+    return toxicity.classify(docs.select("doc_id", "text"), chain, categories).drop("text")
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, with the item and the alignment score."""
+    return decontaminate.find_copies(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 CANDIDATE_BLOCK = 4096
 QUERY_BLOCK = 512
+QUERY_BLOCKS = 8  # in a partition
 PARTS = 8  # length groups in a candidate block
 HIGH_COSINE = 0.5  # from this local threshold on, coordinates prune better than lengths
 
@@ -92,7 +93,8 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                     continue
                 new = np.stack([own[good].astype(np.int64), ids[keep[good]]])
                 both = np.concatenate([*found[i], new], axis=1)
-                top = both[:, np.lexsort((both[1], -both[0]))[:k]]
+                both = both[:, np.lexsort((both[1], -both[0]))]
+                top = both[:, np.append(True, (np.diff(both) != 0).any(axis=0))][:, :k]
                 found[i] = [top]
                 if top.shape[1] == k:
                     least[i] = top[0, -1]
@@ -108,8 +110,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     left out; vectors are compared within one dimension; rows with a null id or vector take no part,
     and repeated rows count once. Ties go to the smaller id, and fewer candidates give fewer ranks.
     """
-    clean = lambda df: df.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).dropDuplicates(["id", "vector"])
-    left = pack(clean(queries), QUERY_BLOCK).select("dims", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    clean = lambda df: df.where(F.col("id").isNotNull() & F.col("vector").isNotNull())
+    queries = clean(queries)
+    queries = queries.repartition(max(1, -(-queries.count() // (QUERY_BLOCKS * QUERY_BLOCK))))
+    left = pack(queries, QUERY_BLOCK).select("dims", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     work = pack(clean(candidates), CANDIDATE_BLOCK).hint("shuffle_replicate_nl").join(left, "dims")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +124,6 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 out = best_in_block(get("q_vectors").reshape(len(q_ids), d), q_ids, get("vectors").reshape(len(ids), d), ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in out], ["query_id", "vec_id", "score"])
 
-    best = work.select("dims", "q_ids", "q_vectors", "ids", "vectors").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    best = work.select("dims", "q_ids", "q_vectors", "ids", "vectors").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

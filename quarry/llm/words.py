@@ -5,6 +5,7 @@ A word is a maximal run of characters other than space and the control character
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = " \t\n\v\f\r"
+SIGNS = re.compile(r"^[\W_]+|[\W_]+$")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 8 << 20
 
@@ -72,3 +74,10 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def owners(counts: np.ndarray) -> np.ndarray:
     """For every word of a batch, the index of its text."""
     return np.repeat(np.arange(len(counts)), counts)
+
+
+def plain_words(words: pa.Array) -> tuple[np.ndarray, list[str]]:
+    """For every word the index of its plain form, and the plain forms: lower case, without signs at the ends."""
+    coded = words.dictionary_encode()
+    distinct = [w.lower() if w.isalnum() else SIGNS.sub("", w.lower()) for w in coded.dictionary.to_pylist()]
+    return coded.indices.to_numpy(), distinct
