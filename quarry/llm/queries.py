@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontaminate, personal, secrets, topk, toxicity, warc
+from quarry.llm import chat, decontaminate, jaccard, personal, pieces, secrets, topk, toxicity, warc
 from quarry.session import checkpoint_path
 
 
@@ -53,3 +54,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, with the item and the alignment score."""
     return decontaminate.find_copies(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.linked_groups(table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, with the model from the folder named by TOKENIZER_DIR."""
+    return pieces.encode(table(spark, folder, "documents"), pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
