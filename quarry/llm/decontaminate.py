@@ -23,7 +23,7 @@ SEED = 3
 ITEMS = 5000  # benchmark items that one pass over the texts looks for
 RARE = 20  # a seed in at most so many texts is rare
 MATCH, MISMATCH, GAP = 2, -1, -1
-LEAST_SCORE = 0.5  # of the score that an exact copy has
+LEAST_SCORE = 0.4  # of the score that an exact copy has; chance matches of natural text reach about a third
 ALIGNED = 2048  # pairs aligned at once
 
 

@@ -24,8 +24,25 @@ def ranges_for(total: float) -> int:
     return max(1, int(total // KEYS_PER_RANGE) + 1)
 
 
-def pack(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rows for ``shared_keys``: entries to compare by key range, and entries known to be shared.
+def planes(values: np.ndarray) -> bytes:
+    """The first byte of every value, then every second byte and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted keys: where each begins, its number per entry, its smallest owner, and if it has others."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    least = np.minimum.reduceat(owners, starts)
+    return starts, run, least, np.bincount(run, owners != least[run], len(starts)) > 0
+
+
+def pack(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, parts: int, later: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows for ``shared_keys``: entries to compare by key range, and entries that are settled here.
 
     ``flags`` is 0 for an entry that waits for an answer and 1 for one that only tells others.
     """
@@ -33,33 +50,37 @@ def pack(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, parts: int) -
         return
     order = np.argsort(keys)
     keys, owners, places = keys[order], owners[order], places[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
-    several = np.bincount(run, owners != owners[starts][run], len(starts)) > 0
-    settled = several[run]
+    starts, run, least, several = _runs(keys, owners)
+    settled = owners > least[run] if later else several[run]
     asks = ~settled
-    asks[starts] = True
+    flags = np.zeros(len(keys), np.uint8)
+    if not later:
+        asks[starts] = True
+        flags[settled] = 1
     spread = parts + int(keys[0] % np.uint64(parts))
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    cuts = np.flatnonzero(np.append(True, np.diff(part[asks]) != 0))
-    rows = [np.split(a[asks], cuts[1:]) for a in (keys, owners, places, settled.astype(np.uint8))]
-    columns = [[*part[asks][cuts], spread]] + [[*(x.tobytes() for x in r), a[settled].tobytes()] for r, a in
-                                               zip(rows, (keys, owners, places, np.zeros(len(keys), np.uint8)))]
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], NAMES)
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)[asks]
+    cuts = np.append(np.flatnonzero(np.append(True, np.diff(part) != 0)), len(part))
+    columns = [pa.array([*part[cuts[:-1]], spread], pa.int64())]
+    for values, rest in ((keys, keys), (owners, owners), (places, places), (flags, np.zeros(len(keys), np.uint8))):
+        sent = values[asks]
+        columns.append(pa.array([*(planes(sent[a:b]) for a, b in zip(cuts, cuts[1:])), planes(rest[settled])], pa.binary()))
+    yield pa.RecordBatch.from_arrays(columns, NAMES)
+
 
+def shared_keys(packed: DataFrame, parts: int, later: bool = False) -> DataFrame:
+    """(key, owner, place) of every entry whose key has another owner as well; with ``later``, a smaller one.
 
-def shared_keys(packed: DataFrame, parts: int) -> DataFrame:
-    """(key, owner, place) of every entry whose key has another owner as well."""
+    ``packed`` must come from ``pack`` with the same ``parts`` and ``later``.
+    """
 
     def merge(table: pa.Table) -> pa.Table:
-        keys, owners, places, flags = (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in zip(NAMES[1:], TYPES))
+        keys, owners, places, flags = (np.concatenate([from_planes(x, t) for x in table.column(n).to_pylist()]) for n, t in zip(NAMES[1:], TYPES))
         if table.column("part")[0].as_py() < parts and len(keys):
             order = np.argsort(keys)
             keys, owners, places, flags = keys[order], owners[order], places[order], flags[order]
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
-            several = np.bincount(run, (owners != owners[starts][run]) | (flags > 0), len(starts)) > 0
-            keep = several[run] & (flags == 0)
+            starts, run, least, several = _runs(keys, owners)
+            told = several | (np.bincount(run, flags, len(starts)) > 0)
+            keep = owners > least[run] if later else told[run] & (flags == 0)
             keys, owners, places = keys[keep], owners[keep], places[keep]
         return pa.table([pa.array(keys.view(np.int64)), pa.array(owners), pa.array(places)], ["key", "owner", "place"])
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontaminate, jaccard, personal, pieces, secrets, topk, toxicity, warc
+from quarry.llm import chat, decontaminate, jaccard, personal, pieces, repeats, secrets, topk, toxicity, warc
 from quarry.session import checkpoint_path
 
 
@@ -64,3 +64,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, with the model from the folder named by TOKENIZER_DIR."""
     return pieces.encode(table(spark, folder, "documents"), pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the word sequences that earlier documents have."""
+    return repeats.without_repeats(table(spark, folder, "documents"))

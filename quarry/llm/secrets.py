@@ -14,9 +14,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quarry.llm.spans import Span, digest, join_spans
 from quarry.llm.words import text_slices
@@ -130,6 +132,22 @@ def matches(rule: Rule, compiled: re.Pattern, text: str) -> list[Span]:
             if m.end(rule.group) - m.start(rule.group) >= rule.least]
 
 
+class Scanner:
+    """The rules with their trigram queries and compiled patterns."""
+
+    def __init__(self, rules: tuple[Rule, ...]):
+        self.rules = [(r, trigram_query(r.pattern), re.compile(r.pattern, re.ASCII)) for r in rules]
+
+    def scan(self, texts: pa.Array) -> list[list[Span]]:
+        """Spans of each text; only texts that a rule's query leaves are searched for it."""
+        index, strings = TrigramIndex(texts), texts.to_pylist()
+        spans: list[list[Span]] = [[] for _ in strings]
+        for rule, query, pattern in self.rules:
+            for i in range(len(strings)) if query is None else index.search(query):
+                spans[i] += matches(rule, pattern, strings[i])
+        return spans
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return (``key``, spans array<struct<kind, start, end>>) for every row of ``docs``.
 
@@ -138,26 +156,43 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
     """
     key_type = docs.schema[key].dataType.simpleString()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = [trigram_query(r.pattern) for r in rules]
-        compiled = [re.compile(r.pattern, re.ASCII) for r in rules]
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(rules)
         for batch in batches:
             for part in text_slices(batch, "_text"):
-                texts = pc.fill_null(part.column("_text"), "")
-                index = TrigramIndex(texts)
-                spans: list[list[Span]] = [[] for _ in range(len(texts))]
-                strings = texts.to_pylist()
-                for rule, query, pattern in zip(rules, queries, compiled):
-                    for i in range(len(strings)) if query is None else index.search(query):
-                        spans[i] += matches(rule, pattern, strings[i])
+                spans = scanner.scan(pc.fill_null(part.column("_text"), ""))
                 rows = [[{"kind": k, "start": s, "end": e} for k, s, e in own] for own in spans]
                 yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(rows, SPANS)], ["_key", "spans"])
 
     rows = docs.select(docs[key].alias("_key"), docs[text].alias("_text"))
-    return (rows.mapInArrow(scan, f"_key {key_type}, spans array<struct<kind:string,start:bigint,end:bigint>>")
+    return (rows.mapInArrow(find, f"_key {key_type}, spans array<struct<kind:string,start:bigint,end:bigint>>")
             .withColumnRenamed("_key", key))
 
 
+def redact(text: str, spans: list[Span], mark: str = "[SECRET]") -> str:
+    """``text`` with every stretch that spans cover replaced by one mark."""
+    out, past = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start >= past:
+            out += [text[past:start], mark]
+        past = max(past, end)
+    return "".join([*out, text[past:]])
+
+
+def redact_secrets(texts: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The texts without their secrets; null stays null."""
+
+    @F.pandas_udf("string")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scanner = Scanner(rules)
+        for series in batches:
+            batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string(), from_pandas=True)], ["text"])
+            spans = [own for part in text_slices(batch) for own in scanner.scan(pc.fill_null(part.column("text"), ""))]
+            yield pd.Series([redact(t, own) if own else t for t, own in zip(series, spans)], dtype=object)
+
+    return clean(texts)
+
+
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
