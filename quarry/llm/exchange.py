@@ -26,7 +26,7 @@ def ranges_for(total: float) -> int:
 
 def planes(values: np.ndarray) -> bytes:
     """The first byte of every value, then every second byte and so on, which compresses better."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:

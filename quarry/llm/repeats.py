@@ -111,7 +111,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 digests = [None if h else kept_digest(t.as_buffer().to_pybytes()) for h, t in zip(has, texts)]
                 empty = pa.nulls(part.num_rows, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts), pa.array(digests, pa.string()), pc.if_else(pa.array(has), texts, None),
+                    [part.column("doc_id"), pa.array(counts), pa.array(digests, pa.string()), texts.take(pa.array(np.arange(len(has)), mask=~has)),
                      pa.nulls(part.num_rows, pa.int64()), empty, empty, empty, empty], FIELDS)
                 for packed in pack(found[maybe], ids[owner[maybe]], maybe - first[owner[maybe]], parts, later=True):
                     none = [pa.nulls(packed.num_rows, t) for t in (pa.int64(), pa.int64(), pa.string(), pa.string())]
