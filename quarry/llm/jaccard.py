@@ -115,6 +115,18 @@ def describe_sets(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
 FIELDS = ["doc_id", "n_shingles", "digest", "part", "keys", "owners", "places", "flags"]
 
 
+def enough_in_common(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs with as many common tokens in both prefixes as similar sets of these sizes must have.
+
+    Similar sets have at least ``alpha`` tokens in common, so at most ``size - alpha`` others stand
+    before the common ones that begin each prefix of ``size / 4 + 1``.
+    """
+    side = lambda c: prefixes.select(F.col("doc").alias(c), F.col("keys").alias(f"keys_{c}"), F.col("size").alias(f"size_{c}"))
+    alpha = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7)
+    least = F.least(*(F.floor(F.col(s) / 4) + 1 - F.col(s) + alpha for s in ("size_a", "size_b")))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(F.size(F.array_intersect("keys_a", "keys_b")) >= least).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share prefix tokens under every further order and are similar."""
 
@@ -148,7 +160,7 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     parts = ranges_for(total / 4)
     both = stored(describe_sets(docs, common, parts), "shingle_sets")
     sets = both.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(F.struct("digest", "n_shingles")).alias("s")).select("doc_id", "s.*")
-    leads = sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("lead"))
+    leads = stored(sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("lead")), "digest_leads")
     sets = stored(sets.join(leads, "digest", "left").select("doc_id", "n_shingles", F.coalesce("lead", "doc_id").alias("lead")), "set_leads")
 
     shared = shared_keys(both.where(F.col("part").isNotNull()).select("part", "keys", "owners", "places", "flags"), parts)
@@ -163,11 +175,12 @@ def linked_groups(docs: DataFrame) -> DataFrame:
 
     pair = (F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
     central = postings.groupBy("key").agg(F.min_by(F.struct("doc", "at", "size"), F.struct(F.col("at") / F.col("size"), "doc")).alias("c")).select("key", "c.*")
+    prefixes = stored(postings.groupBy("doc").agg(F.collect_set("key").alias("keys"), F.max("size").alias("size")), "shared_prefixes")
     stars = stored(postings.alias("x").join(central.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.doc") != F.col("y.doc")) & near("x", "y"))
                    .select(*pair).distinct(), "candidates")
     active = postings.select(F.col("doc").alias("doc_id")).distinct()
     texts = stored(docs.join(active, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "active_texts")
-    links = stored(similar_pairs(stars, texts), "links")
+    links = stored(similar_pairs(enough_in_common(stars, prefixes), texts), "links")
     groups = components(links)
 
     marked = stored(postings.join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")), "marked_postings")
@@ -177,6 +190,6 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     rest = (open_.where("component <> main").alias("x")
             .join(open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near("x", "y"))
             .select(*pair).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = stored(similar_pairs(rest, texts), "links")
+    more = stored(similar_pairs(enough_in_common(rest, prefixes), texts), "links")
     groups = components(links.unionByName(more)) if more.take(1) else groups
     return sets.join(groups.withColumnRenamed("id", "lead"), "lead", "left").select("doc_id", "n_shingles", F.coalesce("component", "lead").alias("component_id"))
