@@ -81,7 +81,7 @@ def incident_kpis(log: DataFrame, codes: DataFrame) -> DataFrame:
     kept = normalize_code("line").isin(*SUBWAY_LINES) & (F.col("min_delay") > 0)
     mins = F.when(kept, F.col("min_delay"))
     return events.agg(
-        F.countDistinct("log_id").alias("records_raw"),
+        F.count("log_id").alias("records_raw"),
         F.count(mins).alias("delay_incidents"),
         F.coalesce(F.sum(mins), F.lit(0)).cast("long").alias("total_delay_minutes"),
         F.bround(F.coalesce(F.sum(mins), F.lit(0)) / 1440.0, 1).alias("total_delay_days"),

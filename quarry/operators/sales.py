@@ -197,21 +197,22 @@ def rfm_metrics(orders_: DataFrame, items: DataFrame) -> DataFrame:
                     "frequency", "monetary"))
 
 
-def rfm_scores(rfm: DataFrame, tiles: int = 5) -> DataFrame:
+def rfm_scores(rfm: DataFrame, tiles: int = 5, wanted: str = "rfm") -> DataFrame:
     """Quintile scores, 5 best: recency descending, frequency and monetary ascending.
 
     Each score is an exact equal-count tile over a global order computed by
-    ``global_row_number`` (no single-task window).
+    ``global_row_number`` (no single-task window). Only the ``wanted`` scores are
+    computed.
     """
     n = rfm.count()
     base = rfm
     specs = {"r": [F.desc("recency_days"), F.asc("customer_id")],
              "f": [F.asc("frequency"), F.asc("customer_id")],
              "m": [F.asc("monetary"), F.asc("customer_id")]}
-    for name, order in specs.items():
-        base = global_row_number(base, order, name=f"_{name}")
+    for name in wanted:
+        base = global_row_number(base, specs[name], name=f"_{name}")
         base = base.withColumn(name, equal_tiles(F.col(f"_{name}"), F.lit(n), tiles)).drop(f"_{name}")
-    return base.select("customer_id", "recency_days", "frequency", "monetary", "r", "f", "m")
+    return base.select("customer_id", "recency_days", "frequency", "monetary", *wanted)
 
 
 def rfm_segment(r, f):
@@ -302,10 +303,10 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
-def approx_monthly_orders(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct orders per month (standard error ``rsd``)."""
+def approx_monthly_orders(lines: DataFrame, lg_size: int = 16) -> DataFrame:
+    """Sketch estimate of distinct orders per month; the error is about 0.8 / sqrt(2 ** ``lg_size``)."""
     return (lines.groupBy("month")
-            .agg(F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_size)).alias("approx_orders"))
             .orderBy("month"))
 
 

@@ -138,7 +138,7 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, mean sales and mean recency per behavioural segment from the RFM scores."""
-    return S.rfm_segments(rfm_scores(spark, folder))
+    return S.rfm_segments(S.rfm_scores(rfm_metrics(spark, folder), wanted="rf"))
 
 
 def shipping_lag(spark: SparkSession, folder: str) -> DataFrame:

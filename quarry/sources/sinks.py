@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.versions import new_version
+from quarry.sources.versions import commit, new_version
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> tuple[int, str]:
     """Publish a new version of the table at ``path``; return (rows written, version folder).
 
-    The version supersedes earlier ones (the newest ``version=`` folder is the
-    current table) and nothing earlier is deleted. The count is collected by an
+    The version supersedes earlier ones as soon as it is complete (``read_current``
+    returns the newest) and nothing earlier is deleted. The count is collected by an
     Observation during the write, so the data is scanned once.
     """
     location = new_version(path)
@@ -23,6 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
+    commit(df.sparkSession, path, location)
     return int(obs.get["rows"]), location
 
 
@@ -54,5 +55,6 @@ def export_reports(reports: dict[str, DataFrame], root: str, columns: dict[str,
             out = out.coalesce(1)
         path = new_version(f"{root.rstrip('/')}/{name}")
         out.write.mode("errorifexists").option("header", True).csv(path)
+        commit(df.sparkSession, f"{root.rstrip('/')}/{name}", path)
         written[name] = (path, int(obs.get["rows"]))
     return written

@@ -1,9 +1,10 @@
-"""Write-once folders: every publication and every micro-batch result gets a new folder.
+"""Write-once folders with a commit log: every publication and micro-batch result gets a new folder.
 
-Nothing written earlier is ever deleted or overwritten. A published table is a
-``version=<stamp>`` folder under the table's path; a stream keeps one
-``batch=<id>/attempt=<stamp>`` folder per attempt, and readers take the first
-committed attempt of each batch (every attempt of a batch holds the same rows).
+Nothing written earlier is ever deleted or overwritten. A published table is a ``version=<stamp>``
+folder under the table's path; a stream keeps one ``batch=<id>/attempt=<stamp>`` folder per attempt.
+After the data is complete, one row that names the folder is added to the log beside the table
+(``<path>.commits``). Readers only see folders that the log names, so what a broken job left behind
+is ignored. Read a table with ``read_current``, not by its path, which holds all versions.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+COMMIT = "batch bigint, folder string"
 
 
 def stamp() -> str:
@@ -26,18 +29,44 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version={stamp()}"
 
 
+def _log(path: str) -> str:
+    return f"{path.rstrip('/')}.commits"
+
+
+def commit(spark: SparkSession, path: str, folder: str, batch_id: int | None = None) -> None:
+    """Make the finished ``folder`` visible to readers of ``path``."""
+    name = folder.removeprefix(f"{path.rstrip('/')}/")
+    spark.createDataFrame([(batch_id, name)], COMMIT).coalesce(1).write.mode("append").parquet(_log(path))
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT).parquet(_log(path))
+    except AnalysisException:
+        return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of the Parquet table at ``path``; None before the first."""
+    log = _commits(spark, path)
+    newest = log.agg(F.max("folder")).first()[0] if log is not None else None
+    return spark.read.parquet(f"{path.rstrip('/')}/{newest}") if newest else None
+
+
 def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one attempt of micro-batch ``batch_id`` into its own new folder."""
+    """Write one attempt of micro-batch ``batch_id`` into its own new folder, then commit it."""
     location = f"{folder.rstrip('/')}/batch={batch_id}/attempt={stamp()}"
     df.write.mode("errorifexists").parquet(location)
+    commit(df.sparkSession, folder, location, batch_id)
     return location
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     """All micro-batch results under ``folder``, first committed attempt per batch, with ``batch``."""
-    try:
-        rows = spark.read.parquet(folder)
-    except AnalysisException:
+    log = _commits(spark, folder)
+    if log is None:
         return None
-    firsts = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    firsts = log.groupBy("batch").agg(F.min(F.substring_index("folder", "attempt=", -1)).alias("attempt"))
+    rows = spark.read.parquet(folder)
+    firsts = firsts.select(F.col("batch").cast(rows.schema["batch"].dataType).alias("batch"), "attempt")
     return rows.join(firsts, ["batch", "attempt"], "left_semi").drop("attempt")
