@@ -23,6 +23,7 @@ from quarry.llm.words import text_slices
 SPACE = "▁"
 OWN_SPACE = 0x110000  # stands for a U+2581 that the text itself holds
 UNKNOWN = 1 << 22  # ids from here on are code points without a piece
+SLICE_BYTES = 4 << 20  # of text encoded at once; sorted suffixes take many times their text
 CODE_BITS = np.uint64(21)
 
 
@@ -252,7 +253,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 texts = pc.fill_null(part.column("text"), "")
                 ids, counts = encode_texts(pieces, texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
