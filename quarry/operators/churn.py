@@ -295,3 +295,22 @@ def lift_at(scored: DataFrame, fraction: float = 0.2) -> DataFrame:
                      F.avg("churn_flag").alias("_all"))
     return agg.select(F.lit(k).cast("long").alias("top_rows"),
                       F.try_divide(F.col("_top"), F.nullif(F.col("_all"), F.lit(0.0))).alias("lift"))
+
+
+def retention_offers(subs: DataFrame, model: ChurnModel, feats: list[tuple[str, Column]],
+                     threshold: float = 0.7) -> DataFrame:
+    """Churn probability, yearly charges and due offers of every subscriber who has not churned.
+
+    A missing value never earns an offer. Features are matched to the model by name; one that no
+    subscriber has any more counts as 0.
+    """
+    known = dict(feats)
+    inputs = [(name, known.get(name, F.lit(0.0))) for name in model.names]
+    scored = (subs.where("churn_flag = 0").withColumn("churn_prob", model.probability(inputs))
+              .withColumn("high_risk", F.col("churn_prob") >= threshold))
+    return scored.select(
+        "customer_id", "churn_prob", "high_risk", (12 * F.col("monthly_charges")).alias("yearly_charges"),
+        (F.col("high_risk") & F.col("contract").eqNullSafe("Monthly")).alias("contract_offer"),
+        (F.col("internet_service").eqNullSafe("Fibre") & F.coalesce(F.col("tenure") <= 3, F.lit(False)))
+        .alias("onboarding_call"),
+        F.col("payment_method").eqNullSafe("E-cheque").alias("autopay_offer"))

@@ -7,7 +7,7 @@ station, cause, month, hour and weekday.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import hour_of, month_start, parse_date
@@ -40,9 +40,11 @@ def code_lookup(codes: DataFrame) -> DataFrame:
     return first_per_key(repaired, "code", "code_id", ["description"])
 
 
-def clean_rows(log: DataFrame, codes: DataFrame) -> DataFrame:
+def clean_rows(log: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate and clean log rows and attach cause text; no de-duplication.
 
+    The columns in ``keep`` are passed on as delivered.
+
     The lookup is a small fixed table; the join is left so unknown codes keep a
     null description, and the planner broadcasts the lookup by its size.
     """
@@ -55,19 +57,19 @@ def clean_rows(log: DataFrame, codes: DataFrame) -> DataFrame:
                     line.alias("line"),
                     canonical_station("station").alias("station_clean"),
                     F.upper(strip_ws("code")).alias("code"),
-                    "min_delay"))
-    return rows.join(code_lookup(codes), "code", "left").select(*INCIDENT_COLUMNS)
+                    "min_delay", *keep))
+    return rows.join(code_lookup(codes), "code", "left").select(*INCIDENT_COLUMNS, *keep)
 
 
-def unique_events(log: DataFrame) -> DataFrame:
+def unique_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per log_id. Rows sharing a log_id are identical copies, so a whole-row
     ``distinct`` (a map-side combining hash aggregate) removes the repeats."""
-    return log.select(*_LOG_INPUT).distinct()
+    return log.select(*dict.fromkeys([*_LOG_INPUT, *keep])).distinct()
 
 
-def clean_incidents(log: DataFrame, codes: DataFrame) -> DataFrame:
+def clean_incidents(log: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned incident table: one row per kept log_id."""
-    return clean_rows(unique_events(log), codes)
+    return clean_rows(unique_events(log, keep), codes, keep)
 
 
 def incident_kpis(log: DataFrame, codes: DataFrame) -> DataFrame:
@@ -181,3 +183,70 @@ def approx_median_by_line(incidents: DataFrame, accuracy: int = 10000) -> DataFr
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.percentile_approx("min_delay", 0.5, accuracy).cast("int").alias("median_min"))
             .orderBy("line"))
+
+
+def yearly_losses(incidents: DataFrame, extracts: list[str]) -> DataFrame:
+    """Lost time per extract and line beside that of the extract before it.
+
+    ``incidents`` carry the ``source_file`` they came in; ``extracts`` names all delivered
+    extracts, also those without an incident, and their names in ascending order give the years.
+    """
+    names = sorted(extracts)
+    order = incidents.sparkSession.createDataFrame(list(zip(names, [None, *names])), "source_file string, _prev string")
+    totals = (incidents.groupBy("source_file", "line")
+              .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min"),
+                   F.avg("min_delay").alias("avg_min")))
+    before = totals.select(F.col("source_file").alias("_prev"), "line", F.col("total_min").alias("_before"))
+    prev = F.when(F.col("_prev").isNotNull(), F.coalesce("_before", F.lit(0)))
+    change = F.try_divide(100.0 * (F.col("total_min") - F.col("prev_total_min")), F.col("prev_total_min"))
+    return (totals.join(order, "source_file").join(before, ["_prev", "line"], "left")
+            .select("source_file", "line", "incidents", "total_min", "avg_min", prev.alias("prev_total_min"))
+            .withColumn("change_pct", change)
+            .orderBy("source_file", "line"))
+
+
+def _clock_minute(date: str, time: str) -> Column:
+    """Minutes since 1970-01-01 00:00 of a date and its H:mm or HH:mm clock text, else null."""
+    clock = strip_ws(time)
+    hour, minute = F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)
+    since = F.unix_date(date).cast("long") * 1440 + hour.try_cast("int") * 60 + minute.try_cast("int")
+    return F.when(clock.rlike("^([01]?[0-9]|2[0-3]):[0-5][0-9]$"), since)
+
+
+def _clock_time(minute: str) -> Column:
+    """The time-zone-free timestamp of a minute since 1970-01-01 00:00."""
+    days, rest = F.floor(F.col(minute) / 1440).cast("int"), F.pmod(F.col(minute), F.lit(1440)).cast("int")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(days, F.lit(0), rest)
+
+
+def _merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Join spans of equal ``keys`` that overlap or touch; their starts must be distinct."""
+    order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= F.col("_reached"), 0).otherwise(1)
+    return (spans.withColumn("_reached", reached).withColumn("_opens", opens)
+            .withColumn("_span", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_span")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min"))
+            .drop("_span"))
+
+
+def disruptions(incidents: DataFrame) -> DataFrame:
+    """Incidents of a line that overlap or touch in time, merged into one disruption each.
+
+    ``incidents`` carry their clock text in ``time``; those without a date or a valid time are
+    left out. Incidents are first summed per starting minute, then merged per line and day, then
+    per line. What reaches the last step is at most one span every two minutes of the calendar,
+    so it does not grow with the number of incidents.
+    """
+    minutes = (incidents.select("line", "min_delay", _clock_minute("event_date", "time").alias("start"))
+               .where(F.col("start").isNotNull())
+               .groupBy("line", "start")
+               .agg(F.max(F.col("start") + F.col("min_delay")).alias("end"), F.count(F.lit(1)).alias("incidents"),
+                    F.sum("min_delay").cast("long").alias("total_min"))
+               .withColumn("_day", F.floor(F.col("start") / 1440)))
+    merged = _merge_spans(_merge_spans(minutes, ["line", "_day"]).drop("_day"), ["line"])
+    return (merged.select("line", _clock_time("start").alias("started"), _clock_time("end").alias("ended"),
+                          (F.col("end") - F.col("start")).alias("disrupted_min"), "incidents", "total_min")
+            .orderBy("line", "started"))

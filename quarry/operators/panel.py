@@ -38,15 +38,21 @@ def parsed_sheet(sheet: DataFrame) -> DataFrame:
         F.col("regional_district").alias("district"), "dwelling_type", "has_cmhc",
         coerce_numeric("completions", ",").alias("completions"),
         coerce_numeric("under_construction", ",").alias("under_construction"),
-        coerce_numeric("mortgage_5y_rate", ",").alias("mortgage_5y_rate"))
+        coerce_numeric("mortgage_5y_rate", ",").alias("mortgage_5y_rate"),
+        coerce_numeric("starts", ",").alias("starts"),
+        coerce_numeric("permits_residential", ",").alias("permits"))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("period").isNull())
 
 
-def load_panel(parsed: DataFrame) -> DataFrame:
-    """(district, period, target, completions, under_construction), district and province total.
+# Counts of the panel; jobs that need housing starts as well add them.
+MEASURES = ("completions", "under_construction")
+
+
+def load_panel(parsed: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """(district, period, target) with the sum of each measure, per district and province total.
 
     Covered rows (``has_cmhc`` = Yes, known district) are summed per district and
     month by dwelling group in one aggregate; ``rollup`` adds the all-district
@@ -60,19 +66,16 @@ def load_panel(parsed: DataFrame) -> DataFrame:
                      .otherwise(F.lit(0.0)))
 
     cube = (rows.rollup("period", "district")
-            .agg(part(MULTI_TYPE, "completions").alias("c_m"), part(SINGLE_TYPE, "completions").alias("c_s"),
-                 part(MULTI_TYPE, "under_construction").alias("u_m"),
-                 part(SINGLE_TYPE, "under_construction").alias("u_s"),
+            .agg(*[part(MULTI_TYPE, m).alias(f"{m}_multi") for m in measures],
+                 *[part(SINGLE_TYPE, m).alias(f"{m}_single") for m in measures],
                  F.grouping_id().alias("_g"))
             .where(F.col("_g") < 3))
     district = F.when(F.col("_g") == 1, F.lit(TOTAL_DISTRICT)).otherwise(F.col("district"))
     per_target = F.array(
-        F.struct(F.lit("Total").alias("target"), (F.col("c_m") + F.col("c_s")).alias("completions"),
-                 (F.col("u_m") + F.col("u_s")).alias("under_construction")),
-        F.struct(F.lit("Multi").alias("target"), F.col("c_m").alias("completions"),
-                 F.col("u_m").alias("under_construction")),
-        F.struct(F.lit("Single").alias("target"), F.col("c_s").alias("completions"),
-                 F.col("u_s").alias("under_construction")))
+        F.struct(F.lit("Total").alias("target"),
+                 *[(F.col(f"{m}_multi") + F.col(f"{m}_single")).alias(m) for m in measures]),
+        F.struct(F.lit("Multi").alias("target"), *[F.col(f"{m}_multi").alias(m) for m in measures]),
+        F.struct(F.lit("Single").alias("target"), *[F.col(f"{m}_single").alias(m) for m in measures]))
     return cube.select(district.alias("district"), "period", F.inline(per_target))
 
 
@@ -93,9 +96,11 @@ def rate_driver(parsed: DataFrame) -> DataFrame:
                          .alias("rate")).orderBy("period")
 
 
-def smooth_series(panel: DataFrame, window: int = 3) -> DataFrame:
+def smooth_series(panel: DataFrame, window: int = 3, extra: tuple[str, ...] = ()) -> DataFrame:
     """Dense monthly series per (district, target) with trailing means ``y`` and ``uc``.
 
+    Measures in ``extra`` are treated alike and keep their names.
+
     Each district's months run from its first to its last month; absent
     months are 0 before smoothing.
     """
@@ -106,12 +111,12 @@ def smooth_series(panel: DataFrame, window: int = 3) -> DataFrame:
     dense = (months.select("district", "period", targets)
              .join(panel, ["district", "period", "target"], "left")
              .select("district", "target", "period",
-                     F.coalesce("completions", F.lit(0.0)).alias("completions"),
-                     F.coalesce("under_construction", F.lit(0.0)).alias("under_construction")))
+                     *[F.coalesce(m, F.lit(0.0)).alias(m) for m in (*MEASURES, *extra)]))
     trail = _series_w().rowsBetween(-(window - 1), 0)
     return dense.select("district", "target", "period",
                         F.avg("completions").over(trail).alias("y"),
-                        F.avg("under_construction").over(trail).alias("uc"))
+                        F.avg("under_construction").over(trail).alias("uc"),
+                        *[F.avg(m).over(trail).alias(m) for m in extra])
 
 
 def intermittent_flags(panel: DataFrame, share: float = 0.30) -> DataFrame:
@@ -216,3 +221,40 @@ def series_gaps(panel: DataFrame) -> DataFrame:
             .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"),
                  F.count(F.lit(1)).alias("months_present"), span.alias("months_spanned"))
             .withColumn("missing_months", F.col("months_spanned") - F.col("months_present")))
+
+
+def monthly_permits(parsed: DataFrame) -> DataFrame:
+    """(period, permits): the first non-missing permit count per month in sheet order."""
+    return (parsed.where(F.col("period").isNotNull() & F.col("permits").isNotNull())
+            .groupBy("period").agg(F.min_by("permits", "sheet_row").alias("permits")))
+
+
+def lead_correlations(series: DataFrame, permits: DataFrame, months: int = 24) -> DataFrame:
+    """How closely completions follow earlier starts, construction stock and permits, per lead.
+
+    ``series`` has one row per district and month with ``y``, ``uc`` and ``starts``. Its months are
+    consecutive, so a lead is a row offset. Permits also exist outside a district's own months, so
+    they are looked up by month: each month gets a map from lead to the count that long before.
+    A correlation is null where a side does not vary.
+    """
+    order = Window.partitionBy("district").orderBy("period")
+    leads = range(1, months + 1)
+    earlier = (permits.select("permits", "period", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"))
+               .groupBy(F.add_months("period", F.col("k")).alias("period"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("k", "permits"))).alias("_permits")))
+    values = F.array(
+        F.struct(F.lit("starts").alias("indicator"), F.col("_starts").alias("values")),
+        F.struct(F.lit("under_construction").alias("indicator"), F.col("_uc").alias("values")),
+        F.struct(F.lit("permits").alias("indicator"),
+                 F.array(*[F.try_element_at("_permits", F.lit(k)) for k in leads]).alias("values")))
+    pairs = (series.select("district", "period", "y",
+                           *[F.array(*[F.lag(c, k).over(order) for k in leads]).alias(f"_{c}") for c in ("starts", "uc")])
+             .join(earlier, "period", "left")
+             .select("district", "y", F.inline(values))
+             .select("district", "indicator", "y", F.posexplode("values").alias("_pos", "x")))
+    y = F.when(F.col("x").isNotNull(), F.col("y"))
+    varies = (F.min("x") < F.max("x")) & (F.min(y) < F.max(y))
+    spread = F.stddev_pop("x") * F.stddev_pop(y)
+    return (pairs.groupBy("district", "indicator", (F.col("_pos") + 1).alias("lead_months"))
+            .agg(F.count("x").alias("months"),
+                 F.when(varies, F.try_divide(F.covar_pop("x", y), spread)).alias("correlation")))

@@ -244,11 +244,13 @@ def shipping_lag(orders_: DataFrame) -> DataFrame:
 def top_customers(items: DataFrame, orders_: DataFrame, customers_: DataFrame,
                   per: str = "region", n: int = 5) -> DataFrame:
     """Top ``n`` customer names per ``per`` by sales; namesakes with different ids merge."""
+    # Summed per customer before the names are joined: an account with a large share of the lines is one row there.
     sales = (items.select("order_id", "sales")
              .join(orders_.select("order_id", "customer_id", per), "order_id")
+             .groupBy(per, "customer_id").agg(money_sum("sales").alias("_rev"))
              .join(customers_.select("customer_id", "customer_name"), "customer_id")
              .groupBy(per, "customer_name")
-             .agg(money_sum("sales").alias("_rev")))
+             .agg(money_sum("_rev").alias("_rev")))
     w = Window.partitionBy(per).orderBy(F.desc("_rev"), F.asc_nulls_first("customer_name"))
     return (sales.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
             .select(per, F.col("rn").cast("int").alias("rn"), "customer_name",
@@ -256,6 +258,48 @@ def top_customers(items: DataFrame, orders_: DataFrame, customers_: DataFrame,
             .orderBy(F.asc_nulls_first(per), "rn"))
 
 
+def discount_cap_effect(items: DataFrame, products_: DataFrame, cap: float = 0.15) -> DataFrame:
+    """Sales and profit per sub-category, as given and had no discount exceeded ``cap``.
+
+    A line with a higher discount is repriced at the cap for the same quantity; its profit grows by
+    as much as its sales. Lines given away (discount 1) or without sales or profit keep their values.
+    Lines are summed per product before the product table is joined.
+    """
+    repriced = ((F.col("discount") > cap) & (F.col("discount") < 1)
+                & F.col("sales").isNotNull() & F.col("profit").isNotNull())
+    gain = F.when(repriced, F.try_divide(F.col("sales") * (1 - cap), 1 - F.col("discount")) - F.col("sales"))
+    sums = ["line_items", "repriced_lines", "sales", "profit", "_gain"]
+    per_product = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_items"), F.count(gain).alias("repriced_lines"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name)
+          for c, name in (("sales", "sales"), ("profit", "profit"), (gain, "_gain"))])
+    return (per_product.join(products_.select("product_id", "sub_category"), "product_id", "left")
+            .groupBy("sub_category").agg(*[F.sum(c).alias(c) for c in sums])
+            .select("sub_category", "line_items", "repriced_lines", "sales", "profit",
+                    (F.col("sales") + F.col("_gain")).alias("capped_sales"),
+                    (F.col("profit") + F.col("_gain")).alias("capped_profit"))
+            .orderBy(F.asc_nulls_first("sub_category")))
+
+
+def bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift: how far that exceeds chance.
+
+    The orders are joined with themselves by order id, so a pair costs one row per order that holds
+    it, and adaptive execution can split an order with very many products.
+    """
+    n = items.agg(F.countDistinct("order_id")).first()[0]
+    baskets = items.select("order_id", "product_id").where("order_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    for side in "ab":
+        pairs = pairs.join(held.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    lift = F.col("orders_together") * F.lit(float(n)) / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 # Lateness buckets in days for orders that arrive after later-dated orders.
 LATENESS_BUCKETS = ((1, 30, "1-30 days"), (31, 90, "31-90 days"), (91, 365, "91-365 days"),
                     (366, None, "over a year"))

@@ -11,6 +11,7 @@ from quarry.operators import churn as C
 from quarry.session import table_path
 from quarry.sources.sinks import export_reports, write_table
 from quarry.sources.tables import read_table
+from quarry.sources.versions import read_current
 
 
 class ChurnStudy:
@@ -86,9 +87,27 @@ def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the model, keep it (coefficients with the scaler's mean and scale) as a table, return it."""
+    return _keep_model(ChurnStudy(spark, folder)).select("feature", "coefficient")
+
+
+def _keep_model(study: ChurnStudy) -> DataFrame:
+    """Publish the study's model with the folder it was trained on; the table as read back."""
+    spark = study.spark
+    table = study.model.table(spark).withColumn("trained_on", F.lit(study.folder))
+    _, location = write_table(table, table_path(spark, "churn", "churn_model"))
+    return spark.read.parquet(location)
+
+
+def retention_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Who of the current subscribers gets which retention offer, with the yearly revenue at stake.
+
+    Scores with the kept model and scaler; a model is fitted only where none was kept for these tables.
+    """
     study = ChurnStudy(spark, folder)
-    _, location = write_table(study.model.table(spark), table_path(spark, "churn", "churn_model"))
-    return spark.read.parquet(location).select("feature", "coefficient")
+    kept = read_current(spark, table_path(spark, "churn", "churn_model"))
+    if kept is None or "trained_on" not in kept.columns or kept.first()["trained_on"] != folder:
+        kept = _keep_model(study)
+    return C.retention_offers(study.subscribers, C.ChurnModel.from_table(kept), study.features)
 
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +146,7 @@ def churn_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     study = ChurnStudy(spark, folder)
     _, clean = write_table(study.subscribers, table_path(spark, "churn", "subscriber_clean"))
     study.__dict__["subscribers"] = spark.read.parquet(clean)
-    write_table(study.model.table(spark), table_path(spark, "churn", "churn_model"))
+    _keep_model(study)
     _, scored = write_table(study.scores, table_path(spark, "churn", "churn_scores"))
     scores = spark.read.parquet(scored)
     subs = study.subscribers

@@ -201,6 +201,14 @@ def housing_panel_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def completion_lead_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district, how closely completions follow starts, construction stock and permits 1 to 24 months earlier."""
+    parsed = P.parsed_sheet(read_table(spark, folder, "housing_panel"))
+    panel = P.load_panel(parsed, (*P.MEASURES, "starts")).where("target = 'Total'")
+    series = P.smooth_series(panel, extra=("starts",)).where("target = 'Total'")
+    return P.lead_correlations(series, P.monthly_permits(parsed))
+
+
 def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months each series skips in the sheet (filled with zeros before smoothing)."""
     return P.series_gaps(_study(spark, folder).panel)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import incidents as I
 from quarry.session import table_path
+from quarry.sources.extracts import union_extracts
 from quarry.sources.sinks import export_reports, write_table
 from quarry.sources.tables import read_table
 
@@ -80,6 +82,24 @@ def incident_logging_lag(spark: SparkSession, folder: str) -> DataFrame:
     return I.logging_lag(read_table(spark, folder, "delay_log"))
 
 
+def line_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping incidents per line merged into disruptions, so that time lost to several at once counts once."""
+    return I.disruptions(I.clean_incidents(*_inputs(spark, folder), keep=("time",)))
+
+
+def load_yearly_logs(extracts: dict[str, DataFrame], codes: DataFrame) -> DataFrame:
+    """Stack yearly logs into one published log and compare each year's lost time per line with the year before.
+
+    ``extracts`` maps the name of each delivered file to its rows. Columns may differ between files;
+    the running number ``_id`` that some carry is dropped. The log keeps the name in ``source_file``.
+    """
+    log = union_extracts(*[rows.drop("_id").withColumn("source_file", F.lit(name)) for name, rows in extracts.items()])
+    spark = log.sparkSession
+    _, location = write_table(log, table_path(spark, "incidents", "combined_log"))
+    incidents = I.clean_incidents(spark.read.parquet(location), codes, keep=("source_file",))
+    return I.yearly_losses(incidents, list(extracts))
+
+
 def approx_median_delay_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Exact incident count and an approximate median of minutes lost per line."""
     return I.approx_median_by_line(_incidents(spark, folder))

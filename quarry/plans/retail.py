@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import sales as S
 from quarry.session import table_path
 from quarry.sources.extracts import normalize_columns
 from quarry.sources.sinks import export_reports, publish
 from quarry.sources.tables import read_table
+from quarry.sources.versions import compare_versions, read_current
+
+# The published sales tables and their keys.
+SALES_TABLES = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "row_id"}
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,29 +45,43 @@ def _items(spark, folder, cols=S.ITEM_COLS) -> DataFrame:
     return S.order_items(S.valid_lines(_extract(spark, folder), cols), cols)
 
 
-def publish_tables(spark: SparkSession, folder: str) -> dict[str, tuple[int, str]]:
+def publish_tables(extract: DataFrame) -> dict[str, tuple[int, str]]:
     """Publish new versions of the four sales tables and the rejected lines; (rows, folder) per table.
 
     The de-duplicated, date-parsed lines are persisted once and shared by the
     five writes.
     """
-    lines = S.parsed_lines(_extract(spark, folder)).persist()
+    lines = S.parsed_lines(extract).persist()
     try:
         valid, rejected = S.split_valid(lines)
         tables = {"customers": S.customers(valid), "products": S.products(valid), "orders": S.orders(valid),
                   "order_items": S.order_items(valid), "rejected": rejected}
-        return publish(tables, table_path(spark, "retail"))
+        return publish(tables, table_path(extract.sparkSession, "retail"))
     finally:
         lines.unpersist()
 
 
+def republish_tables(extract: DataFrame) -> DataFrame:
+    """Replace the published sales tables by those of a corrected extract; report what changed for readers.
+
+    One row per table: its rows before and now, keys that are gone, and keys whose other columns changed.
+    """
+    spark = extract.sparkSession
+    paths = {name: table_path(spark, "retail", name) for name in SALES_TABLES}
+    before = {name: read_current(spark, path) for name, path in paths.items()}
+    publish_tables(extract)
+    changes = [compare_versions(before[name], read_current(spark, paths[name]), key)
+               .select(F.lit(name).alias("table_name"), "*") for name, key in SALES_TABLES.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def retail_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customers, products, orders and order_items tables; quarantine rejected lines.
 
     Returns one (table_name, row_count) row per table written, ``rejected``
     counting distinct rejected row_ids.
     """
-    counts = [(name, rows) for name, (rows, _) in publish_tables(spark, folder).items()]
+    counts = [(name, rows) for name, (rows, _) in publish_tables(_extract(spark, folder)).items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -153,6 +174,18 @@ def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
                            S.customers(v, ["customer_name"]))
 
 
+def discount_cap_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What each sub-category would have sold and earned had no discount exceeded 15 percent."""
+    v = _valid(spark, folder, ["product_id", "sales", "discount", "profit", "sub_category"])
+    return S.discount_cap_effect(S.order_items(v, ["product_id", "sales", "discount", "profit"]),
+                                 S.products(v, ["sub_category"]))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every pair of products found in one order, how often that happens and how far it exceeds chance."""
+    return S.bought_together(_items(spark, folder, ["order_id", "product_id"]))
+
+
 def sales_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven sales reports over the normalised tables, in their fixed column order."""
     items, orders_, products_, customers_ = (t["order_items"], t["orders"], t["products"],
@@ -181,7 +214,7 @@ def retail_report_export(spark: SparkSession, folder: str) -> DataFrame:
     The reports read the persisted tables back, so they run on the same
     snapshot that was published.
     """
-    published = publish_tables(spark, folder)
+    published = publish_tables(_extract(spark, folder))
     tables = {name: spark.read.parquet(published[name][1])
               for name in ("customers", "products", "orders", "order_items")}
     return _export_index(spark, sales_reports(tables), table_path(spark, "retail_reports"))

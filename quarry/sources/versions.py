@@ -70,3 +70,19 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     rows = spark.read.parquet(folder)
     firsts = firsts.select(F.col("batch").cast(rows.schema["batch"].dataType).alias("batch"), "attempt")
     return rows.join(firsts, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def compare_versions(before: DataFrame | None, after: DataFrame, key: str) -> DataFrame:
+    """One row: rows in each version, keys only in ``before``, and keys whose other columns differ.
+
+    Nulls count as equal. ``before`` is None where nothing was published.
+    """
+    before = after.limit(0) if before is None else before
+    others = [c for c in after.columns if c != key]
+    old, new = (df.select(F.col(key).alias(f"_{side}"), F.struct(*others).alias(side))
+                for df, side in ((before, "old"), (after, "new")))
+    both = old.join(new, old["_old"].eqNullSafe(new["_new"]), "full")
+    gone, changed = F.col("new").isNull(), ~F.col("old").eqNullSafe(F.col("new"))
+    return both.agg(F.count("old").alias("previous_rows"), F.count("new").alias("current_rows"),
+                    F.count_if(gone).alias("removed"),
+                    F.count_if(F.col("old").isNotNull() & ~gone & changed).alias("changed"))

@@ -33,7 +33,7 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
         if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)):
             return None
         if isinstance(v, pd.Timestamp):
-            return v.date()
+            return v.date() if v == v.normalize() else v
         if hasattr(v, "item"):
             v = v.item()
         if isinstance(v, (int, float)) and not isinstance(v, bool):

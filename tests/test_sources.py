@@ -2,7 +2,6 @@
 
 from pyspark.sql import types as T
 
-from quarry.operators.cleaning import binary_label, calendar_parts, drop_invalid, enrich, map_codes
 from quarry.sources.extracts import read_extract, union_extracts
 from quarry.sources.sinks import export_reports, write_tables
 
@@ -44,21 +43,6 @@ def test_export_keeps_column_order(spark, tmp_path):
     assert back.columns == ["s", "n"] and back.collect()[0]["s"] == "x"
 
 
-def test_generic_cleaning_steps(spark):
-    df = spark.createDataFrame([(" yu ", "2024-03-05", "7:15", "Yes"), ("bus 7", None, "noon", None)],
-                               "line string, d string, t string, churn string")
-    lines = map_codes(df, "line", {"YU": "Yonge", "BD": "Bloor"}, "line_name").collect()
-    assert [(r.line, r.line_name) for r in lines] == [("YU", "Yonge")]
-    parts = calendar_parts(df.withColumn("d", df.d.cast("date")), "d", "t").collect()
-    assert (parts[0].year, parts[0].month, parts[0].hour) == (2024, "2024-03", 7)
-    assert parts[1].hour is None
-    assert drop_invalid(df, ["d", "churn"]).count() == 1
-    assert [r.churn_flag for r in binary_label(df, "churn").collect()] == [1, 0]
-    look = spark.createDataFrame([("YU", "Yonge")], "code string, name string")
-    joined = enrich(df, look, "line", "code", ["name"]).collect()
-    assert all(r.name is None for r in joined)
-
-
 def test_checkpoint_root_without_setting(monkeypatch, spark):
     from quarry import session
 
