@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of similar ones; rows without an id stay."""
-    copies = jaccard.linked_groups(docs).where("doc_id <> component_id").select("doc_id")
+    copies = stored(jaccard.linked_groups(docs).where("doc_id <> component_id").select("doc_id"), "near_copies")
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
