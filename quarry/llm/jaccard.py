@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.exchange import PACKED, pack, ranges_for, shared_keys
-from quarry.llm.words import gram_hashes, mix, owners, split_words, text_slices, word_hashes
+from quarry.llm.words import SMALL_SLICE_BYTES, gram_hashes, mix, owners, split_words, text_slices, word_hashes
 from quarry.session import stored
 
 SHINGLE = 5
@@ -70,7 +70,7 @@ def count_sketch(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 total += np.bincount((shingles(part.column("text"))[0] >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(SLOTS // BLOCK), pa.int32()), pa.array([b.tobytes() for b in total.reshape(-1, BLOCK)])], ["block", "counts"])
 
@@ -133,7 +133,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.zeros(SLOTS, np.uint8)
         for batch in batches:
-            for part in text_slices(batch, "text_a"):
+            for part in text_slices(batch, "text_a", SMALL_SLICE_BYTES):
                 sides = [ordered_sets(*shingles(part.column(c)), part.num_rows, flat) for c in ("text_a", "text_b")]
                 sets = [np.split(tokens, np.cumsum(sizes)[:-1]) for tokens, _, _, sizes in sides]
                 keep = []

@@ -23,7 +23,7 @@ from quarry.llm.words import text_slices
 SPACE = "▁"
 OWN_SPACE = 0x110000  # stands for a U+2581 that the text itself holds
 UNKNOWN = 1 << 22  # ids from here on are code points without a piece
-SLICE_BYTES = 4 << 20  # of text encoded at once; sorted suffixes take many times their text
+SLICE_BYTES = 2 << 20  # of text encoded at once; sorted suffixes take many times their text
 CODE_BITS = np.uint64(21)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import owners, plain_words, split_words, text_slices
+from quarry.llm.words import SMALL_SLICE_BYTES, owners, plain_words, split_words, text_slices
 
 SAMPLE = 10_000  # labelled texts to train on, at most about so many
 FEATURES = 160  # for each category
@@ -116,7 +116,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -
         seen: Counter[str] = Counter()
         marked = {c: Counter() for c in categories}
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 words, counts = split_words(part.column("text"))
                 index, forms = plain_words(words)
                 marks = [part.column(c).to_pylist() for c in categories]
@@ -147,7 +147,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, limit=SMALL_SLICE_BYTES):
                     rows = text_features(part.column("text"), vocabulary).astype(np.float32)
                     yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(part.column(c) for c in categories), pa.array([r.tobytes() for r in rows])],
                                                      ["doc_id", *categories, "x"])
@@ -185,7 +185,7 @@ def classify(docs: DataFrame, chain: Chain | None, categories: tuple[str, ...])
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in texts:
             batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string(), from_pandas=True)], ["text"])
-            parts = [chain.probabilities(part.column("text")) for part in text_slices(batch)]
+            parts = [chain.probabilities(part.column("text")) for part in text_slices(batch, limit=SMALL_SLICE_BYTES)]
             yield pd.DataFrame(np.concatenate(parts) if parts else np.empty((0, len(names))), columns=names)
 
     out = docs.withColumn("_judged", judge("text"))

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 SPACES = " \t\n\v\f\r"
 SIGNS = re.compile(r"^[\W_]+|[\W_]+$")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 8 << 20  # where texts of one slice are combined, so that larger slices mean less to shuffle
+SMALL_SLICE_BYTES = 2 << 20  # where each text stands alone
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,6 +29,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # reused workers would hold it through later stages
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
