@@ -18,16 +18,3 @@ def first_per_key(df: DataFrame, key: str | list[str], order: str, cols: list[st
     return (df.groupBy(*keys)
             .agg(F.min_by(packed, F.col(order)).alias("_first"))
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols]))
-
-
-def merge_first_seen(current: DataFrame, incoming: DataFrame, key: str | list[str], order: str,
-                     cols: list[str]) -> DataFrame:
-    """Upsert that keeps, per key, the record with the smallest ``order`` seen so far.
-
-    ``current`` must carry ``order`` alongside ``cols``. Re-applying a batch that
-    was already merged leaves the result unchanged, which makes the merge safe to
-    replay after a restart.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    both = current.select(*keys, order, *cols).unionByName(incoming.select(*keys, order, *cols))
-    return first_per_key(both, keys, order, [order, *cols])

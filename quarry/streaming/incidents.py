@@ -1,13 +1,14 @@
 """Streaming incident ingest and monthly incident totals.
 
-The log arrives ordered by ``logged_at``. Repeats of a log_id are identical
-rows, so they share ``logged_at``: de-duplicating on (log_id, logged_at) under
-a watermark on ``logged_at`` removes repeats across micro-batches while the
-de-duplication state only holds the recent window.
+The log arrives roughly in the order of ``logged_at``. Repeats of a log_id are identical rows, so
+they share ``logged_at``: a micro-batch is compared only with stored incidents logged on the same
+days. However late a row arrives, it is stored once and counts in its month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,53 +19,62 @@ from quarry.sources.tables import SCHEMAS
 from quarry.sources.versions import read_batches, write_attempt
 
 
-def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
-               repeat_window: str = "7 days") -> DataFrame:
-    """The landing folder as a de-duplicated stream of log rows."""
-    raw = (spark.readStream.schema(SCHEMAS["delay_log"]).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing))
-    return raw.withWatermark("logged_at", repeat_window).dropDuplicates(["log_id", "logged_at"])
+def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: str) -> DataFrame:
+    """Clean one micro-batch and store the incidents that no earlier one held; returns them.
+
+    A batch that runs again after a restart finds the same incidents, and readers see them once.
+    """
+    spark = codes.sparkSession
+    rows = I.clean_incidents(batch, codes, ("logged_at",)).withColumn("logged_on", F.to_date("logged_at"))
+    earlier = read_batches(spark, table) if batch_id else None
+    if earlier is not None:
+        days = [r[0] for r in batch.select(F.to_date("logged_at")).distinct().collect()]
+        seen = earlier.where((F.col("batch") < batch_id) & F.col("logged_on").isin(days))
+        rows = rows.join(seen.select("log_id"), "log_id", "left_anti")
+    return spark.read.parquet(write_attempt(rows, table, batch_id))
+
+
+def _start(spark: SparkSession, landing: str, checkpoint: str, fold: Callable[[DataFrame, int], None],
+           available_now: bool) -> StreamingQuery:
+    log = spark.readStream.schema(SCHEMAS["delay_log"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_incident_ingest(spark: SparkSession, landing: str, codes: DataFrame, table: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append cleaned incidents to the Parquet table at ``table``.
+    """Append cleaned incidents to ``table``, which ``read_incidents`` reads."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        append_incidents(batch, batch_id, codes, table)
+
+    return _start(spark, landing, checkpoint, fold, available_now)
 
-    The file sink commits each micro-batch in its metadata log together with
-    the checkpointed offsets, so a restarted query resumes after the last
-    committed batch and readers never see a partial batch.
-    """
-    cleaned = I.clean_rows(log_stream(spark, landing), codes)
-    writer = (cleaned.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def read_incidents(spark: SparkSession, table: str) -> DataFrame:
+    """The incidents of all finished micro-batches."""
+    return read_batches(spark, table).select(*I.INCIDENT_COLUMNS)
 
 
 def start_monthly_delay(spark: SparkSession, landing: str, codes: DataFrame, table: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-month incident counts and minutes current in the table at ``table``.
+    """Keep incident counts and minutes per month current under ``table``.
 
-    Late events update their month's running totals. The month-sized result is
-    emitted whole after every micro-batch into that batch's own folder; the
-    newest batch is the current table, and replaying a batch after a restart
-    writes the same rows again.
+    Each micro-batch stores its incidents and what they add to their months, so its work does not
+    grow with the batches before it; ``read_monthly_delay`` adds the months up.
     """
-    incidents = I.clean_rows(log_stream(spark, landing), codes).where(F.col("event_date").isNotNull())
-    monthly = (incidents.groupBy(month_start("event_date").alias("month"))
-               .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(batch, table, batch_id)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        new = append_incidents(batch, batch_id, codes, f"{table}/incidents")
+        added = (new.where(F.col("event_date").isNotNull()).groupBy(month_start("event_date").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min")))
+        write_attempt(added, f"{table}/months", batch_id)
 
-    writer = (monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, landing, checkpoint, fold, available_now)
 
 
 def read_monthly_delay(spark: SparkSession, table: str) -> DataFrame:
     """The maintained monthly totals with gap months zero-filled and hours added."""
-    batches = read_batches(spark, table)
-    last = batches.agg(F.max("batch")).first()[0]
-    return I.monthly_zero_filled(batches.where(F.col("batch") == last).drop("batch"))
+    months = read_batches(spark, f"{table}/months").groupBy("month")
+    return I.monthly_zero_filled(months.agg(F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")))

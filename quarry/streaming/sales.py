@@ -1,10 +1,9 @@
 """Streaming sales maintenance: monthly sales rollup and first-seen dimension upserts.
 
-The extract carries no event time, so de-duplication and merging happen in
-``foreachBatch`` against tables versioned by batch id. A micro-batch computes
-version ``b`` from the newest version below ``b``; replaying batch ``b`` after
-a restart rewrites the same version, which makes every write idempotent.
-Amounts are kept as exact integer cents so that running sums merge exactly.
+The extract carries no event time, so de-duplication happens in ``foreachBatch``
+against what batches before this one stored. Every table is append-only, and
+readers take the first finished attempt of each batch, so a batch that runs
+again after a restart changes nothing. Amounts are kept as exact integer cents so that running sums merge exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import sales as S
-from quarry.operators.dedupe import first_per_key, merge_first_seen
+from quarry.operators.dedupe import first_per_key
 from quarry.sources.tables import SCHEMAS
 from quarry.sources.versions import read_batches, write_attempt
 
@@ -26,12 +25,12 @@ def extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .parquet(landing))
 
 
-def _version_path(root: str, name: str) -> str:
+def _table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    return read_batches(spark, _version_path(root, name))
+    return read_batches(spark, _table(root, name))
 
 
 def _seed(root: str, tables: dict[str, DataFrame]) -> None:
@@ -45,16 +44,6 @@ def _empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS["retail_extract"])
 
 
-def _latest_below(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    """The newest version of a versioned table written by a batch before ``batch_id``."""
-    versions = _read(spark, root, name)
-    if versions is None:
-        return None
-    older = versions.where(F.col("batch") < batch_id)
-    top = older.agg(F.max("batch")).first()[0]
-    return None if top is None else older.where(F.col("batch") == top).drop("batch")
-
-
 def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
     """All rows an append-only table received from batches before ``batch_id``."""
     parts = _read(spark, root, name)
@@ -62,14 +51,8 @@ def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFra
 
 
 def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write this attempt of ``batch_id`` into a new folder (a version, or one batch of an append-only table)."""
-    write_attempt(df, _version_path(root, name), batch_id)
-
-
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    versions = _read(spark, root, name)
-    top = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == top).drop("batch")
+    """Write this attempt of ``batch_id`` into a new folder of an append-only table."""
+    write_attempt(df, _table(root, name), batch_id)
 
 
 def _new_ids(rows: DataFrame, earlier: DataFrame | None, key: str = "row_id") -> DataFrame:
@@ -90,8 +73,8 @@ def merge_monthly_sales(spark: SparkSession, batch: DataFrame, batch_id: int, ro
 
     Row ids not recorded by an earlier batch add their cents to their month;
     (month, order_id) pairs not recorded before add to the month's distinct
-    order count. Seen ids and pairs are append-only tables with one partition
-    per batch; the month-sized rollup is versioned.
+    order count. All three tables are append-only with one partition per batch;
+    the rollup holds what each batch added to its months.
     """
     lines = S.dashboard_lines(batch).select(
         "row_id", "month", "order_id",
@@ -107,13 +90,9 @@ def merge_monthly_sales(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     delta = (lines.groupBy("month").agg(F.sum("sales_c").alias("sales_c"), F.sum("profit_c").alias("profit_c"))
              .join(pairs.groupBy("month").agg(F.count(F.lit(1)).alias("orders")), "month", "left")
              .select("month", "sales_c", "profit_c", F.coalesce("orders", F.lit(0)).alias("orders")))
-    old = _latest_below(spark, root, "monthly", batch_id)
-    both = delta if old is None else delta.unionByName(old)
-    monthly = both.groupBy("month").agg(F.sum("sales_c").alias("sales_c"), F.sum("profit_c").alias("profit_c"),
-                                        F.sum("orders").cast("long").alias("orders"))
     _write_batch(lines.select("row_id"), root, "seen_rows", batch_id)
     _write_batch(pairs, root, "month_orders", batch_id)
-    _write_batch(monthly, root, "monthly", batch_id)
+    _write_batch(delta, root, "monthly", batch_id)
     lines.unpersist()
     pairs.unpersist()
 
@@ -136,7 +115,7 @@ def start_monthly_sales(spark: SparkSession, landing: str, root: str, checkpoint
 
 def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """The maintained rollup in the monthly_sales layout (sums rounded half to even)."""
-    m = read_latest(spark, root, "monthly")
+    m = _read(spark, root, "monthly").groupBy("month").agg(*(F.sum(c).alias(c) for c in ("sales_c", "profit_c", "orders")))
     return m.select("month", F.bround(F.col("sales_c") / float(CENTS), 0).alias("sales"),
                     F.bround(F.col("profit_c") / float(CENTS), 0).alias("profit"),
                     F.col("orders").cast("long").alias("orders")).orderBy("month")
@@ -154,18 +133,12 @@ DIMENSIONS = {
 def merge_dimensions(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Upsert one batch: each id keeps its record from the smallest row_id seen; new lines append once.
 
-    Dimensions are rewritten as a new version per batch (a table format with
-    MERGE would update in place); order lines go to an append-only table.
+    A batch adds its own first record of each id, so its work does not grow with the batches before
+    it; ``read_dimension`` picks the first of all.
     """
     valid = S.valid_lines(batch).persist()
     for name, (key, cols) in DIMENSIONS.items():
-        current = _latest_below(spark, root, name, batch_id)
-        incoming = valid.select(key, "row_id", *cols)
-        if current is None:
-            merged = first_per_key(incoming, key, "row_id", ["row_id", *cols])
-        else:
-            merged = merge_first_seen(current, incoming, key, "row_id", cols)
-        _write_batch(merged, root, name, batch_id)
+        _write_batch(first_per_key(valid, key, "row_id", ["row_id", *cols]), root, name, batch_id)
     items = _new_ids(S.order_items(valid), _before(spark, root, "order_items", batch_id))
     _write_batch(items, root, "order_items", batch_id)
     valid.unpersist()
@@ -188,7 +161,7 @@ def start_dimension_upsert(spark: SparkSession, landing: str, root: str, checkpo
 
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     key, cols = DIMENSIONS[name]
-    return read_latest(spark, root, name).select(key, *cols)
+    return first_per_key(_read(spark, root, name), key, "row_id", list(cols))
 
 
 def read_order_items(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.dedupe import first_per_key, merge_first_seen
+from quarry.operators.dedupe import first_per_key
 from quarry.operators.ranking import equal_tiles, global_row_number, top_n
 
 
@@ -38,16 +38,11 @@ def test_top_n_numbers_in_order(spark):
     assert got == [(1, "b"), (2, "c"), (3, "a")]
 
 
-def test_first_per_key_and_merge_are_replay_safe(spark):
+def test_first_per_key_takes_the_smallest_order(spark):
     rows = spark.createDataFrame([("x", 3, "late"), ("x", 1, "first"), ("y", 2, "only")],
                                  "id string, row_id long, name string")
     first = first_per_key(rows, "id", "row_id", ["row_id", "name"])
     assert sorted((r.id, r.name) for r in first.collect()) == [("x", "first"), ("y", "only")]
-    batch = spark.createDataFrame([("x", 0, "earlier"), ("z", 9, "new")], "id string, row_id long, name string")
-    once = merge_first_seen(first, batch, "id", "row_id", ["name"])
-    twice = merge_first_seen(once, batch, "id", "row_id", ["name"])
-    assert sorted(once.collect()) == sorted(twice.collect())
-    assert sorted((r.id, r.name) for r in twice.collect()) == [("x", "earlier"), ("y", "only"), ("z", "new")]
 
 
 def test_running_max_before_matches_cummax(spark):
