@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.evaluation import MODEL_LABEL
 from quarry.operators.panel import SERIES, TOTAL_DISTRICT
 
-BASELINE, DOWNSIDE = "Baseline", "Downside_+100bp"
+SCENARIOS = BASELINE, DOWNSIDE, UPSIDE = "Baseline", "Downside_+100bp", "Upside_-100bp"
 FEED_METHODS = {"Empirical": "Empirical (burst-reported series)",
                 "Conformal": "Conformal (pooled, holdout-calibrated)"}
 WHAT_IF_STEPS_BP = list(range(-200, 201, 25))

@@ -29,8 +29,15 @@ FORECAST_MONTHS = 36
 
 
 class HousingStudy:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    """The stages of one job, each built when it is first asked for.
+
+    Only what the job needs is forecast: backtests from ``lags`` months before the last month, and
+    the rate ``scenarios`` from the last month on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lags: tuple[int, ...] = BACKTEST_LAGS,
+                 scenarios: tuple[str, ...] = SC.SCENARIOS):
+        self.spark, self.folder, self.lags, self.scenarios = spark, folder, lags, scenarios
 
     # ------------------------------------------------------------- inputs
     @cached_property
@@ -39,7 +46,7 @@ class HousingStudy:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return P.load_panel(self.parsed).persist()
+        return stored(P.load_panel(self.parsed), "housing_panel")
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -52,7 +59,7 @@ class HousingStudy:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return P.intermittent_flags(self.panel).persist()
+        return P.intermittent_flags(self.panel)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -92,7 +99,7 @@ class HousingStudy:
 
     @property
     def backtest_origins(self) -> list[date]:
-        return [FC.add_months(self.end, -lag) for lag in BACKTEST_LAGS]
+        return [FC.add_months(self.end, -lag) for lag in self.lags]
 
     @cached_property
     def models(self) -> FC.Models:
@@ -119,10 +126,11 @@ class HousingStudy:
 
     @cached_property
     def all_forecasts(self) -> DataFrame:
-        horizons = {o: min(HOLDOUT_MONTHS, lag) for o, lag in zip(self.backtest_origins, BACKTEST_LAGS)}
+        horizons = {o: min(HOLDOUT_MONTHS, lag) for o, lag in zip(self.backtest_origins, self.lags)}
         scenarios = {o: {SC.BASELINE: None} for o in self.backtest_origins}
-        horizons[self.end] = FORECAST_MONTHS
-        scenarios[self.end] = dict(self.paths)
+        if self.scenarios:
+            horizons[self.end] = FORECAST_MONTHS
+            scenarios[self.end] = {name: self.paths[name] for name in self.scenarios}
         fc = FC.recursive_forecast(self.features, self.models, horizons, scenarios)
         return stored(fc, "housing_forecasts")
 
@@ -137,13 +145,13 @@ class HousingStudy:
     # ---------------------------------------------------------- backtest
     @cached_property
     def scale_at(self) -> DataFrame:
-        return P.series_scale(self.smooth, [*self.backtest_origins, self.end]).persist()
+        return P.series_scale(self.smooth, [*self.backtest_origins, self.end])
 
     @cached_property
     def backtest(self) -> DataFrame:
         fc = self.all_forecasts.where(F.col("origin") < F.lit(self.end)).drop("scenario")
         naive = P.seasonal_naive(self.smooth, self.backtest_origins, HOLDOUT_MONTHS)
-        return E.backtest_rows(fc, self.smooth, naive, self.scale_at).persist()
+        return stored(E.backtest_rows(fc, self.smooth, naive, self.scale_at), "housing_backtest")
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -164,11 +172,12 @@ class HousingStudy:
     # ---------------------------------------------------------- intervals
     @cached_property
     def residual_scale(self) -> DataFrame:
-        return PI.residual_scale(self.backtest, self.cutoff).persist()
+        return stored(PI.residual_scale(self.backtest, self.cutoff), "housing_residual_scale")
 
     @cached_property
     def calibration(self) -> DataFrame:
-        return PI.conformal_calibration(self.backtest, self.residual_scale, self.flags, self.cutoff).persist()
+        return stored(PI.conformal_calibration(self.backtest, self.residual_scale, self.flags, self.cutoff),
+                      "housing_calibration")
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -176,7 +185,7 @@ class HousingStudy:
 
     @cached_property
     def intervals(self) -> DataFrame:
-        end_scale = self.scale_at.where(F.col("origin") == F.lit(self.end))
+        end_scale = P.series_scale(self.smooth, [self.end])
         return PI.prediction_intervals(self.baseline, self.calibration, self.residual_scale, self.flags,
                                        end_scale, self.smooth)
 
@@ -189,15 +198,23 @@ class HousingStudy:
         return SC.rate_sensitivity(self.scenario_forecasts)
 
 
-def _study(spark: SparkSession, folder: str) -> HousingStudy:
-    return HousingStudy(spark, folder)
+def _baseline_only(spark: SparkSession, folder: str) -> HousingStudy:
+    return HousingStudy(spark, folder, lags=(), scenarios=(SC.BASELINE,))
+
+
+def _holdout_only(spark: SparkSession, folder: str) -> HousingStudy:
+    return HousingStudy(spark, folder, lags=(HOLDOUT_MONTHS,), scenarios=())
+
+
+def _backtest_only(spark: SparkSession, folder: str) -> HousingStudy:
+    return HousingStudy(spark, folder, scenarios=())
 
 
 def housing_panel_load(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the pivoted panel (and quarantine invalid months); return the panel as stored."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder)
     write_table(P.rejected_rows(st.parsed), table_path(spark, "housing", "rejected"))
-    _, location = write_table(st.panel, table_path(spark, "housing", "panel"))
+    _, location = write_table(P.load_panel(st.parsed), table_path(spark, "housing", "panel"))
     return spark.read.parquet(location)
 
 
@@ -211,39 +228,39 @@ def completion_lead_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months each series skips in the sheet (filled with zeros before smoothing)."""
-    return P.series_gaps(_study(spark, folder).panel)
+    return P.series_gaps(P.load_panel(HousingStudy(spark, folder).parsed))
 
 
 def rate_driver_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mortgage-rate driver: first rate per month in sheet order, filled forward then back."""
-    return _study(spark, folder).rates
+    return HousingStudy(spark, folder).rates
 
 
 def housing_series_smooth(spark: SparkSession, folder: str) -> DataFrame:
     """Dense monthly series per district and target with three-month trailing means y and uc."""
-    return _study(spark, folder).smooth
+    return HousingStudy(spark, folder).smooth
 
 
 def intermittent_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Share of zero-completion months per series and whether it reaches 30%."""
-    return _study(spark, folder).flags
+    return HousingStudy(spark, folder).flags
 
 
 def level_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per series month: the 12-month level, the level-scaled target and the eight model features."""
-    return _study(spark, folder).features.select(
+    return HousingStudy(spark, folder).features.select(
         "district", "target", "period", "lvl_y", "ys", *P.FEATURES, "complete")
 
 
 def series_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Per-series forecast scale as of the last month: max(last-12 mean, half the overall mean, 1)."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder)
     return P.series_scale(st.smooth, [st.end]).select("district", "target", "scale")
 
 
 def seasonal_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal-naive forecast for the 12 holdout months, with the actuals."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder)
     naive = P.seasonal_naive(st.smooth, [st.cutoff], HOLDOUT_MONTHS)
     actual = st.smooth.select("district", "target", "period", F.col("y").alias("actual"))
     return (naive.join(actual, ["district", "target", "period"], "left")
@@ -262,12 +279,12 @@ def naive_holdout_wape(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Median ratio of the next 18 months of completions to the stock under construction, per series."""
-    return P.conversion_ratio(_study(spark, folder).smooth)
+    return P.conversion_ratio(HousingStudy(spark, folder).smooth)
 
 
 def rate_scenario_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Mortgage-rate paths for 36 months: flat baseline and +/-100 bp phased in over six months."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder)
     rows = [(name, h, FC.add_months(st.end, h), path[h - 1])
             for name, path in st.paths.items() for h in range(1, FORECAST_MONTHS + 1)]
     return spark.createDataFrame(rows, "scenario string, horizon int, period date, rate double")
@@ -275,22 +292,22 @@ def rate_scenario_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_alpha_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge penalty per target chosen by one-step error on the six months before the holdout."""
-    return _study(spark, folder).alpha_table
+    return _baseline_only(spark, folder).alpha_table
 
 
 def pooled_ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the final pooled ridge model per target, intercept included."""
-    return _study(spark, folder).coefficients
+    return _baseline_only(spark, folder).coefficients
 
 
 def top_features(spark: SparkSession, folder: str) -> DataFrame:
     """The three largest absolute coefficients of each target's final model."""
-    return _study(spark, folder).top_features
+    return _baseline_only(spark, folder).top_features
 
 
 def bias_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Per series clipped mean residual of its last six complete rows before the forecast origin."""
-    st = _study(spark, folder)
+    st = _baseline_only(spark, folder)
     bias = st.bias.where(F.col("origin") == F.lit(st.end))
     series = st.smooth.select("district", "target").distinct()
     return (series.join(bias, ["district", "target"], "left")
@@ -300,95 +317,95 @@ def bias_correction(spark: SparkSession, folder: str) -> DataFrame:
 
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Damped recursive 36-month forecast of every series from the last month."""
-    return _study(spark, folder).baseline.select("district", "target", "period", "horizon", "forecast")
+    return _baseline_only(spark, folder).baseline.select("district", "target", "period", "horizon", "forecast")
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from eight rolling origins with actuals, seasonal-naive values and scaled residuals."""
-    return _study(spark, folder).backtest
+    return _backtest_only(spark, folder).backtest
 
 
 def holdout_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded actual, model and naive values for the 12 holdout months of every series."""
-    return _study(spark, folder).holdout
+    return _holdout_only(spark, folder).holdout
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per series holdout WAPE of model and naive, MASE and R-squared against naive."""
-    return _study(spark, folder).metrics
+    return _holdout_only(spark, folder).metrics
 
 
 def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per series holdout totals, rounded WAPEs and the winner."""
-    return E.backtest_summary(_study(spark, folder).holdout)
+    return E.backtest_summary(_holdout_only(spark, folder).holdout)
 
 
 def pooled_wape(spark: SparkSession, folder: str) -> DataFrame:
     """Volume-weighted model and naive WAPE over all holdout rows."""
-    return E.pooled_wape(_study(spark, folder).holdout)
+    return E.pooled_wape(_holdout_only(spark, folder).holdout)
 
 
 def forecast_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Per series holdout metrics, skill versus naive, beats-naive, intermittency and top features."""
-    return _study(spark, folder).diagnostics
+    return _holdout_only(spark, folder).diagnostics
 
 
 def residual_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Robust per-series residual scale (1.4826 x MAD, at least 0.05) up to the holdout cutoff."""
-    return _study(spark, folder).residual_scale
+    return _backtest_only(spark, folder).residual_scale
 
 
 def conformal_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Conformal residual quantiles: pooled per horizon bucket, per series for intermittent ones."""
-    return _study(spark, folder).calibration
+    return _backtest_only(spark, folder).calibration
 
 
 def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample share of calibration residuals inside each pooled band."""
-    return _study(spark, folder).coverage
+    return _backtest_only(spark, folder).coverage
 
 
 def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Lower and upper 95/80/50% bounds for every forecast month of every series."""
-    return _study(spark, folder).intervals
+    return HousingStudy(spark, folder, scenarios=(SC.BASELINE,)).intervals
 
 
 def scenario_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """36-month forecasts of every series under the baseline and shocked rate paths."""
-    return SC.scenario_table(_study(spark, folder).scenario_forecasts)
+    return SC.scenario_table(HousingStudy(spark, folder, lags=()).scenario_forecasts)
 
 
 def rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Relative change of district-summed forecasts for +100 bp, per target and horizon."""
-    return _study(spark, folder).sensitivity
+    return HousingStudy(spark, folder, lags=(), scenarios=(SC.BASELINE, SC.DOWNSIDE)).sensitivity
 
 
 def what_if_rates(spark: SparkSession, folder: str) -> DataFrame:
     """District totals per target and month under rate changes from -200 to +200 bp."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder, scenarios=(SC.BASELINE, SC.DOWNSIDE))
     return SC.what_if_totals(st.feed, st.sensitivity)
 
 
 def construction_stock_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Per series stock, trailing flow, months of stock and implied versus modelled next-18-month flow."""
-    st = _study(spark, folder)
+    st = _baseline_only(spark, folder)
     return SC.stock_indicator(st.smooth, P.conversion_ratio(st.smooth), st.baseline)
 
 
 def forecast_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed history and baseline forecast with six interval bounds, for the reporting layer."""
-    return _study(spark, folder).feed
+    return HousingStudy(spark, folder, scenarios=(SC.BASELINE,)).feed
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Item and value text rows describing the run: range, holdout, headline WAPE, wins and coverage."""
-    st = _study(spark, folder)
+    st = _backtest_only(spark, folder)
     return E.run_summary(st.smooth, st.diagnostics, E.pooled_wape(st.holdout), st.coverage, st.cutoff)
 
 
 def housing_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole forecast: publish the panel, then every report table as headered CSV."""
-    st = _study(spark, folder)
+    st = HousingStudy(spark, folder)
     write_table(st.panel, table_path(spark, "housing", "panel"))
     write_table(P.rejected_rows(st.parsed), table_path(spark, "housing", "rejected"))
     reports = {

@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from quarry.operators import evaluation as E
+from quarry.operators import forecast as FC
 from quarry.operators import intervals as PI
 from quarry.operators import scenarios as SC
+from quarry.plans import housing
 from quarry.plans.housing import HousingStudy
 
 KEY = ["district", "target"]
@@ -165,3 +167,46 @@ def test_backtest_naive_and_residuals(study):
         scale = max(y[-12:].mean(), 0.5 * y.mean(), 1.0)
         assert math.isclose(r.resid, (r.actual - r.forecast) / scale, rel_tol=1e-9, abs_tol=1e-12)
         assert r.actual == g[g.period == r.period]["y"].iloc[0]
+
+
+def test_penalty_has_the_lowest_one_step_error(study):
+    feats = study.features.where("complete").toPandas()
+    fit_to = FC.add_months(study.cutoff, -6)
+    for r in study.alpha_table.collect():
+        rows = feats[feats.target == r.target]
+        train, valid = rows[rows.period <= fit_to], rows[(rows.period > fit_to) & (rows.period <= study.cutoff)]
+        x, y = train[FC.FEATURES].to_numpy(float), train["ys"].to_numpy(float)
+        scores = {}
+        for alpha in FC.ALPHAS:
+            centred = x - x.mean(axis=0)
+            w = np.linalg.solve(centred.T @ centred + alpha * np.eye(x.shape[1]), centred.T @ (y - y.mean()))
+            error = (valid[FC.FEATURES].to_numpy(float) - x.mean(axis=0)) @ w + y.mean() - valid["ys"].to_numpy(float)
+            scores[alpha] = np.abs(pd.Series(error)).groupby(valid["district"].to_numpy()).mean().mean()
+        assert math.isclose(r.score, min(scores.values()), rel_tol=1e-6)
+        assert math.isclose(scores[r.alpha], r.score, rel_tol=1e-6)
+
+
+def test_coverage_is_the_share_inside_each_band(study):
+    flags = study.flags.toPandas().set_index(KEY)["intermittent"]
+    scales = study.residual_scale.toPandas().set_index(KEY)["s"]
+    cal = study.calibration.where("kind = 'pooled'").toPandas().set_index(["bucket", "band"])
+    rows = study.backtest.where(f"origin = date'{study.cutoff}'").toPandas()
+    for r in study.coverage.collect():
+        inside = []
+        for b in rows.itertuples():
+            key = (b.district, b.target)
+            if not flags.get(key, False) and key in scales.index and not math.isnan(b.resid):
+                q = cal.loc[("h1_3" if b.horizon <= 3 else "h4_6" if b.horizon <= 6 else "h7_12", r.band)]
+                inside.append(q.q_lo * scales[key] <= b.resid <= q.q_hi * scales[key])
+        assert (r.rows, r.hits) == (len(inside), sum(inside))
+
+
+def test_single_reports_equal_those_of_the_whole_run(spark, sf001, study):
+    def same(part, whole, key):
+        part, whole = (df.toPandas().sort_values(key).reset_index(drop=True) for df in (part, whole.select(*part.columns)))
+        pd.testing.assert_frame_equal(part, whole, rtol=1e-9)
+
+    same(housing.recursive_forecast(spark, sf001), study.baseline, [*KEY, "horizon"])
+    same(housing.holdout_table(spark, sf001), study.holdout, [*KEY, "period"])
+    same(housing.rate_sensitivity(spark, sf001), study.sensitivity, ["target", "horizon"])
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
