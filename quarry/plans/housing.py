@@ -419,6 +419,6 @@ def housing_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
         "run_summary": E.run_summary(st.smooth, st.diagnostics, E.pooled_wape(st.holdout), st.coverage,
                                      st.cutoff),
     }
-    written = export_reports(reports, table_path(spark, "housing_reports"))
+    written = export_reports(reports, table_path(spark, "housing_reports"), single_file=False)
     rows = [(name, path, n) for name, (path, n) in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")

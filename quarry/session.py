@@ -63,12 +63,15 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder from ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the tables root is used and set
-    on the context (the setting itself cannot change in a running session).
+    When a local session names none, a folder under the tables root is used and set
+    on the context (the setting itself cannot change in a running session). On a
+    cluster that folder could be on one machine only, so the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = _join(tables_root(spark), "_checkpoints")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

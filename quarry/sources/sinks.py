@@ -42,8 +42,8 @@ def export_reports(reports: dict[str, DataFrame], root: str, columns: dict[str,
                    single_file: bool = True) -> dict[str, tuple[str, int]]:
     """Write each report as headered CSV with a fixed column order, as a new version folder.
 
-    Reports are small aggregates, so by default each is coalesced to one file
-    for the reporting layer. Returns (folder, rows) per report; rows are counted
+    By default each is coalesced to one file for the reporting layer; pass
+    ``single_file=False`` for reports that grow with the data. Returns (folder, rows) per report; rows are counted
     by an Observation during the write, so no report runs twice.
     """
     written = {}
