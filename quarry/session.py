@@ -70,7 +70,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.getConf().get("spark.master", "local").startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = _join(tables_root(spark), "_checkpoints")
     if sc.getCheckpointDir() is None:
