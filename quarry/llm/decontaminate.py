@@ -1,9 +1,8 @@
-"""Benchmark items inside training texts, found by rare word sequences and local alignment.
+"""Benchmark items inside training texts, found by shared word sequences and local alignment.
 
-Three-word sequences of the benchmark that also occur in a text are seeds. A seed counts if it is
-rare: in few texts, or not much more common than the sequences beside it in its item (a stock
-phrase is; a part of a passage that was copied as a whole is not). Around the seeds the text is
-aligned with the item word by word (Smith-Waterman), which scores edited copies as well.
+Three-word sequences of the benchmark that also occur in a text are seeds. Around every seed the
+text is aligned with the item word by word (Smith-Waterman), which scores edited copies as well.
+Only the score decides: how many texts hold a seed says nothing about whether a text holds a copy.
 """
 
 from __future__ import annotations
@@ -15,16 +14,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.words import gram_hashes, owners, plain_words, split_words, text_slices
-from quarry.session import stored
 
 SEED = 3
 ITEMS = 5000  # benchmark items that one pass over the texts looks for
-RARE = 20  # a seed in at most so many texts is rare
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.4  # of the score that an exact copy has; chance matches of natural text reach about a third
-ALIGNED = 2048  # pairs aligned at once
+ALIGNED = 1 << 18  # words of text aligned at once
 
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +56,10 @@ def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score) for every text that holds an exact or edited copy of a benchmark item.
 
-    ``score`` is the best alignment as a share of an exact copy's, at least ``LEAST_SCORE``. Items of
-    fewer than three words, null texts and null ids have no copies; repeated rows count once. The
-    items are read in blocks of about ``ITEMS``, each with its own pass over all texts.
+    ``score`` is the best alignment as a share of an exact copy's, at least ``LEAST_SCORE``. A copy has
+    three words in a row of its item somewhere, so items of fewer words have none, and neither have
+    null texts and null ids; repeated rows count once. The items are read in blocks of about
+    ``ITEMS``, each with its own pass over all texts.
     """
     items = benchmark.select("item_id", "text").dropna().distinct()
     blocks = max(1, -(-items.count() // ITEMS))
@@ -81,7 +80,24 @@ def _copies_of(docs: DataFrame, items: DataFrame) -> DataFrame:
     item_of, place = owners(counts)[at], at - starts[owners(counts)[at]]
     maybe = np.zeros(1 << 22, bool)
     maybe[seeds >> np.uint64(42)] = True
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType
+    ids = pa.array([r.item_id for r in rows], to_arrow_type(item_type))
+
+    def score(text: np.ndarray, begin: np.ndarray, size: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Alignment of each item with its window of ``text``, as a share of an exact copy's."""
+        share = np.zeros(len(item))
+        order, start = np.argsort(-size, kind="stable"), 0
+        while start < len(order):
+            part = order[start:start + max(1, ALIGNED // size[order[start]])]
+            own = item[part]
+            left = np.zeros((len(part), counts[own].max()), np.uint64)
+            right = np.zeros((len(part), size[part[0]]), np.uint64)
+            for k, (i, b, n) in enumerate(zip(own, begin[part], size[part])):
+                left[k, :counts[i]] = hashes[starts[i]:starts[i] + counts[i]]
+                right[k, :n] = text[b:b + n]
+            share[part] = align(left, right) / (MATCH * counts[own])
+            start += len(part)
+        return share
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,44 +113,16 @@ def _copies_of(docs: DataFrame, items: DataFrame) -> DataFrame:
                 doc, item = owners(lengths)[where], item_of[seed]
                 first = np.cumsum(lengths) - lengths
                 offset = where - first[doc] - place[seed]
-                group = pd.DataFrame({"doc": doc, "item": item, "near": offset // np.maximum(1, counts[item]), "offset": offset, "seed": seed})
-                out = []
-                for (d, i, _), g in group.groupby(["doc", "item", "near"], sort=False):
-                    pad = counts[i] // 2 + 1
-                    a, b = max(0, g.offset.min() - pad), min(lengths[d], g.offset.max() + counts[i] + pad)
-                    out.append((d, i, g.seed.unique(), text[first[d] + a:first[d] + b].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array([o[0] for o in out], pa.int64())), pa.array([o[1] for o in out], pa.int32()),
-                     pa.array([o[2] for o in out], pa.list_(pa.int32())), pa.array([o[3] for o in out], pa.binary())],
-                    ["doc_id", "item", "seeds", "words"])
-
-    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    hits = stored(known.mapInArrow(search, f"doc_id {id_type}, item int, seeds array<int>, words binary"), "benchmark_hits")
-
-    texts = np.zeros(len(seeds) + 1, np.int64)
-    for r in hits.select("doc_id", F.explode("seeds").alias("seed")).distinct().groupBy("seed").count().collect():
-        texts[r.seed] = r["count"]
-    by_place = np.zeros(len(hashes) + 2, np.int64)
-    by_place[at + 1] = texts[:-1]
-    rare = texts[:-1] <= np.maximum(RARE, 2 * np.maximum(by_place[at], by_place[at + 2]))
-    ids = pa.array([r.item_id for r in rows])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [i for i, own in enumerate(batch.column("seeds").to_pylist()) if rare[own].any()]
-            keep.sort(key=lambda i: len(batch.column("words")[i].as_buffer()))
-            for start in range(0, len(keep), ALIGNED):
-                part = batch.take(pa.array(keep[start:start + ALIGNED], pa.int64()))
-                own = part.column("item").to_numpy()
-                left = np.zeros((len(own), counts[own].max()), np.uint64)
-                windows = [np.frombuffer(w, np.uint64) for w in part.column("words").to_pylist()]
-                right = np.zeros((len(own), max(map(len, windows))), np.uint64)
-                for k, (i, w) in enumerate(zip(own, windows)):
-                    left[k, :counts[i]] = hashes[starts[i]:starts[i] + counts[i]]
-                    right[k, :len(w)] = w
-                share = align(left, right) / (MATCH * counts[own])
+                seen = pd.DataFrame({"doc": doc, "item": item, "near": offset // np.maximum(1, counts[item]), "offset": offset})
+                near = seen.groupby(["doc", "item", "near"], sort=False)["offset"].agg(["min", "max"]).reset_index()
+                doc, item = near["doc"].to_numpy(), near["item"].to_numpy()
+                pad = counts[item] // 2 + 1
+                begin = np.maximum(0, near["min"].to_numpy() - pad)
+                size = np.minimum(lengths[doc], near["max"].to_numpy() + counts[item] + pad) - begin
+                share = score(text, first[doc] + begin, size, item)
                 good = share >= LEAST_SCORE
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").filter(pa.array(good)), ids.take(pa.array(own[good])), pa.array(share[good])],
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(doc[good])), ids.take(pa.array(item[good])), pa.array(share[good])],
                                                  ["doc_id", "item_id", "score"])
 
-    return hits.mapInArrow(score, f"doc_id {id_type}, item_id {items.schema['item_id'].dataType.simpleString()}, score double")
+    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    return known.mapInArrow(search, f"doc_id {id_type}, item_id {item_type.simpleString()}, score double")

@@ -64,6 +64,16 @@ def test_benchmark_copies_are_found_when_edited(spark, docs_of):
     assert decontaminate.find_copies(docs_of(texts), benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_however_many_texts_share_them(spark, docs_of):
+    # made-up words; with every fourth one replaced, no run of the item is longer than three words
+    item, others = [f"w{k}" for k in range(40)], [f"v{k}" for k in range(40)]
+    edited = " ".join(w if k % 4 < 3 else f"x{k}" for k, w in enumerate(item))
+    texts = [f"a{i} b{i} {edited} c{i}" for i in range(100)] + [f"a{i} {' '.join(others[:3])} b{i} c{i}" for i in range(100)]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(others))], "item_id bigint, text string")
+    got = decontaminate.find_copies(docs_of(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1) for i in range(100)]
+
+
 def test_secrets_are_blanked_out(docs_of):
     # made-up credentials; the two kinds overlap in the second text
     texts = [None, "a token=abcdef b", "é password=" + "0f" * 12 + " é"]
