@@ -30,6 +30,7 @@ STRIDE = 32
 TRAINING_TEXTS = 3000  # labelled texts that the tagger is fitted on, at most about so many
 TRAINING_WINDOWS = 2000  # windows of those texts, at most
 LEAST_ADDED = 7  # characters of an added span
+LEAST_CLUES = {"email": 1, "ip": 4, "card": 7, "phone": 7}  # digits or ``@`` in it; 1.1.1.1 has four
 
 CLUE = re.compile(r"[0-9@]")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -143,9 +144,9 @@ def tagged_spans(model: dict[str, np.ndarray], texts: list[str]) -> list[list[Sp
 
 
 def _added(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    """Tagged spans that touch no pattern span, are long enough and hold a clue."""
+    """Tagged spans that touch no pattern span, are long enough and hold the clues of their kind."""
     return [(f"{kind}_like", s, e) for kind, s, e in tagged
-            if e - s >= LEAST_ADDED and len(CLUE.findall(text, s, e)) >= (1 if kind == "email" else 7)
+            if e - s >= LEAST_ADDED and len(CLUE.findall(text, s, e)) >= LEAST_CLUES[kind]
             and (kind != "email" or "@" in text[s:e]) and not any(s < b and a < e for _, a, b in base)]
 
 

@@ -96,6 +96,18 @@ def test_tagger_learns_spans_and_adds_broken_ones(docs_of):
     assert personal.fit_tagger(labelled.limit(0)) is None
 
 
+def test_short_broken_addresses_are_added(docs_of):
+    rng = np.random.default_rng(2)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    address = lambda: ".".join(str(rng.integers(0, 10 ** rng.integers(1, 3))) for _ in range(4))
+    texts = [f"{word()} {word()} {address() if i % 2 else rng.integers(1, 99)} {word()}" for i in range(400)]
+    model = personal.fit_tagger(personal.labelled_sample(docs_of(texts)))
+    broken = [f"{word()} {word()} 10.0.0 .{i} {word()}" for i in range(10)]
+    found = [r.spans for r in personal.find_personal_data(docs_of(broken), model).collect()]
+    assert sum(any(s.kind == "ip_like" for s in spans) for spans in found) >= 8
+    assert personal._added("call 555 123", [], [("phone", 5, 12)]) == []
+
+
 def test_gradients_agree_with_differences():
     rng = np.random.default_rng(0)
     codes, tags = rng.integers(0, 100, (6, 3)), rng.integers(0, 3, (6, 3))
