@@ -42,6 +42,7 @@ class Pieces:
     bonds: np.ndarray  # sorted neighbouring characters that some piece holds together
     bytes_at: int  # id of byte 0
     spaces: list[list[int]]  # ids of 0 to 16 spaces in a row
+    written: list[bytes]  # what each id stands for in a text; nothing for marks such as the end of a text
 
     @staticmethod
     def load(path: str) -> Pieces:
@@ -78,8 +79,11 @@ class Pieces:
             while k := next((k for k, p in enumerate(zip(row, row[1:]), 1) if p in merges), 0):
                 row[k - 1:k + 1] = [number[names[row[k - 1]] + names[row[k]]]]
             spaces.append(row)
+        bytes_at = next(i for i in range(len(names)) if model.is_byte(i))
+        written = [b"" if model.is_control(i) else " ⁇ ".encode() if model.is_unknown(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
+        written[bytes_at:bytes_at + 256] = [bytes([b]) for b in range(256)]
         return Pieces(names, np.array(good), keys, rank, left, right, np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs]),
-                      bonds, next(i for i in range(len(names)) if model.is_byte(i)), spaces)
+                      bonds, bytes_at, spaces, written)
 
     def beside(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves pieces ``a`` and ``b`` side by side.
@@ -237,11 +241,9 @@ def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def decode_ids(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """The UTF-8 bytes of each text."""
-    table = [n.replace(SPACE, " ").encode() for n in pieces.names]
-    table[pieces.bytes_at:pieces.bytes_at + 256] = [bytes([b]) for b in range(256)]
-    ends, row = np.cumsum(counts), ids.tolist()
-    return [b"".join(map(table.__getitem__, row[e - n:e]))[1:] for e, n in zip(ends.tolist(), counts.tolist())]
+    """The UTF-8 bytes of each text, without the space that encoding puts before it."""
+    ends = np.cumsum(counts)
+    return [b"".join(map(pieces.written.__getitem__, ids[e - n:e].tolist())).removeprefix(b" ") for e, n in zip(ends.tolist(), counts.tolist())]
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -263,3 +265,24 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_tokens bigint, token_ids array<int>, restored boolean")
+
+
+def decode(tokens: DataFrame, pieces: Pieces) -> DataFrame:
+    """(doc_id, text) for every row of ``tokens``, which holds ``token_ids`` as ``encode`` returns them.
+
+    No ids give an empty text, null a null text. Bytes that are no whole character, as at the end of
+    a list that was cut, become U+FFFD. Ids that the vocabulary does not have are an error.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("token_ids")
+            ids, counts = lists.flatten(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            if ids.null_count or len(ids) and not 0 <= pc.min(ids).as_py() <= pc.max(ids).as_py() < len(pieces.names):
+                raise ValueError(f"token ids must be from 0 to {len(pieces.names) - 1}")
+            texts = [t.decode("utf-8", "replace") for t in decode_ids(pieces, ids.to_numpy(), counts)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))],
+                                             ["doc_id", "text"])
+
+    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {id_type}, text string")

@@ -41,3 +41,23 @@ def test_table_job(vocabulary, docs_of):
     assert all(r.restored and r.n_tokens == len(r.token_ids) for r in rows.values()) and len(rows) == len(texts)
     assert rows[0].n_tokens == rows[1].n_tokens == 0 and rows[4].n_tokens == 40_001
     assert pieces.encode(docs_of(texts).limit(0), vocabulary).count() == 0
+
+
+def test_stored_ids_turn_back_into_texts(spark, vocabulary, documents, docs_of, tmp_path):
+    odd = docs_of(["", " a  b ", "a ▁ b", "日本語 🙂\n\0", "<s> <0x0A>", "word " * 40_000]).select("doc_id", "text")
+    docs = documents.select("doc_id", "text").where("text is not null").unionByName(odd)
+    pieces.encode(docs, vocabulary).write.parquet(f"{tmp_path}/tokens")
+    back = pieces.decode(spark.read.parquet(f"{tmp_path}/tokens"), vocabulary)
+    assert back.columns == ["doc_id", "text"] and back.count() == docs.count() > 6
+    assert back.exceptAll(docs).count() == 0
+
+
+def test_other_ids_decode_as_in_the_library(spark, vocabulary):
+    model = SentencePieceProcessor(model_file=MODEL)
+    ids = model.encode("Hello to you")
+    rows = [[1, *ids, 2], ids[1:], [*ids, 0, *ids], [*ids, 1, *ids], [], None]
+    tokens = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, token_ids array<int>")
+    assert {r.doc_id: r.text for r in pieces.decode(tokens, vocabulary).collect()} == {i: None if r is None else model.decode(r) for i, r in enumerate(rows)}
+    for wrong in (-1, len(vocabulary.names), None):
+        with pytest.raises(Exception, match="token ids must be"):
+            pieces.decode(spark.createDataFrame([(1, [5, wrong])], tokens.schema), vocabulary).collect()
