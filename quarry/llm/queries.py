@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontaminate, jaccard, personal, pieces, repeats, secrets, topk, toxicity, warc
+from quarry.llm import chat, clusters, decontaminate, divergence, jaccard, packing, personal, pieces, repeats, secrets, topk, toxicity, warc, wordbpe
 from quarry.session import checkpoint_path
 
 
@@ -69,3 +69,25 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the word sequences that earlier documents have."""
     return repeats.without_repeats(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids.
+
+    The vocabulary is read from the folder named by TOKENIZER_DIR; id 1 ends each document.
+    """
+    tokens = wordbpe.encode(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    return packing.pack(tokens, 2048).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of all vectors with 64 usable components, after three rounds."""
+    rows = table(spark, folder, "embeddings").where(F.size("embedding") == 64)
+    return clusters.cluster_vectors(rows.select(F.col("vec_id").alias("id"), topk.whole_numbers(F.col("embedding"), 64).alias("vector")))
