@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from quarry.session import stored
 
 CUT_PRICE = 16  # tokens of padding that are worse than cutting a document
 WIDTH = 16  # lengths in a class of the linear program
-TURNS, COLUMNS = 200, 20  # price tables, and patterns taken from each; more only make the plan better
+TURNS, COLUMNS = 40, 20  # price tables, and patterns taken from each; more only make the plan better
 RANKED = 5000  # documents of one length that one task ranks
 TASK_SHIFT = 36  # sequences numbered in one task: fewer than 2 ** 36
 
@@ -117,7 +118,7 @@ def plan_sequences(histogram: dict[int, int], size: int) -> Plan:
     left = np.zeros(size, np.int64)
     left[list(histogram)] = list(histogram.values())
     used, places, sequence = np.zeros(size, np.int64), [], 0
-    for middle in (1, 0, 1, 0):  # a class counts as its middle or its least length; each turn plans what the last one left
+    for middle in (1, 0):  # a class counts as its middle or its least length; each turn plans what the last one left
         counts = np.add.reduceat(left, np.arange(0, size, WIDTH))
         classes = np.flatnonzero(counts)
         sizes = np.maximum(1, 2 * classes + middle)
@@ -188,7 +189,8 @@ def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
     def cut_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rows = (TaskContext.get().partitionId() + 1) << TASK_SHIFT, 0
         for batch in batches:
-            total = np.array([len(x.as_buffer()) // 4 if x.is_valid else 0 for x in batch.column("ids")], np.int64)
+            ids = pc.fill_null(batch.column("ids"), b"")
+            total = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             number = -(-total // size)
             row = np.repeat(np.arange(len(total)), number)
             start = (np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)) * size
@@ -197,7 +199,7 @@ def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
             sequence = first + np.cumsum(full) - 1
             first += int(full.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(start), _slices(batch.column("ids"), row, start, end), pa.array(total[row]),
+                [batch.column("doc_id").take(pa.array(row)), pa.array(start), _slices(ids, row, start, end), pa.array(total[row]),
                  pa.array(sequence, mask=~full), pa.array(np.zeros(len(row), np.int64)), pa.array((np.int64(TaskContext.get().partitionId()) << TASK_SHIFT) + rows + np.arange(len(row)))],
                 [*names, "row"])
             rows += len(row)
