@@ -79,7 +79,10 @@ class WordPieces:
         return ids[np.arange(len(first)) + first], np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))])
 
 
-vocabulary = lru_cache(maxsize=1)(WordPieces)
+@lru_cache(maxsize=1)
+def vocabulary(definition: str) -> WordPieces:
+    """The vocabulary of this process, with the parts it knows from earlier tasks."""
+    return WordPieces(definition)
 
 
 def encode(docs: DataFrame, path: str, end: int) -> DataFrame:
