@@ -11,7 +11,7 @@ full sequences, which costs a cut in place of padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,10 +50,9 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, cut: fl
 
     A sequence costs ``capacity``. A document may also be cut, which costs its size and the share ``cut`` of it.
     """
-    basis, cost = np.eye(len(sizes)), sizes * (1 + cut)
+    basis: list[np.ndarray | None] = [None] * len(sizes)  # None: documents of one class to cut
+    inverse, amount, prices = np.eye(len(sizes)), counts.astype(float), sizes * (1 + cut)
     for _ in range(TURNS):
-        inverse = np.linalg.inv(basis)
-        amount, prices = inverse @ counts, cost @ inverse
         best, taken = best_fill(sizes, prices, capacity)
         gain = prices + best[capacity - sizes] - capacity
         if gain.max() <= 1e-9 * capacity:
@@ -61,15 +60,21 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, cut: fl
         for first in np.argsort(-gain)[:COLUMNS]:
             column = taken[capacity - sizes[first]].copy()
             column[first] += 1
-            if (cost @ inverse) @ column - capacity <= 1e-9 * capacity:  # columns before it changed the prices
+            profit = prices @ column - capacity
+            if profit <= 1e-9 * capacity:  # columns before it changed the prices
                 continue
             change = inverse @ column
-            able = np.flatnonzero(change > 1e-7)
+            able = np.flatnonzero(change > 1e-5)
             out = able[np.argmin(np.maximum(amount[able], 0) / change[able])]
-            basis[:, out], cost[out] = column, capacity
-            inverse = np.linalg.inv(basis)
-            amount = inverse @ counts
-    return [(basis[:, i].astype(int), amount[i]) for i in np.flatnonzero((cost == capacity) & (amount > 1e-6))]
+            basis[out] = column
+            inverse[out] /= change[out]
+            step = amount[out] / change[out]
+            prices = prices - profit * inverse[out]
+            change[out] = 0
+            amount = amount - step * change
+            amount[out] = step
+            inverse -= change[:, None] * inverse[out]
+    return [(column, number) for column, number in zip(basis, amount) if column is not None and number > 1e-6]
 
 
 def exact_lengths(classes: list[int], left: np.ndarray, size: int) -> list[int] | None:
@@ -174,21 +179,23 @@ def _slices(ids: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray)
     return pa.array([views[r][4 * a:4 * b] for r, a, b in zip(row.tolist(), start.tolist(), end.tolist())], pa.binary())
 
 
-def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
+def pack(tokens: DataFrame, size: int = 2048, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """(doc_id, start, ids, doc_tokens, sequence_id, offset) for every piece of every document.
 
     ``tokens`` has ``ids`` as little-endian 32-bit numbers, and ``size`` is a power of two. Each token
     lies in exactly one piece, and the pieces of a sequence follow each other without gaps. A sequence
     lacks at most ``CUT_PRICE`` tokens, or has a power of two of them. Documents without tokens have no
-    piece; repeated rows are packed each; other columns are ignored.
+    piece; repeated rows are packed each; other columns are ignored. ``encode`` may make batches with
+    ``doc_id`` and ``ids`` out of the (doc_id, text) that ``tokens`` then has, without a step of its own.
     """
+    source = "ids" if "ids" in tokens.columns else "text"
     id_type = tokens.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
     schema = f"doc_id {id_type}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
     def cut_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rows = (TaskContext.get().partitionId() + 1) << TASK_SHIFT, 0
-        for batch in batches:
+        for batch in encode(batches):
             ids = pc.fill_null(batch.column("ids"), b"")
             total = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             number = -(-total // size)
@@ -204,7 +211,7 @@ def pack(tokens: DataFrame, size: int = 2048) -> DataFrame:
                 [*names, "row"])
             rows += len(row)
 
-    pieces = stored(tokens.select("doc_id", "ids").mapInArrow(cut_long, f"{schema}, row bigint"), "packing")
+    pieces = stored(tokens.select("doc_id", source).mapInArrow(cut_long, f"{schema}, row bigint"), "packing")
     rest = pieces.where("sequence_id IS NULL").withColumn("length", (F.octet_length("ids") / 4).cast("long"))
     histogram = {r["length"]: r["count"] for r in rest.groupBy("length").count().collect()}  # fewer than `size` rows
     if not histogram:

@@ -81,8 +81,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     The vocabulary is read from the folder named by TOKENIZER_DIR; id 1 ends each document.
     """
-    tokens = wordbpe.encode(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
-    return packing.pack(tokens, 2048).select(
+    encode = wordbpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    return packing.pack(table(spark, folder, "documents").select("doc_id", "text"), 2048, encode).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
 

@@ -7,7 +7,7 @@ and a worker remembers parts from one task to the next.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,8 @@ KINDS[33:127] = SIGN
 KINDS[[b for b in range(128) if chr(b).isalnum()]] = WORD
 KINDS[ord("'")] = APOSTROPHE  # "'s" is one token, so nothing is cut behind an apostrophe
 LOWER = bytes(range(256)).lower()
-REMEMBERED = 400_000  # parts; the ids do not depend on it
+REMEMBERED = 300_000  # parts; the ids do not depend on it
+SLICE_BYTES = 4 << 20
 
 
 def separate(texts: pa.Array) -> pa.Array:
@@ -55,7 +56,7 @@ class WordPieces:
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, parts
+            self.known = {p: self.known[p] for p in parts if p in self.known}
         # a word of letters only is one unit for the model, which the library's whole path takes longer for
         plain = [p for p in new if p.isascii() and p.isalpha()]
         other = [p for p in new if not (p.isascii() and p.isalpha())]
@@ -76,7 +77,8 @@ class WordPieces:
         times = sizes[index]
         ends = np.cumsum(times)
         first = np.repeat((np.cumsum(sizes) - sizes)[index] - (ends - times), times)
-        return ids[np.arange(len(first)) + first], np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))])
+        first += np.arange(len(first))
+        return ids[first], np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))])
 
 
 @lru_cache(maxsize=1)
@@ -85,25 +87,29 @@ def vocabulary(definition: str) -> WordPieces:
     return WordPieces(definition)
 
 
-def encode(docs: DataFrame, path: str, end: int) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``: the text's ids and ``end``, as little-endian 32-bit numbers.
-
-    The tokenizer file at ``path`` is read here and sent to the tasks. Strings of its special tokens
-    count as ordinary text. A null or empty text has only ``end``; repeated rows are encoded each.
-    """
+def encoder(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that does what ``encode`` describes."""
     with open(path, encoding="utf-8") as file:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(definition)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 ids, counts = pieces.encode(pc.fill_null(part.column("text"), ""))
                 ends = np.cumsum(counts)
-                closed = np.insert(ids, ends, end).astype("<u4")
+                closed = np.insert(ids, ends, end)
                 offsets = np.append(0, 4 * (ends + np.arange(1, len(ends) + 1))).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(closed)])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "ids"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids binary")
+    return run
+
+
+def encode(docs: DataFrame, path: str, end: int) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs``: the text's ids and ``end``, as little-endian 32-bit numbers.
+
+    The tokenizer file at ``path`` is read here and sent to the tasks. Strings of its special tokens
+    count as ordinary text. A null or empty text has only ``end``; repeated rows are encoded each.
+    """
+    return docs.select("doc_id", "text").mapInArrow(encoder(path, end), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
