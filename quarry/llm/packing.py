@@ -21,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.words import text_slices
 from quarry.session import stored
 
 CUT_PRICE = 16  # tokens of padding that are worse than cutting a document
 WIDTH = 16  # lengths in a class of the linear program
 TURNS, COLUMNS = 40, 20  # price tables, and patterns taken from each; more only make the plan better
 RANKED = 5000  # documents of one length that one task ranks
+SLICE_BYTES = 4 << 20
 TASK_SHIFT = 36  # sequences numbered in one task: fewer than 2 ** 36
 
 
@@ -228,11 +230,10 @@ def pack(tokens: DataFrame, size: int = 2048, encode: Callable[[Iterator[pa.Reco
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, start, end, sequence, offset = place(plan, *(batch.column(c).to_numpy() for c in ("length", "rank")))
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [taken.column("doc_id"), pa.array(taken.column("start").to_numpy() + start), _slices(batch.column("ids"), row, start, end),
-                 taken.column("doc_tokens"), pa.array(sequence), pa.array(offset)], names)
+            for part in text_slices(batch, "ids", SLICE_BYTES):
+                row, start, end, sequence, offset = place(plan, *(part.column(c).to_numpy() for c in ("length", "rank")))
+                doc, before, total = (part.column(c).take(pa.array(row)) for c in ("doc_id", "start", "doc_tokens"))
+                yield pa.RecordBatch.from_arrays([doc, pa.array(before.to_numpy() + start), _slices(part.column("ids"), row, start, end), total, pa.array(sequence), pa.array(offset)], names)
 
     placed = ranked.select("doc_id", "start", "ids", "doc_tokens", "length", "rank").mapInArrow(put, schema)
     return pieces.where("sequence_id IS NOT NULL").select(names).unionByName(placed)

@@ -71,7 +71,7 @@ class WordPieces:
         """Ids of all texts in a row, and the number of ids of each."""
         parts, counts = split_words(separate(texts))
         coded = parts.dictionary_encode()
-        found = self.encode_parts(coded.dictionary.to_pylist())
+        found = self.encode_parts(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, index = np.frombuffer(b"".join(found), "<u4"), coded.indices.to_numpy()
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         times = sizes[index]
