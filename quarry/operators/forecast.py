@@ -6,21 +6,21 @@ x x' and x y (54 numbers), shared by every penalty. Only those moments reach
 the driver, where each model is one 8x8 solve. Many cutoffs are fitted in the
 same pass by fanning each row out to the cutoffs on or after its month.
 
-The recursive forecast runs per (series, origin) with ``applyInPandas``: each
-group holds the last four years of one series (a bounded array), and the
-recursion feeds every prediction back into the lags and level of the next
-month.
+The recursive forecast runs over a matrix of many series at once, with at most
+the last four years of each, and feeds every prediction back into the lags and
+level of the next month.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -197,68 +197,81 @@ def rate_paths(last_rate: float | None, horizon: int = 36, ramp: int = 6,
 
 # ------------------------------------------------------- recursive forecast
 
-def _level(arr: list[float], j: int, span: int = 12, min_periods: int = 6) -> float:
-    win = arr[max(0, j - span):j]
-    return float(np.mean(win)) if len(win) >= min_periods else math.nan
+def _level(values: np.ndarray, at: int, span: int = 12, min_periods: int = 6) -> np.ndarray:
+    """Mean of the ``span`` months before column ``at`` of every series; NaN with fewer than ``min_periods``."""
+    window = values[:, max(0, at - span):at]
+    months = (~np.isnan(window)).sum(axis=1)
+    return np.where(months >= min_periods, np.nansum(window, axis=1) / np.maximum(months, 1), np.nan)
 
 
-def _scaled(arr: list[float], j: int) -> float:
-    if j < 0:
-        return math.nan
-    lvl = _level(arr, j)
-    return arr[j] / lvl if (not math.isnan(lvl) and lvl != 0) else math.nan
+def _scaled(values: np.ndarray, at: int) -> np.ndarray:
+    level = _level(values, at)
+    return values[:, at] / np.where(level == 0, np.nan, level)
 
 
-def forecast_path(y: list[float], uc: list[float], rate: list[float], origin: date, b: float,
-                  w: np.ndarray, bias: float, horizon: int, future_rates: list[float] | None = None,
-                  phi: float = DAMPING) -> list[float]:
-    """Damped recursive forecast of one series from its history up to ``origin``.
+def forecast_paths(y: np.ndarray, uc: np.ndarray, rate: np.ndarray, origin: date, b: np.ndarray, w: np.ndarray,
+                   bias: np.ndarray, horizon: int, future_rates: list[float] | None = None,
+                   phi: float = DAMPING) -> np.ndarray:
+    """Damped recursive forecasts of many series, one row each, from their months up to ``origin``.
 
-    Stock and rate are held at their origin values (or follow ``future_rates``);
-    each step rebuilds the level and the eight features from history plus
-    earlier predictions, with missing features taken as 1.0.
+    Histories end in the last column; columns before a series begins are NaN, and at least 24 are
+    needed. Stock and rate are held at their last values (or follow ``future_rates``); each step
+    rebuilds the level and the eight features from history plus earlier predictions, with missing
+    features taken as 1.0.
     """
-    y, uc, rate = list(y), list(uc), list(rate)
-    uc_o, rate_o = uc[-1], rate[-1]
-    tail = y[-12:]
-    fallback = max(float(np.mean(tail)) if tail else 0.0, LEVEL_FLOOR)
-    out = []
+    months = y.shape[1]
+    ahead = np.full((len(y), horizon), np.nan)
+    y = np.hstack([y, ahead])
+    uc = np.hstack([uc, np.repeat(uc[:, -1:], horizon, axis=1)])
+    coming = np.repeat(rate[:, -1:], horizon, axis=1) if future_rates is None else np.tile(future_rates[:horizon], (len(y), 1))
+    rate = np.hstack([rate, coming])
+    recent = y[:, months - 12:months]
+    fallback = np.maximum(np.nansum(recent, axis=1) / (~np.isnan(recent)).sum(axis=1), LEVEL_FLOOR)
     for h in range(1, horizon + 1):
-        uc.append(uc_o)
-        rate.append(future_rates[h - 1] if future_rates is not None else rate_o)
-        i = len(y)
-        month = (origin.month - 1 + h) % 12 + 1
-        r6 = rate[i - 6] if i - 6 >= 0 else math.nan
-        r18 = rate[i - 18] if i - 18 >= 0 else math.nan
-        d12 = r6 - r18 if not (math.isnan(r6) or math.isnan(r18)) else 0.0
-        x = np.array([_scaled(y, i - 1), _scaled(y, i - 3), _scaled(y, i - 6), _scaled(uc, i - 6),
-                      _scaled(uc, i - 12), math.sin(2 * math.pi * month / 12),
-                      math.cos(2 * math.pi * month / 12), d12])
-        x = np.where(np.isnan(x), 1.0, x)
-        p = b + float(w @ x) + bias
-        damp = phi ** h
-        s = damp * p + (1 - damp)
-        lvl = _level(y, i)
-        if math.isnan(lvl) or lvl <= 0:
-            lvl = fallback
-        f = max(s * lvl, 0.0)
-        y.append(f)
-        out.append(f)
-    return out
+        i = months + h - 1
+        angle = 2 * math.pi * ((origin.month - 1 + h) % 12 + 1) / 12
+        x = np.stack([_scaled(y, i - 1), _scaled(y, i - 3), _scaled(y, i - 6), _scaled(uc, i - 6), _scaled(uc, i - 12),
+                      np.full(len(y), math.sin(angle)), np.full(len(y), math.cos(angle)),
+                      np.nan_to_num(rate[:, i - 6] - rate[:, i - 18])], axis=1)
+        p = b + (np.where(np.isnan(x), 1.0, x) * w).sum(axis=1) + bias
+        level = _level(y, i)
+        level = np.where(level > 0, level, fallback)
+        y[:, i] = np.maximum((phi ** h * p + (1 - phi ** h)) * level, 0.0)
+    return y[:, months:]
 
 
 FORECAST_SCHEMA = ("district string, target string, origin date, scenario string, horizon int, "
                    "period date, forecast double")
 
 
-def series_bias(ys: np.ndarray, x: np.ndarray, complete: np.ndarray, upto: int, b: float,
-                w: np.ndarray) -> float:
-    """Clipped mean scaled residual of the last complete rows among the first ``upto`` rows."""
-    idx = np.nonzero(complete[:upto])[0][-BIAS_ROWS:]
-    if len(idx) < BIAS_MIN_ROWS:
-        return 0.0
-    resid = ys[idx] - (b + x[idx] @ w)
-    return float(min(max(resid.mean(), -BIAS_CLIP), BIAS_CLIP))
+def series_bias(resid: np.ndarray, usable: np.ndarray, series: np.ndarray, count: int) -> np.ndarray:
+    """Clipped mean residual of each series' last usable rows; rows come sorted by series and month."""
+    seen = np.cumsum(usable)
+    last = np.zeros(count, int)
+    last[series] = seen  # the last row of a series is written last
+    recent = usable & (last[series] - seen < BIAS_ROWS)
+    rows = np.bincount(series[recent], minlength=count)
+    mean = np.bincount(series[recent], resid[recent], count) / np.maximum(rows, 1)
+    return np.where(rows >= BIAS_MIN_ROWS, np.clip(mean, -BIAS_CLIP, BIAS_CLIP), 0.0)
+
+
+def _starts(batch: pa.RecordBatch) -> np.ndarray:
+    """Where each series of a sorted batch begins."""
+    codes = np.stack([batch.column(c).dictionary_encode().indices.to_numpy() for c in SERIES])
+    return np.flatnonzero(np.append(True, (codes[:, 1:] != codes[:, :-1]).any(axis=0)))
+
+
+def whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows in batches that don't part the months of a series."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            if last := _starts(batch)[-1]:
+                yield pa.concat_batches([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def recursive_forecast(frame: DataFrame, models: Models, horizons: dict[date, int],
@@ -267,44 +280,45 @@ def recursive_forecast(frame: DataFrame, models: Models, horizons: dict[date, in
 
     ``frame`` is the feature frame (history y, uc, rate, the level-scaled target
     and features). ``scenarios[origin]`` maps a scenario name to its future rate
-    path, or None to hold the rate flat. One group is one series (at most the
-    calendar's months); every origin, with its bias correction, runs inside
-    it, so history rows are shuffled once and the plan has a single exchange.
+    path, or None to hold the rate flat. Rows are dealt by series and sorted once;
+    each task then forecasts all series of a batch together, month by month, for
+    every origin, so history rows are shuffled once and the plan has a single exchange.
     """
     origins = sorted(horizons)
-    keys = [o.isoformat() for o in origins]
-    coef = {(t, c.isoformat()): (b, w) for (t, c), (b, w) in models.coef.items()}
-    hz = {o.isoformat(): h for o, h in horizons.items()}
-    scn = {o.isoformat(): s for o, s in scenarios.items()}
     hist = (frame.where(F.col("period") <= F.lit(origins[-1]))
-            .select(*SERIES, "period", "y", "uc", "rate", "ys", *FEATURES, "complete"))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period").reset_index(drop=True)
-        district, target = pdf["district"].iloc[0], pdf["target"].iloc[0]
-        periods = pdf["period"].tolist()
-        ys_hist, ucs, rates = (pdf[c].astype(float).tolist() for c in ("y", "uc", "rate"))
-        scaled = pdf["ys"].astype(float).to_numpy()
-        feats = pdf[FEATURES].astype(float).to_numpy()
-        complete = pdf["complete"].fillna(False).astype(bool).to_numpy()
-        out = []
-        for key, origin in zip(keys, origins):
-            n = sum(1 for p in periods if p <= origin)
-            if n == 0:
-                continue
-            lo = max(0, n - HISTORY_MONTHS)
-            b, w = coef.get((target, key), (1.0, np.zeros(len(FEATURES))))
-            bias = series_bias(scaled, feats, complete, n, b, w)
-            for name, path in scn[key].items():
-                fc = forecast_path(ys_hist[lo:n], ucs[lo:n], rates[lo:n], origin, b, w, bias, hz[key], path)
-                out += [(district, target, origin, name, h, add_months(origin, h), f)
-                        for h, f in enumerate(fc, start=1)]
-        return pd.DataFrame(out, columns=["district", "target", "origin", "scenario", "horizon",
-                                          "period", "forecast"])
+            .select(*SERIES, (F.year("period") * 12 + F.month("period") - 1).alias("month"), "y", "uc", "rate",
+                    F.coalesce("complete", F.lit(False)).alias("complete"), "ys", *FEATURES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_series(batches):
+            column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
+            first = _starts(batch)
+            series = np.repeat(np.arange(len(first)), np.diff(np.append(first, batch.num_rows)))
+            names = [batch.column(c).take(pa.array(first)) for c in SERIES]
+            features, complete = np.stack([column(f).astype(float) for f in FEATURES], axis=1), column("complete").astype(bool)
+            for origin in origins:
+                known = column("month") <= origin.year * 12 + origin.month - 1
+                n = np.bincount(series[known], minlength=len(first))
+                fitted = [models.coef.get((t, origin), (1.0, np.zeros(len(FEATURES)))) for t in names[1].to_pylist()]
+                b, w = np.array([f[0] for f in fitted]), np.stack([f[1] for f in fitted])
+                resid = column("ys").astype(float) - (b[series] + (features * w[series]).sum(axis=1))
+                bias = series_bias(resid, complete & known, series, len(first))
+                live = np.flatnonzero(n)
+                at = (first + n)[live, None] - HISTORY_MONTHS + np.arange(HISTORY_MONTHS)
+                begun = at >= first[live, None]
+                y, uc, rate = (np.where(begun, column(c).astype(float)[np.maximum(at, 0)], np.nan) for c in ("y", "uc", "rate"))
+                h = horizons[origin]
+                periods = [add_months(origin, k) for k in range(1, h + 1)]
+                for scenario, path in scenarios[origin].items():
+                    found = forecast_paths(y, uc, rate, origin, b[live], w[live], bias[live], h, path)
+                    rows = len(live) * h
+                    yield pa.RecordBatch.from_arrays(
+                        [*(x.take(pa.array(np.repeat(live, h))) for x in names), pa.array([origin] * rows, pa.date32()), pa.array([scenario] * rows, pa.string()),
+                         pa.array(np.tile(np.arange(1, h + 1), len(live)), pa.int32()), pa.array(periods * len(live), pa.date32()), pa.array(found.ravel())],
+                        ["district", "target", "origin", "scenario", "horizon", "period", "forecast"])
 
     # The recursion helpers travel with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # The work per group is Python; an explicit partition count keeps adaptive execution from
-    # coalescing this small shuffle into a few tasks.
+    # An explicit partition count keeps adaptive execution from coalescing this small shuffle into a few tasks.
     parts = int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hist.repartition(parts, *SERIES).groupBy(*SERIES).applyInPandas(run, FORECAST_SCHEMA)
+    return hist.repartition(parts, *SERIES).sortWithinPartitions(*SERIES, "month").mapInArrow(run, FORECAST_SCHEMA)

@@ -170,15 +170,22 @@ def at_origins(df: DataFrame, origins: list, name: str = "origin") -> DataFrame:
     return df.withColumn(name, F.explode(F.filter(arr, lambda o: o >= F.col("period"))))
 
 
+def latest_at(rows: DataFrame, value: Column, origins: list) -> DataFrame:
+    """(district, target, origin, value): ``value`` in each series' last month up to every origin."""
+    last = F.array(*[F.struct(F.lit(o).alias("origin"), F.max_by(value, F.when(F.col("period") <= F.lit(o), F.col("period"))).alias("value"))
+                     for o in origins])
+    return rows.groupBy(*SERIES).agg(last.alias("_at")).select(*SERIES, F.inline("_at")).where(F.col("value").isNotNull())
+
+
 def series_scale(smooth: DataFrame, origins: list) -> DataFrame:
-    """(district, target, origin, scale): max(mean of last 12 y, 0.5 * mean y, 1) over y up to origin."""
-    rows = at_origins(smooth.select("district", "target", "period", "y"), origins)
-    last = Window.partitionBy("district", "target", "origin").orderBy(F.desc("period"))
-    ranked = rows.withColumn("_k", F.row_number().over(last))
-    return (ranked.groupBy("district", "target", "origin")
-            .agg(F.avg(F.when(F.col("_k") <= 12, F.col("y"))).alias("_last"), F.avg("y").alias("_all"))
-            .select("district", "target", "origin",
-                    F.greatest(F.col("_last"), 0.5 * F.col("_all"), F.lit(1.0)).alias("scale")))
+    """(district, target, origin, scale): max(mean of last 12 y, 0.5 * mean y, 1) over y up to origin.
+
+    Both means are kept running along each series and read at the origins.
+    """
+    so_far = F.avg("y").over(_series_w().rowsBetween(Window.unboundedPreceding, 0))
+    recent = F.avg("y").over(_series_w().rowsBetween(-11, 0))
+    rows = smooth.select(*SERIES, "period", F.greatest(recent, 0.5 * so_far, F.lit(1.0)).alias("_scale"))
+    return latest_at(rows, F.col("_scale"), origins).withColumnRenamed("value", "scale")
 
 
 def seasonal_naive(smooth: DataFrame, origins: list, horizon: int = 12) -> DataFrame:
@@ -186,18 +193,14 @@ def seasonal_naive(smooth: DataFrame, origins: list, horizon: int = 12) -> DataF
 
     With fewer than 12 values the last value repeats.
     """
-    rows = at_origins(smooth.select("district", "target", "period", "y"), origins)
-    last = Window.partitionBy("district", "target", "origin").orderBy(F.desc("period"))
-    tail = (rows.withColumn("_k", F.row_number().over(last)).where(F.col("_k") <= 12)
-            .groupBy("district", "target", "origin")
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.sort_array(F.collect_list(F.struct(F.col("_k"), F.col("y")))).alias("_tail")))
+    tail = F.collect_list("y").over(_series_w().rowsBetween(-11, 0))
+    rows = latest_at(smooth.select(*SERIES, "period", tail.alias("_tail")), F.col("_tail"), origins)
     hs = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    k = F.when(F.col("_n") >= 12, 12 - ((F.col("horizon") - 1) % 12)).otherwise(F.lit(1))
-    return (tail.select("district", "target", "origin", "_n", "_tail", hs)
-            .select("district", "target", "origin", F.col("horizon").cast("int").alias("horizon"),
+    k = F.when(F.size("value") >= 12, (F.col("horizon") - 1) % 12 + 1).otherwise(F.lit(-1))
+    return (rows.select(*SERIES, "origin", "value", hs)
+            .select(*SERIES, "origin", F.col("horizon").cast("int").alias("horizon"),
                     F.add_months("origin", F.col("horizon")).alias("period"),
-                    F.element_at("_tail", k.cast("int"))["y"].alias("naive")))
+                    F.element_at("value", k.cast("int")).alias("naive")))
 
 
 def conversion_ratio(smooth: DataFrame, ahead: int = 18) -> DataFrame:

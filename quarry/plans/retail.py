@@ -12,7 +12,7 @@ from quarry.session import table_path
 from quarry.sources.extracts import normalize_columns
 from quarry.sources.sinks import export_reports, publish
 from quarry.sources.tables import read_table
-from quarry.sources.versions import compare_versions, read_current
+from quarry.sources.versions import compare_versions, read_current_set
 
 # The published sales tables and their keys.
 SALES_TABLES = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "row_id"}
@@ -46,7 +46,7 @@ def _items(spark, folder, cols=S.ITEM_COLS) -> DataFrame:
 
 
 def publish_tables(extract: DataFrame) -> dict[str, tuple[int, str]]:
-    """Publish new versions of the four sales tables and the rejected lines; (rows, folder) per table.
+    """Publish the four sales tables and the rejected lines as one new version; (rows, folder) per table.
 
     The de-duplicated, date-parsed lines are persisted once and shared by the
     five writes.
@@ -67,10 +67,11 @@ def republish_tables(extract: DataFrame) -> DataFrame:
     One row per table: its rows before and now, keys that are gone, and keys whose other columns changed.
     """
     spark = extract.sparkSession
-    paths = {name: table_path(spark, "retail", name) for name in SALES_TABLES}
-    before = {name: read_current(spark, path) for name, path in paths.items()}
+    root = table_path(spark, "retail")
+    before = read_current_set(spark, root, SALES_TABLES) or {}
     publish_tables(extract)
-    changes = [compare_versions(before[name], read_current(spark, paths[name]), key)
+    now = read_current_set(spark, root, SALES_TABLES)
+    changes = [compare_versions(before.get(name), now[name], key)
                .select(F.lit(name).alias("table_name"), "*") for name, key in SALES_TABLES.items()]
     return reduce(DataFrame.unionByName, changes)
 

@@ -49,9 +49,15 @@ def _join(root: str, *parts: str) -> str:
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Folder where jobs write the tables they produce."""
+    """Folder where jobs write the tables they produce.
+
+    On a cluster it must be named, as Spark's own default could be on one machine only.
+    """
     root = spark.conf.get(TABLES_CONF, None)
     if not root:
+        given = spark.sparkContext.getConf()
+        if not given.get("spark.master", "local").startswith("local") and not given.get("spark.sql.warehouse.dir", None):
+            raise ValueError(f"set {TABLES_CONF} to a folder that the driver and all executors share")
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "quarry")
     return root
 

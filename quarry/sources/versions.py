@@ -4,13 +4,15 @@ Nothing written earlier is ever deleted or overwritten. A published table is a `
 folder under the table's path; a stream keeps one ``batch=<id>/attempt=<stamp>`` folder per attempt.
 After the data is complete, one row that names the folder is added to the log beside the table
 (``<path>.commits``). Readers only see folders that the log names, so what a broken job left behind
-is ignored. Read a table with ``read_current``, not by its path, which holds all versions.
+is ignored. Read a table with ``read_current``, not by its path, which holds all versions. Tables that
+belong together share one version folder and one commit; ``read_current_set`` reads them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +48,23 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of the Parquet table at ``path``; None before the first."""
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder under ``path``; None before the first."""
     log = _commits(spark, path)
     newest = log.agg(F.max("folder")).first()[0] if log is not None else None
-    return spark.read.parquet(f"{path.rstrip('/')}/{newest}") if newest else None
+    return f"{path.rstrip('/')}/{newest}" if newest else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of the Parquet table at ``path``; None before the first."""
+    folder = current_folder(spark, path)
+    return spark.read.parquet(folder) if folder else None
+
+
+def read_current_set(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame] | None:
+    """The named tables of the newest set published at ``root``, all of one version; None before the first."""
+    folder = current_folder(spark, root)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names} if folder else None
 
 
 def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:

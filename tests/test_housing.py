@@ -28,7 +28,7 @@ def test_ridge_matches_closed_form(spark, sf001):
     assert abs(b - ref[0]) < 1e-6 and np.max(np.abs(w - ref[1:])) < 1e-6
 
 
-def plain_loop(y, uc, rate, origin_month, b, w, bias, horizon):
+def plain_loop(y, uc, rate, origin_month, b, w, bias, horizon, path=None):
     """Straight transcription of the forecast definition with pandas-free lists."""
     y, uc, rate = list(y), list(uc), list(rate)
     ucf, ratef = uc[-1], rate[-1]
@@ -47,7 +47,7 @@ def plain_loop(y, uc, rate, origin_month, b, w, bias, horizon):
     out = []
     for h in range(1, horizon + 1):
         uc.append(ucf)
-        rate.append(ratef)
+        rate.append(path[h - 1] if path else ratef)
         t = len(y)
         m = (origin_month - 1 + h) % 12 + 1
         d12 = rate[t - 6] - rate[t - 18] if t >= 18 else 0.0
@@ -67,15 +67,15 @@ def plain_loop(y, uc, rate, origin_month, b, w, bias, horizon):
 def test_recursion_matches_plain_loop():
     rng = np.random.default_rng(7)
     w = rng.normal(0, 0.3, 8)
-    for n in (5, 11, 19, 40):
-        y = list(rng.uniform(0, 50, n))
-        y[2] = 0.0
-        uc = list(rng.uniform(10, 200, n))
-        rate = list(rng.uniform(3, 6, n))
-        origin = dt.date(2025, 12, 1)
-        ours = FC.forecast_path(y, uc, rate, origin, 0.4, w, 0.05, 36)
-        ref = plain_loop(y, uc, rate, 12, 0.4, w, 0.05, 36)
-        assert np.allclose(ours, ref, rtol=1e-12, atol=1e-12), n
+    sizes, shocked = (1, 5, 11, 19, 40), list(np.linspace(4, 9, 36))
+    series = [[rng.uniform(lo, hi, n) for lo, hi in ((0, 50), (10, 200), (3, 6))] for n in sizes]
+    series[2][0][:] = 0.0
+    wide = [np.stack([np.append(np.full(48 - n, np.nan), s[k]) for n, s in zip(sizes, series)]) for k in range(3)]
+    fixed = np.full(5, 0.4), np.tile(w, (5, 1)), np.full(5, 0.05)
+    for path in (None, shocked):
+        ours = FC.forecast_paths(*wide, dt.date(2025, 12, 1), *fixed, 36, path)
+        for (y, uc, rate), got in zip(series, ours):
+            assert np.allclose(got, plain_loop(y, uc, rate, 12, 0.4, w, 0.05, 36, path), rtol=1e-11, atol=1e-11)
 
 
 def test_forecasts_ignore_data_after_origin(spark, sf001):
@@ -138,7 +138,7 @@ def test_forecast_bias_equals_bias_report(spark, sf001):
     feats = study.features.toPandas().sort_values(["district", "target", "period"])
     for (d, t), g in feats.groupby(["district", "target"]):
         b, w = study.models.coef[(t, study.end)]
-        got = FC.series_bias(g["ys"].astype(float).to_numpy(), g[P.FEATURES].astype(float).to_numpy(),
-                             g["complete"].astype(bool).to_numpy(), len(g), b, w)
+        resid = g["ys"].astype(float).to_numpy() - (b + g[P.FEATURES].astype(float).to_numpy() @ w)
+        got = FC.series_bias(resid, g["complete"].astype(bool).to_numpy(), np.zeros(len(g), int), 1)[0]
         rows, bias = report.get((d, t), (0, 0.0))
         assert abs(got - (bias if rows >= 3 else 0.0)) < 1e-12

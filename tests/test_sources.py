@@ -1,9 +1,11 @@
 """Readers and writers: CSV extracts with quoting, stacked yearly files, report export."""
 
+import pytest
 from pyspark.sql import types as T
 
 from quarry.sources.extracts import read_extract, union_extracts
 from quarry.sources.sinks import export_reports, write_tables
+from quarry.sources.versions import read_current_set
 
 
 def test_csv_extract_round_trip(spark, tmp_path):
@@ -32,7 +34,7 @@ def test_write_tables_reports_counts(spark, tmp_path):
     tables = {"a": spark.range(3), "b": spark.range(0)}
     counts = {r.table_name: r.row_count for r in write_tables(spark, tables, str(tmp_path / "t")).collect()}
     assert counts == {"a": 3, "b": 0}
-    assert spark.read.parquet(str(tmp_path / "t" / "a")).count() == 3
+    assert read_current_set(spark, str(tmp_path / "t"), ["a"])["a"].count() == 3
 
 
 def test_export_keeps_column_order(spark, tmp_path):
@@ -70,3 +72,20 @@ def test_checkpoint_root_without_setting(monkeypatch, spark):
     fake = FakeSession()
     assert session.checkpoint_root(fake) == "/w/quarry/_checkpoints"
     assert fake.sparkContext.dir == "/w/quarry/_checkpoints"
+
+
+def test_tables_root_must_be_shared_on_a_cluster(monkeypatch):
+    from types import SimpleNamespace
+
+    from quarry import session
+
+    def fake(**settings):
+        get = lambda key, default=None: settings.get(key, default)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default="/default": get(key, default)),
+                               sparkContext=SimpleNamespace(getConf=lambda: SimpleNamespace(get=get)))
+
+    with pytest.raises(ValueError, match="spark.quarry.tables.dir"):
+        session.tables_root(fake(**{"spark.master": "yarn"}))
+    assert session.tables_root(fake(**{"spark.master": "yarn", "spark.quarry.tables.dir": "hdfs:///t"})) == "hdfs:///t"
+    assert session.tables_root(fake(**{"spark.master": "yarn", "spark.sql.warehouse.dir": "hdfs:///w"})) == "hdfs:///w/quarry"
+    assert session.tables_root(fake(**{"spark.master": "local[2]"})) == "/default/quarry"

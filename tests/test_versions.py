@@ -1,7 +1,10 @@
 """Published tables and micro-batches: readers see complete, committed folders only."""
 
-from quarry.sources.sinks import write_table
-from quarry.sources.versions import read_batches, read_current, stamp, write_attempt
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.sources.sinks import publish, write_table
+from quarry.sources.versions import read_batches, read_current, read_current_set, stamp, write_attempt
 
 
 def test_second_publication_replaces_the_first(spark, tmp_path):
@@ -21,3 +24,17 @@ def test_half_written_attempt_is_ignored(spark, tmp_path):
     write_attempt(spark.range(10), folder, 0)
     write_attempt(spark.range(5), folder, 1)
     assert {r.batch: r["count"] for r in read_batches(spark, folder).groupBy("batch").count().collect()} == {0: 10, 1: 5}
+
+
+def test_broken_publication_leaves_the_complete_old_set(spark, tmp_path):
+    root, names = f"{tmp_path}/sales", ["a", "b", "c"]
+    assert read_current_set(spark, root, names) is None
+    sizes = lambda: [df.count() for df in read_current_set(spark, root, names).values()]
+    publish({n: spark.range(3) for n in names}, root)
+    for broken in names:  # the job breaks off at each table in turn
+        tables = {n: spark.range(9).select(F.raise_error(F.lit("stop"))) if n == broken else spark.range(9) for n in names}
+        with pytest.raises(Exception, match="stop"):
+            publish(tables, root)
+        assert sizes() == [3, 3, 3]
+    publish({n: spark.range(5) for n in names}, root)
+    assert sizes() == [5, 5, 5]
