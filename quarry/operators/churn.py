@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.bins import TENURE_LABELS, band_index, band_label
@@ -51,6 +51,20 @@ def churn_overall(subs: DataFrame) -> DataFrame:
                     F.avg("churn_flag").alias("churn_rate"))
 
 
+def survival_curve(subs: DataFrame) -> DataFrame:
+    """Product-limit estimate of the share of subscribers still there, per contract and tenure.
+
+    Churners left at their tenure; the others count as at risk up to theirs and say nothing about
+    later months. Rows are counted per contract and month first, so the windows hold months, not subscribers.
+    """
+    months = (subs.where(F.col("contract").isNotNull() & F.col("tenure").isNotNull()).groupBy("contract", "tenure")
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("churn_flag").cast("long").alias("churned")))
+    order = Window.partitionBy("contract").orderBy("tenure")
+    at_risk = months.withColumn("at_risk", F.sum("_n").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("contract", "tenure", "at_risk", "churned", stayed.alias("survival"))
+
+
 def churn_rate_by(subs: DataFrame, dim: str) -> DataFrame:
     """Customers and churn rate per non-null value of ``dim``, highest rate first."""
     return (subs.where(F.col(dim).isNotNull()).groupBy(dim)

@@ -232,21 +232,59 @@ def _merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_span"))
 
 
-def disruptions(incidents: DataFrame) -> DataFrame:
-    """Incidents of a line that overlap or touch in time, merged into one disruption each.
+def merge_disruptions(spans: DataFrame) -> DataFrame:
+    """Spans (line, start, end, incidents, total_min), in minutes, joined where they overlap or touch.
 
-    ``incidents`` carry their clock text in ``time``; those without a date or a valid time are
-    left out. Incidents are first summed per starting minute, then merged per line and day, then
-    per line. What reaches the last step is at most one span every two minutes of the calendar,
-    so it does not grow with the number of incidents.
+    Merging merged spans with further ones gives the same as merging all at once. Spans are first
+    summed per starting minute, then merged per line and day, then per line. What reaches the last
+    step is at most one span every two minutes of the calendar, so it does not grow with the incidents.
     """
-    minutes = (incidents.select("line", "min_delay", _clock_minute("event_date", "time").alias("start"))
-               .where(F.col("start").isNotNull())
-               .groupBy("line", "start")
-               .agg(F.max(F.col("start") + F.col("min_delay")).alias("end"), F.count(F.lit(1)).alias("incidents"),
-                    F.sum("min_delay").cast("long").alias("total_min"))
+    minutes = (spans.groupBy("line", "start")
+               .agg(F.max("end").alias("end"), F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min"))
                .withColumn("_day", F.floor(F.col("start") / 1440)))
-    merged = _merge_spans(_merge_spans(minutes, ["line", "_day"]).drop("_day"), ["line"])
-    return (merged.select("line", _clock_time("start").alias("started"), _clock_time("end").alias("ended"),
-                          (F.col("end") - F.col("start")).alias("disrupted_min"), "incidents", "total_min")
+    return _merge_spans(_merge_spans(minutes, ["line", "_day"]).drop("_day"), ["line"])
+
+
+def incident_spans(incidents: DataFrame) -> DataFrame:
+    """(log_id, line, start, end) in minutes since 1970; incidents without a date or a valid ``time`` are left out."""
+    return (incidents.select("log_id", "line", "min_delay", _clock_minute("event_date", "time").alias("start"))
+            .where(F.col("start").isNotNull())
+            .select("log_id", "line", "start", (F.col("start") + F.col("min_delay")).alias("end")))
+
+
+def disruption_spans(incidents: DataFrame) -> DataFrame:
+    """(line, start, end, incidents, total_min): the disruptions of all incidents, in minutes since 1970."""
+    return merge_disruptions(incident_spans(incidents).select(
+        "line", "start", "end", F.lit(1).cast("long").alias("incidents"), (F.col("end") - F.col("start")).alias("total_min")))
+
+
+def clock_disruptions(spans: DataFrame) -> DataFrame:
+    """Disruptions with clock times in place of minutes."""
+    return (spans.select("line", _clock_time("start").alias("started"), _clock_time("end").alias("ended"),
+                         (F.col("end") - F.col("start")).alias("disrupted_min"), "incidents", "total_min")
             .orderBy("line", "started"))
+
+
+def disruptions(incidents: DataFrame) -> DataFrame:
+    """Incidents of a line that overlap or touch in time, merged into one disruption each.
+
+    ``incidents`` carry their clock text in ``time``; those without a date or a valid time are left out.
+    """
+    return clock_disruptions(disruption_spans(incidents))
+
+
+def during_disruptions(incidents: DataFrame, bucket: int = 60) -> DataFrame:
+    """Pairs of an incident and another line's disruption that share time, one row each.
+
+    Both are listed in every ``bucket`` of minutes that they touch and joined by bucket; the pair counts
+    in the first bucket that both touch. A bucket holds few disruptions, however many incidents there are.
+    """
+    touched = F.explode(F.sequence(F.floor(F.col("start") / bucket), F.floor((F.col("end") - 1) / bucket))).alias("_bucket")
+    own = incident_spans(incidents).select("*", touched)
+    others = (disruption_spans(incidents).select("line", "start", "end", touched)
+              .toDF("other_line", "_start", "_end", "_bucket"))
+    later, ends = F.greatest("start", "_start"), F.least("end", "_end")
+    return (own.join(others, "_bucket")
+            .where((F.col("line") != F.col("other_line")) & (ends > later) & (F.col("_bucket") == F.floor(later / bucket)))
+            .select("log_id", "line", "other_line", _clock_time("_start").alias("disruption_started"),
+                    (F.col("start") - F.col("_start")).alias("lag_min"), (ends - later).alias("overlap_min")))

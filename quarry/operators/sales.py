@@ -300,6 +300,61 @@ def bought_together(items: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def previous_list_prices(items: DataFrame, orders_: DataFrame) -> DataFrame:
+    """Each line's unit price before discount, beside that of the product's last priced line on an earlier day.
+
+    The last priced line of each product and day is found first. Looking back then runs over a
+    product's days, not its lines, and lines find their day by a join.
+    """
+    usable = (F.col("sales") > 0) & (F.col("quantity") > 0) & (F.col("discount") < 1)
+    price = F.when(usable, F.col("sales") / (F.col("quantity") * (1 - F.col("discount"))))
+    lines = (items.join(orders_.select("order_id", "order_date"), "order_id")
+             .select("row_id", "product_id", "order_date", price.alias("list_price")))
+    priced = F.when(F.col("list_price").isNotNull(), F.struct("row_id", "order_date", "list_price"))
+    before = Window.partitionBy("product_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (lines.groupBy("product_id", "order_date").agg(F.max(priced).alias("_day"))
+            .withColumn("_last", F.last("_day", ignorenulls=True).over(before)))
+    return (lines.join(days, ["product_id", "order_date"], "left")
+            .select("row_id", "product_id", "order_date", "list_price", F.col("_last.order_date").alias("previous_date"),
+                    F.col("_last.list_price").alias("previous_price")))
+
+
+def record_conflicts(valid: DataFrame) -> DataFrame:
+    """Details of customers, products and orders that differ from the record kept for their id.
+
+    Lines are counted per id, column and value before the kept values are joined, so that an id with
+    very many lines is a few rows there. Null details of a line don't conflict.
+    """
+    found = []
+    for name, table, key, cols in (("customers", customers, "customer_id", CUSTOMER_COLS), ("products", products, "product_id", PRODUCT_COLS),
+                                   ("orders", orders, "order_id", ORDER_COLS)):
+        def by_column(df: DataFrame, value: str, key: str = key, cols: list[str] = cols) -> DataFrame:
+            cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias(value)) for c in cols])
+            return df.select(F.col(key).alias("id"), F.inline(cells))
+
+        values = (by_column(valid, "other_value").where(F.col("other_value").isNotNull())
+                  .groupBy("id", "column_name", "other_value").agg(F.count(F.lit(1)).alias("line_items")))
+        both = values.join(by_column(table(valid), "kept_value"), ["id", "column_name"])
+        found.append(both.where(~F.col("other_value").eqNullSafe(F.col("kept_value")))
+                     .select(F.lit(name).alias("table_name"), "id", "column_name", "kept_value", "other_value", "line_items"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def winback_list(scores: DataFrame, customers_: DataFrame, orders_: DataFrame, items: DataFrame, products_: DataFrame) -> DataFrame:
+    """Once loyal customers who stopped ordering, with what they were worth and mostly bought."""
+    lost = scores.where(rfm_segment(F.col("r"), F.col("f")) == "At Risk (was loyal)").select("customer_id")
+    lines = (orders_.select("order_id", "customer_id", "order_date").join(lost, "customer_id", "left_semi")
+             .join(items.select("order_id", "product_id", "sales", "profit"), "order_id"))
+    worth = lines.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.countDistinct("order_id").alias("orders"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("sales", "profit")])
+    groups = (lines.join(products_.select("product_id", "sub_category"), "product_id").where(F.col("sub_category").isNotNull())
+              .groupBy("customer_id", "sub_category").agg(F.coalesce(money_sum("sales"), F.lit(0.0)).alias("_sales")))
+    top = groups.groupBy("customer_id").agg(F.min(F.struct(-F.col("_sales"), "sub_category"))["sub_category"].alias("top_sub_category"))
+    return (worth.join(customers_.select("customer_id", "customer_name"), "customer_id").join(top, "customer_id", "left")
+            .select("customer_id", "customer_name", "last_order_date", "orders", "sales", "profit", "top_sub_category"))
+
+
 # Lateness buckets in days for orders that arrive after later-dated orders.
 LATENESS_BUCKETS = ((1, 30, "1-30 days"), (31, 90, "31-90 days"), (91, 365, "91-365 days"),
                     (366, None, "over a year"))

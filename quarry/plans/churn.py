@@ -59,6 +59,11 @@ def churn_rate_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     return C.churn_rate_by(ChurnStudy(spark, folder).subscribers, "contract")
 
 
+def churn_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contract type, the share of subscribers still there after each month of tenure."""
+    return C.survival_curve(ChurnStudy(spark, folder).subscribers)
+
+
 def churn_rate_by_internet(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers and churn rate per internet service, highest rate first."""
     return C.churn_rate_by(ChurnStudy(spark, folder).subscribers, "internet_service")

@@ -19,6 +19,7 @@ from quarry.operators import forecast as FC
 from quarry.operators import intervals as PI
 from quarry.operators import panel as P
 from quarry.operators import scenarios as SC
+from quarry.operators.reconcile import reconcile
 from quarry.session import stored, table_path
 from quarry.sources.sinks import export_reports, write_table
 from quarry.sources.tables import read_table
@@ -32,17 +33,18 @@ class HousingStudy:
     """The stages of one job, each built when it is first asked for.
 
     Only what the job needs is forecast: backtests from ``lags`` months before the last month, and
-    the rate ``scenarios`` from the last month on.
+    the rate ``scenarios`` from the last month on. ``sheet`` takes the place of the folder's table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lags: tuple[int, ...] = BACKTEST_LAGS,
-                 scenarios: tuple[str, ...] = SC.SCENARIOS):
-        self.spark, self.folder, self.lags, self.scenarios = spark, folder, lags, scenarios
+                 scenarios: tuple[str, ...] = SC.SCENARIOS, sheet: DataFrame | None = None):
+        self.spark, self.lags, self.scenarios = spark, lags, scenarios
+        self.sheet = read_table(spark, folder, "housing_panel") if sheet is None else sheet
 
     # ------------------------------------------------------------- inputs
     @cached_property
     def parsed(self) -> DataFrame:
-        return P.parsed_sheet(read_table(self.spark, self.folder, "housing_panel"))
+        return P.parsed_sheet(self.sheet)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -320,6 +322,26 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _baseline_only(spark, folder).baseline.select("district", "target", "period", "horizon", "forecast")
 
 
+def forecast_revision(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the forecasts of one delivery of the sheet changed with the next one.
+
+    Each delivery has its own penalties, fits and biases. Months that have arrived since are compared
+    with their smoothed values; series that ``before`` does not have are left out.
+    """
+    old, new = (HousingStudy(sheet.sparkSession, "", lags=(), scenarios=(SC.BASELINE,), sheet=sheet) for sheet in (before, after))
+    key = ["district", "target", "period"]
+    arrived = F.col("period") <= F.lit(new.end)
+    current = new.smooth.select(*key, F.col("y").alias("current")).unionByName(new.baseline.select(*key, F.col("forecast").alias("current")))
+    return (old.baseline.select(*key, F.col("forecast").alias("previous"))
+            .join(current, key, "left").select(*key, "previous", "current", arrived.alias("arrived")))
+
+
+def reconciled_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The 36-month forecasts, changed as little as possible so that types and districts add up in every month."""
+    st = _baseline_only(spark, folder)
+    return reconcile(st.baseline, P.series_scale(st.smooth, [st.end]).drop("origin"))
+
+
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from eight rolling origins with actuals, seasonal-naive values and scaled residuals."""
     return _backtest_only(spark, folder).backtest

@@ -87,6 +87,11 @@ def line_disruptions(spark: SparkSession, folder: str) -> DataFrame:
     return I.disruptions(I.clean_incidents(*_inputs(spark, folder), keep=("time",)))
 
 
+def incidents_during_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that happen while another line is disrupted, to see how trouble spreads between lines."""
+    return I.during_disruptions(I.clean_incidents(*_inputs(spark, folder), keep=("time",)))
+
+
 def load_yearly_logs(extracts: dict[str, DataFrame], codes: DataFrame) -> DataFrame:
     """Stack yearly logs into one published log and compare each year's lost time per line with the year before.
 

@@ -187,6 +187,26 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return S.bought_together(_items(spark, folder, ["order_id", "product_id"]))
 
 
+def previous_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line's list price beside the product's price at its last earlier sale."""
+    cols = ["order_id", "product_id", "sales", "quantity", "discount"]
+    v = _valid(spark, folder, cols)
+    return S.previous_list_prices(S.order_items(v, ["row_id", *cols]), S.orders(v, ["order_date"]))
+
+
+def retail_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer, product and order details that were lost because only the first record per id was kept."""
+    return S.record_conflicts(_valid(spark, folder, ["customer_id", "product_id", "order_id", *S.CUSTOMER_COLS, *S.PRODUCT_COLS, *S.ORDER_COLS]))
+
+
+def winback_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Once loyal customers who stopped ordering, with their worth and the sub-category they bought most."""
+    v = _valid(spark, folder, ["order_id", "customer_id", "customer_name", "product_id", "sub_category", "sales", "profit"])
+    orders_, items = S.orders(v, ["customer_id", "order_date"]), S.order_items(v, ["order_id", "product_id", "sales", "profit"])
+    scores = S.rfm_scores(S.rfm_metrics(orders_, items), wanted="rf")
+    return S.winback_list(scores, S.customers(v, ["customer_name"]), orders_, items, S.products(v, ["sub_category"]))
+
+
 def sales_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven sales reports over the normalised tables, in their fixed column order."""
     items, orders_, products_, customers_ = (t["order_items"], t["orders"], t["products"],

@@ -86,6 +86,19 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     return rows.join(firsts, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def read_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The result of the last micro-batch under ``folder`` (of those ``before`` the given one); None without any.
+
+    For streams whose batches each write their whole state. Only that batch's folder is read.
+    """
+    log = _commits(spark, folder)
+    if log is None:
+        return None
+    log = log if before is None else log.where(F.col("batch") < before)
+    last = log.agg(F.min(F.struct(-F.col("batch"), "folder"))["folder"]).first()[0]
+    return spark.read.parquet(f"{folder.rstrip('/')}/{last}") if last else None
+
+
 def compare_versions(before: DataFrame | None, after: DataFrame, key: str) -> DataFrame:
     """One row: rows in each version, keys only in ``before``, and keys whose other columns differ.
 

@@ -16,16 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.dates import month_start
 from quarry.operators import incidents as I
 from quarry.sources.tables import SCHEMAS
-from quarry.sources.versions import read_batches, write_attempt
+from quarry.sources.versions import read_batches, read_snapshot, write_attempt
 
 
-def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: str) -> DataFrame:
+def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean one micro-batch and store the incidents that no earlier one held; returns them.
 
     A batch that runs again after a restart finds the same incidents, and readers see them once.
+    The log's columns in ``keep`` are stored as well.
     """
     spark = codes.sparkSession
-    rows = I.clean_incidents(batch, codes, ("logged_at",)).withColumn("logged_on", F.to_date("logged_at"))
+    rows = I.clean_incidents(batch, codes, ("logged_at", *keep)).withColumn("logged_on", F.to_date("logged_at"))
     earlier = read_batches(spark, table) if batch_id else None
     if earlier is not None:
         days = [r[0] for r in batch.select(F.to_date("logged_at")).distinct().collect()]
@@ -78,3 +79,25 @@ def read_monthly_delay(spark: SparkSession, table: str) -> DataFrame:
     """The maintained monthly totals with gap months zero-filled and hours added."""
     months = read_batches(spark, f"{table}/months").groupBy("month")
     return I.monthly_zero_filled(months.agg(F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")))
+
+
+def start_line_disruptions(spark: SparkSession, landing: str, codes: DataFrame, table: str,
+                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the disruptions of every line current under ``table``, which ``read_line_disruptions`` reads.
+
+    Each micro-batch merges the spans of its new incidents into the disruptions so far and writes all
+    of them, so a late incident can lengthen or join disruptions that were reported before. There are
+    only so many disruptions in a calendar, so this work does not grow with the number of incidents.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spans = I.disruption_spans(append_incidents(batch, batch_id, codes, f"{table}/incidents", ("time",)))
+        earlier = read_snapshot(spark, f"{table}/disruptions", batch_id)
+        write_attempt(spans if earlier is None else I.merge_disruptions(earlier.unionByName(spans)), f"{table}/disruptions", batch_id)
+
+    return _start(spark, landing, checkpoint, fold, available_now)
+
+
+def read_line_disruptions(spark: SparkSession, table: str) -> DataFrame:
+    """The disruptions after the last finished micro-batch."""
+    return I.clock_disruptions(read_snapshot(spark, f"{table}/disruptions"))
