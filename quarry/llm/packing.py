@@ -28,7 +28,7 @@ CUT_PRICE = 16  # tokens of padding that are worse than cutting a document
 WIDTH = 16  # lengths in a class of the linear program
 TURNS, COLUMNS = 40, 20  # price tables, and patterns taken from each; more only make the plan better
 RANKED = 5000  # documents of one length that one task ranks
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 TASK_SHIFT = 36  # sequences numbered in one task: fewer than 2 ** 36
 
 

@@ -24,8 +24,8 @@ KINDS[33:127] = SIGN
 KINDS[[b for b in range(128) if chr(b).isalnum()]] = WORD
 KINDS[ord("'")] = APOSTROPHE  # "'s" is one token, so nothing is cut behind an apostrophe
 LOWER = bytes(range(256)).lower()
-REMEMBERED = 300_000  # parts; the ids do not depend on it
-SLICE_BYTES = 4 << 20
+REMEMBERED = 120_000  # parts; the ids do not depend on it
+SLICE_BYTES = 2 << 20
 
 
 def separate(texts: pa.Array) -> pa.Array:
