@@ -25,6 +25,7 @@ KINDS[[b for b in range(128) if chr(b).isalnum()]] = WORD
 KINDS[ord("'")] = APOSTROPHE  # "'s" is one token, so nothing is cut behind an apostrophe
 LOWER = bytes(range(256)).lower()
 REMEMBERED = 120_000  # parts; the ids do not depend on it
+ENCODED = 1000  # parts at a time, as what the library returns is large
 SLICE_BYTES = 2 << 20
 
 
@@ -63,8 +64,10 @@ class WordPieces:
         tokenize = self.tokenizer.model.tokenize
         for p in plain:
             self.known[p] = b"".join([t.id.to_bytes(4, "little") for t in tokenize(p)])
-        for p, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[p] = np.array(e.ids, "<u4").tobytes()
+        for at in range(0, len(other), ENCODED):
+            some = other[at:at + ENCODED]
+            for p, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[p] = np.array(e.ids, "<u4").tobytes()
         return list(map(self.known.__getitem__, parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +98,7 @@ def encoder(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(definition)
         for batch in batches:
+            part = None
             for part in text_slices(batch, limit=SLICE_BYTES):
                 ids, counts = pieces.encode(pc.fill_null(part.column("text"), ""))
                 ends = np.cumsum(counts)
@@ -102,6 +106,7 @@ def encoder(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 offsets = np.append(0, 4 * (ends + np.arange(1, len(ends) + 1))).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(closed)])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "ids"])
+            del batch, part  # not to be held while the next batch is read
 
     return run
 
