@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole text columns with a BPE model.
 
-Texts are cut at spaces and each distinct segment of a batch is encoded once. The segments stand in
+Texts are cut at spaces, and each distinct segment is encoded once unless an earlier batch had it. New segments stand in
 one long string whose suffix array answers where every piece of the vocabulary occurs. These
 occurrences are the edges of a graph over text positions. Sorted by position they are relaxed: the
 best way to a position ends in the one piece that byte-pair merging would put there, which is the
@@ -10,8 +10,11 @@ SentencePiece library, except that a literal U+2581 in a text is kept as such an
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ OWN_SPACE = 0x110000  # stands for a U+2581 that the text itself holds
 UNKNOWN = 1 << 22  # ids from here on are code points without a piece
 SLICE_BYTES = 2 << 20  # of text encoded at once; sorted suffixes take many times their text
 CODE_BITS = np.uint64(21)
+REMEMBERED = 700_000  # segments; beyond, the older half is forgotten
 
 
 @dataclass
@@ -209,12 +213,35 @@ def encode_segments(pieces: Pieces, segments: list[str]) -> tuple[np.ndarray, np
     return ids, np.bincount(owner, minlength=len(segments))
 
 
-def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and the number of ids of each; none for a null or empty text."""
+@lru_cache(maxsize=1)
+def remembered(vocabulary: str) -> dict[str, bytes]:
+    """Segments that this process has encoded with a vocabulary, from one task to the next."""
+    return {}
+
+
+def encode_new(pieces: Pieces, segments: list[str], known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``encode_segments``, but only for segments that are not ``known`` yet; adds them."""
+    if len(known) > REMEMBERED:
+        for old in list(islice(known, len(known) // 2)):
+            del known[old]
+    new = [s for s in segments if s not in known]
+    if new:
+        ids, sizes = encode_segments(pieces, new)
+        packed, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(sizes)).tolist()
+        known.update(zip(new, (packed[a:b] for a, b in zip([0, *ends], ends))))
+    found = list(map(known.__getitem__, segments))
+    return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
+def encode_texts(pieces: Pieces, texts: pa.Array, known: dict[str, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and the number of ids of each; none for a null or empty text.
+
+    ``known`` holds ids of segments encoded before. It saves work and does not change the result.
+    """
     texts = pc.fill_null(texts, "")
     lists = pc.split_pattern(texts, " ")
     coded = lists.flatten().dictionary_encode()
-    flat, sizes = encode_segments(pieces, coded.dictionary.to_pylist())
+    flat, sizes = encode_new(pieces, coded.dictionary.to_numpy(zero_copy_only=False).tolist(), {} if known is None else known)
     index = coded.indices.to_numpy()
     counts = sizes[index]
     ends = np.cumsum(counts)
@@ -253,11 +280,14 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     no tokens; repeated rows are encoded each; other columns are ignored.
     """
 
+    vocabulary = hashlib.sha256("\0".join(pieces.names).encode()).hexdigest()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = remembered(vocabulary)
         for batch in batches:
             for part in text_slices(batch, limit=SLICE_BYTES):
                 texts = pc.fill_null(part.column("text"), "")
-                ids, counts = encode_texts(pieces, texts)
+                ids, counts = encode_texts(pieces, texts, known)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
                 restored = pc.equal(texts.cast(pa.binary()), pa.array(decode_ids(pieces, ids, counts), pa.binary()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), lists, restored],

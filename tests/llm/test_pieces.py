@@ -61,3 +61,12 @@ def test_other_ids_decode_as_in_the_library(spark, vocabulary):
     for wrong in (-1, len(vocabulary.names), None):
         with pytest.raises(Exception, match="token ids must be"):
             pieces.decode(spark.createDataFrame([(1, [5, wrong])], tokens.schema), vocabulary).collect()
+
+
+def test_remembered_segments_do_not_change_ids(vocabulary, documents, monkeypatch):
+    batches = [pa.array([r.text for r in documents.limit(300).collect()][i::4], pa.string()) for i in range(4)]
+    alone = [pieces.encode_texts(vocabulary, b)[0].tolist() for b in batches]
+    for size in (0, 500, 10**6):
+        monkeypatch.setattr(pieces, "REMEMBERED", size)
+        known = {}
+        assert [pieces.encode_texts(vocabulary, b, known)[0].tolist() for b in batches] == alone
