@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ KINDS[33:127] = SIGN
 KINDS[[b for b in range(128) if chr(b).isalnum()]] = WORD
 KINDS[ord("'")] = APOSTROPHE  # "'s" is one token, so nothing is cut behind an apostrophe
 LOWER = bytes(range(256)).lower()
-REMEMBERED = 120_000  # parts; the ids do not depend on it
+REMEMBERED = 300_000  # parts; beyond, the older half is forgotten
 ENCODED = 1000  # parts at a time, as what the library returns is large
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def separate(texts: pa.Array) -> pa.Array:
@@ -55,9 +56,10 @@ class WordPieces:
         self.known: dict[str, bytes] = {}
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            for old in list(islice(self.known, len(self.known) // 2)):
+                del self.known[old]
         new = [p for p in parts if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {p: self.known[p] for p in parts if p in self.known}
         # a word of letters only is one unit for the model, which the library's whole path takes longer for
         plain = [p for p in new if p.isascii() and p.isalpha()]
         other = [p for p in new if not (p.isascii() and p.isalpha())]
