@@ -245,11 +245,11 @@ def merge_disruptions(spans: DataFrame) -> DataFrame:
     return _merge_spans(_merge_spans(minutes, ["line", "_day"]).drop("_day"), ["line"])
 
 
-def incident_spans(incidents: DataFrame) -> DataFrame:
-    """(log_id, line, start, end) in minutes since 1970; incidents without a date or a valid ``time`` are left out."""
-    return (incidents.select("log_id", "line", "min_delay", _clock_minute("event_date", "time").alias("start"))
+def incident_spans(incidents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and (line, start, end) in minutes since 1970; incidents without a date or a valid ``time`` are left out."""
+    return (incidents.select(*keep, "line", "min_delay", _clock_minute("event_date", "time").alias("start"))
             .where(F.col("start").isNotNull())
-            .select("log_id", "line", "start", (F.col("start") + F.col("min_delay")).alias("end")))
+            .select(*keep, "line", "start", (F.col("start") + F.col("min_delay")).alias("end")))
 
 
 def disruption_spans(incidents: DataFrame) -> DataFrame:
@@ -280,7 +280,7 @@ def during_disruptions(incidents: DataFrame, bucket: int = 60) -> DataFrame:
     in the first bucket that both touch. A bucket holds few disruptions, however many incidents there are.
     """
     touched = F.explode(F.sequence(F.floor(F.col("start") / bucket), F.floor((F.col("end") - 1) / bucket))).alias("_bucket")
-    own = incident_spans(incidents).select("*", touched)
+    own = incident_spans(incidents, ("log_id",)).select("*", touched)
     others = (disruption_spans(incidents).select("line", "start", "end", touched)
               .toDF("other_line", "_start", "_end", "_bucket"))
     later, ends = F.greatest("start", "_start"), F.least("end", "_end")
