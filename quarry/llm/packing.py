@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.wordbpe import vocabulary
 from quarry.llm.words import text_slices
 from quarry.session import stored
 
@@ -229,6 +230,7 @@ def pack(tokens: DataFrame, size: int = 2048, encode: Callable[[Iterator[pa.Reco
     ranked = rest.withColumn("own", own).join(sizes, ["length", "group"]).withColumn("rank", F.col("before") + F.col("own"))
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary.cache_clear()  # a reused worker would hold what it encoded with
         for batch in batches:
             for part in text_slices(batch, "ids", SLICE_BYTES):
                 row, start, end, sequence, offset = place(plan, *(part.column(c).to_numpy() for c in ("length", "rank")))
