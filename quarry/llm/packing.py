@@ -27,7 +27,7 @@ from quarry.session import stored
 
 CUT_PRICE = 16  # tokens of padding that are worse than cutting a document
 WIDTH = 16  # lengths in a class of the linear program
-TURNS, COLUMNS = 40, 20  # price tables, and patterns taken from each; more only make the plan better
+TURNS, COLUMNS = 200, 20  # price tables, and patterns taken from each; more only make the plan better
 RANKED = 5000  # documents of one length that one task ranks
 SLICE_BYTES = 2 << 20
 TASK_SHIFT = 36  # sequences numbered in one task: fewer than 2 ** 36
@@ -58,13 +58,13 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, cut: fl
     for _ in range(TURNS):
         best, taken = best_fill(sizes, prices, capacity)
         gain = prices + best[capacity - sizes] - capacity
-        if gain.max() <= 1e-9 * capacity:
+        if gain.max() <= 1e-4 * capacity:
             break
         for first in np.argsort(-gain)[:COLUMNS]:
             column = taken[capacity - sizes[first]].copy()
             column[first] += 1
             profit = prices @ column - capacity
-            if profit <= 1e-9 * capacity:  # columns before it changed the prices
+            if profit <= 1e-4 * capacity:  # columns before it changed the prices
                 continue
             change = inverse @ column
             able = np.flatnonzero(change > 1e-5)
@@ -126,7 +126,7 @@ def plan_sequences(histogram: dict[int, int], size: int) -> Plan:
     left = np.zeros(size, np.int64)
     left[list(histogram)] = list(histogram.values())
     used, places, sequence = np.zeros(size, np.int64), [], 0
-    for middle in (1, 0):  # a class counts as its middle or its least length; each turn plans what the last one left
+    for middle in (1, 0, 1):  # a class counts as its middle or its least length; each turn plans what the last one left
         counts = np.add.reduceat(left, np.arange(0, size, WIDTH))
         classes = np.flatnonzero(counts)
         sizes = np.maximum(1, 2 * classes + middle)
