@@ -160,10 +160,14 @@ class ChurnModel:
         return [((e - F.lit(m)) / F.lit(s)).alias(n)
                 for (n, e), m, s in zip(feats, self.means, self.scales)]
 
-    def probability(self, feats: list[tuple[str, Column]]) -> Column:
+    def probability(self, feats: list[tuple[str, Column]], prior_odds: float = 1.0) -> Column:
+        """Churn probability per row, if churners and stayers occur in the ratio ``prior_odds``.
+
+        The model is fitted as if both were equally many.
+        """
         z = reduce(lambda a, b: a + b,
                    [F.lit(w) * c for w, c in zip(self.coefficients, self.standardized(feats))],
-                   F.lit(self.intercept))
+                   F.lit(self.intercept + math.log(prior_odds)))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
     def table(self, spark) -> DataFrame:
@@ -311,20 +315,43 @@ def lift_at(scored: DataFrame, fraction: float = 0.2) -> DataFrame:
                       F.try_divide(F.col("_top"), F.nullif(F.col("_all"), F.lit(0.0))).alias("lift"))
 
 
+def model_inputs(model: ChurnModel, feats: list[tuple[str, Column]]) -> list[tuple[str, Column]]:
+    """The features that ``model`` was fitted with, by name; one that no subscriber has any more counts as 0."""
+    known = dict(feats)
+    return [(name, known.get(name, F.lit(0.0))) for name in model.names]
+
+
 def retention_offers(subs: DataFrame, model: ChurnModel, feats: list[tuple[str, Column]],
-                     threshold: float = 0.7) -> DataFrame:
+                     threshold: float = 0.7, keep: tuple[str, ...] = ()) -> DataFrame:
     """Churn probability, yearly charges and due offers of every subscriber who has not churned.
 
-    A missing value never earns an offer. Features are matched to the model by name; one that no
-    subscriber has any more counts as 0.
+    A missing value never earns an offer. ``keep`` names further columns to return.
     """
-    known = dict(feats)
-    inputs = [(name, known.get(name, F.lit(0.0))) for name in model.names]
-    scored = (subs.where("churn_flag = 0").withColumn("churn_prob", model.probability(inputs))
+    scored = (subs.where("churn_flag = 0").withColumn("churn_prob", model.probability(model_inputs(model, feats)))
               .withColumn("high_risk", F.col("churn_prob") >= threshold))
     return scored.select(
         "customer_id", "churn_prob", "high_risk", (12 * F.col("monthly_charges")).alias("yearly_charges"),
         (F.col("high_risk") & F.col("contract").eqNullSafe("Monthly")).alias("contract_offer"),
         (F.col("internet_service").eqNullSafe("Fibre") & F.coalesce(F.col("tenure") <= 3, F.lit(False)))
         .alias("onboarding_call"),
-        F.col("payment_method").eqNullSafe("E-cheque").alias("autopay_offer"))
+        F.col("payment_method").eqNullSafe("E-cheque").alias("autopay_offer"), *keep)
+
+
+# What a subscriber who takes the offer changes to.
+OFFERED = {"contract": ("contract", "Annual"), "autopay": ("payment_method", "Card on file (auto)")}
+
+
+def offer_payoff(subs: DataFrame, model: ChurnModel, feats: list[tuple[str, Column]], prior_odds: float) -> DataFrame:
+    """Churn probability before and after each due offer is taken, and the yearly revenue that this protects.
+
+    ``prior_odds`` are the training rows with churn over those without. The revenue is negative where
+    the change raises churn, and null where the charges are unknown.
+    """
+    churn = model.probability(model_inputs(model, feats), prior_odds)
+    listed = retention_offers(subs.withColumn("prob_now", churn), model, feats, keep=("prob_now", *CATEGORICAL, *NUMERIC))
+    due = F.array_compact(F.array(*(F.when(F.col(f"{offer}_offer"), offer) for offer in OFFERED)))
+    taken = listed.withColumn("offer", F.explode(due)).withColumns(
+        {c: F.when(F.col("offer") == offer, value).otherwise(F.col(c)) for offer, (c, value) in OFFERED.items()})
+    return taken.withColumn("prob_after", churn).select(
+        "customer_id", "offer", "prob_now", "prob_after",
+        (F.col("yearly_charges") * (F.col("prob_now") - F.col("prob_after"))).alias("revenue_protected"))

@@ -103,16 +103,30 @@ def _keep_model(study: ChurnStudy) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _kept_model(study: ChurnStudy) -> C.ChurnModel:
+    """The published model if it was trained on the study's folder, else a new one, then published."""
+    kept = read_current(study.spark, table_path(study.spark, "churn", "churn_model"))
+    if kept is None or "trained_on" not in kept.columns or kept.first()["trained_on"] != study.folder:
+        kept = _keep_model(study)
+    return C.ChurnModel.from_table(kept)
+
+
 def retention_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
     """Who of the current subscribers gets which retention offer, with the yearly revenue at stake.
 
     Scores with the kept model and scaler; a model is fitted only where none was kept for these tables.
     """
     study = ChurnStudy(spark, folder)
-    kept = read_current(spark, table_path(spark, "churn", "churn_model"))
-    if kept is None or "trained_on" not in kept.columns or kept.first()["trained_on"] != folder:
-        kept = _keep_model(study)
-    return C.retention_offers(study.subscribers, C.ChurnModel.from_table(kept), study.features)
+    return C.retention_offers(study.subscribers, _kept_model(study), study.features)
+
+
+def retention_offer_payoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly revenue that each contract or auto-pay offer of the campaign can be expected to protect."""
+    study = ChurnStudy(spark, folder)
+    counts = {r["churn_flag"]: r["count"] for r in study.subscribers.groupBy("churn_flag").count().collect()}
+    tested = C.class_test_sizes(counts, study.test)
+    prior_odds = (counts[1] - tested[1]) / (counts[0] - tested[0])
+    return C.offer_payoff(study.subscribers, _kept_model(study), study.features, prior_odds)
 
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:

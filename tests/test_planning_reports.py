@@ -27,6 +27,30 @@ def test_retention_offers(spark, data_dir, tables):
     assert np.allclose(offers.churn_prob.loc[scores.index], scores.churn_prob, atol=1e-9)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_offer_payoff(spark, data_dir, tables):
+    folder = str(data_dir / tables)
+    payoff = churn.retention_offer_payoff(spark, folder).toPandas()
+    offers = churn.retention_campaign_list(spark, folder).toPandas().set_index("customer_id")
+    for offer in ("contract", "autopay"):
+        assert set(payoff[payoff.offer == offer].customer_id) == set(offers.index[offers[f"{offer}_offer"]])
+    assert not payoff.duplicated(["customer_id", "offer"]).any()
+
+    train = churn.churn_train_test_split(spark, folder).where("not is_test").toPandas().churn_flag
+    p = offers.churn_prob.loc[payoff.customer_id].to_numpy()
+    odds = p / (1 - p) * (train == 1).sum() / (train == 0).sum()
+    assert np.allclose(payoff.prob_now, odds / (1 + odds), atol=1e-9)
+
+    model = churn._kept_model(churn.ChurnStudy(spark, folder))
+    weight = dict(zip(model.names, np.array(model.coefficients) / model.scales))
+    change = {"contract": weight.get("contract_Annual", 0) - weight.get("contract_Monthly", 0),
+              "autopay": weight.get("payment_method_Card on file (auto)", 0) - weight.get("payment_method_E-cheque", 0)}
+    after = odds * np.exp(payoff.offer.map(change).to_numpy())
+    assert np.allclose(payoff.prob_after, after / (1 + after), atol=1e-9)
+    gain = offers.yearly_charges.loc[payoff.customer_id].to_numpy() * (payoff.prob_now - payoff.prob_after)
+    assert np.allclose(payoff.revenue_protected, gain, equal_nan=True)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_lead_indicators(spark, data_dir, tables):
     folder = str(data_dir / tables)
