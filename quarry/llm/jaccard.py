@@ -187,9 +187,19 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     by_group = marked.groupBy("key", "component").count()
     main = by_group.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     open_ = stored(marked.join(main.select("key", "main"), "key"), "open_postings")
-    rest = (open_.where("component <> main").alias("x")
-            .join(open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near("x", "y"))
-            .select(*pair).distinct().join(stars, ["a", "b"], "left_anti"))
+
+    def across(small: str, large: str) -> DataFrame:
+        """Pairs of different groups, the smaller set from the entries of one kind, the larger from another.
+
+        The first token that similar sets share stands in the first seventh of the smaller one. Texts
+        that only have common tokens later on, as form letters do, thus meet nobody.
+        """
+        return (open_.where(f"7 * at <= size and {small}").alias("x")
+                .join(open_.where(large).alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                      & (F.col("x.size") <= F.col("y.size")) & near("x", "y")).select(*pair))
+
+    rest = (across("component <> main", "true").unionByName(across("component = main", "component <> main"))
+            .distinct().join(stars, ["a", "b"], "left_anti"))
     more = stored(similar_pairs(enough_in_common(rest, prefixes), texts), "links")
     groups = components(links.unionByName(more)) if more.take(1) else groups
     return sets.join(groups.withColumnRenamed("id", "lead"), "lead", "left").select("doc_id", "n_shingles", F.coalesce("component", "lead").alias("component_id"))

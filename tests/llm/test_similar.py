@@ -56,3 +56,17 @@ def test_groups_equal_all_pairs(docs_of, documents):
     assert found(docs_of(texts)) == groups(dict(enumerate(texts)))
     assert found(documents) == groups({r.doc_id: r.text for r in documents.collect()})
     assert found(docs_of(texts).limit(0)) == {}
+
+
+def test_form_letters_that_are_not_similar_are_not_paired(spark, docs_of, monkeypatch):
+    # made-up letters: 120 common words and 24 of their own, in the middle, give a similarity of 0.68
+    compared = []
+    real = jaccard.enough_in_common
+    monkeypatch.setattr(jaccard, "enough_in_common", lambda pairs, prefixes: compared.append(pairs.count()) or real(pairs, prefixes))
+    form = [f"form{k}" for k in range(120)]
+    letters = [" ".join(form[:60] + [f"own{i}x{k}" for k in range(24)] + form[60:]) for i in range(1500)]
+    near = [" ".join(form[:60] + [f"own{i}x{k}" for k in range(24)] + form[60:-1]) for i in range(5)]  # these have a copy
+    got = found(docs_of(letters + near))
+    assert [got[1500 + i][1] for i in range(5)] == list(range(5))
+    assert len({c for _, c in got.values()}) == 1500
+    assert sum(compared) < 20 * len(letters)
