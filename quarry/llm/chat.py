@@ -2,7 +2,7 @@
 
 A chat service often logs a conversation anew after every turn. Each turn gets a hash of everything
 up to it, so a conversation whose last hash also occurs inside a longer one is a snapshot of it.
-Long conversations are handled in blocks of turns, so no task ever holds a whole one.
+Long conversations are hashed and rendered in blocks of turns; only the finished text is put together.
 """
 
 from __future__ import annotations
@@ -51,12 +51,13 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 def chat_texts(turns: DataFrame) -> DataFrame:
     """Render the maximal conversations of (conv_id, turn, role, text) rows.
 
-    One row per conversation and block of turns: conv_id, part (from 0), n_turns, text. Repeated
-    turns count once; turns with equal numbers are ordered by role and text; a null role is written
-    as ``user`` and a null text as an empty one; rows without conv_id are left out.
+    One row per conversation: conv_id, n_turns, text. Repeated turns count once; turns with equal
+    numbers are ordered by role and text; a null role is written as ``user`` and a null text as an
+    empty one; rows without conv_id are left out.
     """
     hashed = prefix_hashes(turns)
     line = lambda t: F.concat(F.lit(OPEN), F.coalesce(t["role"], F.lit("user")), F.lit("\n"), F.coalesce(t["text"], F.lit("")), F.lit(f"{CLOSE}\n"))
-    return hashed.join(maximal_conversations(hashed), "conv_id", "left_semi").select(
-        "conv_id", F.col("block").alias("part"), F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(F.transform("turns", line), "").alias("text"))
+    blocks = hashed.join(maximal_conversations(hashed), "conv_id", "left_semi").select(
+        "conv_id", "block", F.size("turns").alias("n"), F.array_join(F.transform("turns", line), "").alias("text"))
+    whole = blocks.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.array_sort(F.collect_list(F.struct("block", "text"))).alias("blocks"))
+    return whole.select("conv_id", "n_turns", F.array_join("blocks.text", "").alias("text"))

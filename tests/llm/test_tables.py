@@ -67,10 +67,11 @@ def test_chats_keep_only_maximal_conversations(spark, odd):
     rows += [(4, 0, "user", "hi"), (6, 0, "user", "hi"), (6, 1, None, "other"), (None, 0, "user", "lost")]
     rows += [(c, t, "user", f"n{t}") for c, n in ((7, 200), (8, 64), (9, 130)) for t in range(n)]
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(5)
-    out = {(r.conv_id, r.part): r for r in chat.chat_texts(df).collect()}
-    assert sorted(out) == [(4, 0), (6, 0), (7, 0), (7, 1), (7, 2), (7, 3)]
-    assert out[4, 0].text == "".join(f"<|im_start|>{r}\n{t or ''}<|im_end|>\n" for r, t in talk)
-    assert [out[7, p].n_turns for p in range(4)] == [64, 64, 64, 8]
+    out = {r.conv_id: r for r in chat.chat_texts(df).collect()}
+    assert sorted(out) == [4, 6, 7]
+    assert out[4].text == "".join(f"<|im_start|>{r}\n{t or ''}<|im_end|>\n" for r, t in talk)
+    assert out[7].n_turns == 200
+    assert out[7].text == "".join(f"<|im_start|>user\nn{t}<|im_end|>\n" for t in range(200))
     assert chat.chat_texts(df.limit(0)).count() == 0
 
     convs = {}
