@@ -29,7 +29,7 @@ def test_search_equals_all_products(spark, odd):
     rng = np.random.default_rng(3)
     near = rng.normal(size=8)
     rows = [(i, (rng.normal(size=8) * 10 ** rng.uniform(-1, 1) if i % 3 else near * i / 300).astype(np.float32).tolist()) for i in range(1, 900)]
-    rows += [(900, [0.0] * 8), (901, None), (902, [None] * 8), (903, [math.nan] * 8), (904, [math.inf] * 8), (905, rows[5][1]), (905, rows[5][1]), (950, [1.0])]
+    rows += [(900, [0.0] * 8), (901, None), (902, [None] * 8), (903, [math.nan] * 8), (904, [math.inf] * 8), (905, rows[5][1]), (905, rows[5][1]), (950, [1.0]), (1000, []), (1001, [])]
     assert found(spark, rows) == best(rows, 5)
     assert found(spark, rows[49:52]) == best(rows[49:52], 5) != {}
     assert found(spark, []) == {}
@@ -37,6 +37,21 @@ def test_search_equals_all_products(spark, odd):
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in queries.exact_top_vectors(spark, odd).collect()} == best(real, 5)
 
 
+def test_search_skips_groups_of_short_vectors(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP", 100)
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=8) * 1.01 ** i).tolist()) for i in range(1, 1001)]
+    assert found(spark, rows) == best([(i, np.float32(v).tolist()) for i, v in rows], 5)
+    df = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    df = df.select("id", topk.whole_numbers(df.vector).alias("vector"))
+    groups = topk.length_groups(df)
+    blocks = topk.with_thresholds(df.where("id % 50 = 0"), groups, 5)
+    assert groups.select("group").distinct().count() == 10
+    assert topk.within_reach(blocks, groups).count() < 5 * blocks.count()
+    plan = topk.top_k(df.where("id % 50 = 0"), df, 5)._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_archive_reads_back_every_page(spark, odd, tmp_path):
     pages = [(1, "http://a", "xé"), (2, None, None), (3, "u", ""), (4, "v", "xé"), (5, "w", "y" * 100_000), (9, "w", "xé"), (9, "w", "xé")]
     pages += [(10_000 + r.page_id, r.url, r.html) for r in spark.read.parquet(f"{odd}/pages.parquet").collect()]
