@@ -43,6 +43,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Most bytes of landed files that a stream takes into one micro-batch.
+BATCH_BYTES = 1 << 30
+
+
 def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -53,3 +57,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_location(folder, name))
+
+
+def landing_stream(spark: SparkSession, name: str, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the files that land for raw table ``name``.
+
+    A micro-batch is bounded by bytes, not by files: its fixed costs are then paid once per
+    ``batch_bytes`` of data, however many small files a delivery is cut into.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(landing)

@@ -14,15 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import sales as S
 from quarry.operators.dedupe import first_per_key
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.tables import BATCH_BYTES, SCHEMAS, landing_stream
 from quarry.sources.versions import read_batches, write_attempt
 
 CENTS = 10_000  # amounts carry at most four decimals
 
 
-def extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS["retail_extract"]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def extract_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return landing_stream(spark, "retail_extract", landing, batch_bytes)
 
 
 def _table(root: str, name: str) -> str:
@@ -34,10 +33,11 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def _seed(root: str, tables: dict[str, DataFrame]) -> None:
-    """Give every state table an empty starting version (batch -1) so that batches never
-    probe missing folders; a restart adds another empty attempt, which changes nothing."""
+    """Give every new state table an empty starting version (batch -1), so that it can be read
+    before the first batch. Tables that a restart finds are left alone."""
     for name, empty in tables.items():
-        _write_batch(empty.limit(0), root, name, -1)
+        if _read(empty.sparkSession, root, name) is None:
+            _write_batch(empty.limit(0), root, name, -1)
 
 
 def _empty_lines(spark: SparkSession) -> DataFrame:
@@ -50,20 +50,20 @@ def _before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFra
     return None if parts is None else parts.where(F.col("batch") < batch_id).drop("batch")
 
 
-def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write this attempt of ``batch_id`` into a new folder of an append-only table."""
-    write_attempt(df, _table(root, name), batch_id)
+def _write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Write this attempt of ``batch_id`` into a new folder of an append-only table; returns its rows as stored."""
+    return df.sparkSession.read.parquet(write_attempt(df, _table(root, name), batch_id))
 
 
-def _new_ids(rows: DataFrame, earlier: DataFrame | None, key: str = "row_id") -> DataFrame:
-    """Rows whose ``key`` no earlier batch recorded. Only earlier ids inside this batch's id
-    range are compared, which Parquet row-group statistics prune to a small slice."""
+def _new_ids(rows: DataFrame, earlier: DataFrame | None, batch: DataFrame, key: str = "row_id") -> DataFrame:
+    """Rows whose ``key`` no earlier batch recorded. Only earlier ids inside the id range of the
+    ``batch`` they came in are compared, which Parquet row-group statistics prune to a small slice."""
     if earlier is None:
         return rows
-    lo, hi = rows.agg(F.min(key), F.max(key)).first()
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return rows
-    return rows.join(earlier.where(F.col(key).between(lo, hi)), key, "left_anti")
+    return rows.join(earlier.where(F.col(key).between(lo, hi)).select(key), key, "left_anti")
 
 
 # ----------------------------------------------------------- monthly sales
@@ -80,7 +80,7 @@ def merge_monthly_sales(spark: SparkSession, batch: DataFrame, batch_id: int, ro
         "row_id", "month", "order_id",
         F.round(F.col("sales") * CENTS).cast("long").alias("sales_c"),
         F.round(F.col("profit") * CENTS).cast("long").alias("profit_c"))
-    lines = _new_ids(lines, _before(spark, root, "seen_rows", batch_id)).persist()
+    lines = _new_ids(lines, _before(spark, root, "seen_rows", batch_id), batch).persist()
     pairs = lines.select("month", "order_id").distinct()
     known = _before(spark, root, "month_orders", batch_id)
     if known is not None:
@@ -133,23 +133,21 @@ DIMENSIONS = {
 def merge_dimensions(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Upsert one batch: each id keeps its record from the smallest row_id seen; new lines append once.
 
-    A batch adds its own first record of each id, so its work does not grow with the batches before
-    it; ``read_dimension`` picks the first of all.
+    A batch stores its new lines and adds the first record of each id among them, so its work does not
+    grow with the batches before it; ``read_dimension`` picks the first of all. Repeated lines are copies
+    of stored ones, whose records are already there.
     """
-    valid = S.valid_lines(batch).persist()
+    new = _new_ids(S.valid_lines(batch), _before(spark, root, "lines", batch_id), batch)
+    new = _write_batch(new, root, "lines", batch_id)
     for name, (key, cols) in DIMENSIONS.items():
-        _write_batch(first_per_key(valid, key, "row_id", ["row_id", *cols]), root, name, batch_id)
-    items = _new_ids(S.order_items(valid), _before(spark, root, "order_items", batch_id))
-    _write_batch(items, root, "order_items", batch_id)
-    valid.unpersist()
+        _write_batch(first_per_key(new, key, "row_id", ["row_id", *cols]), root, name, batch_id)
 
 
 def start_dimension_upsert(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     valid = S.valid_lines(_empty_lines(spark))
     seeds = {name: valid.select(key, "row_id", *cols) for name, (key, cols) in DIMENSIONS.items()}
-    seeds["order_items"] = S.order_items(valid)
-    _seed(root, seeds)
+    _seed(root, seeds | {"lines": valid})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_dimensions(spark, batch, batch_id, root)
@@ -165,4 +163,4 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "order_items").drop("batch")
+    return S.order_items(_read(spark, root, "lines"))

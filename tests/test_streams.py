@@ -62,3 +62,20 @@ def test_smallest_row_id_gives_the_record(spark, tmp_path):
     assert [(r.customer_id, r.customer_name) for r in names] == [("x", "earlier"), ("y", "only"), ("z", "new")]
     assert sorted(r.row_id for r in SS.read_order_items(spark, str(tmp_path)).collect()) == [2, 5, 6, 9]
     assert [(r.sales, r.profit, r.orders) for r in SS.read_monthly_sales(spark, f"{tmp_path}/rollup").collect()] == [(4, 2, 4)]
+
+
+def land_sales_in_many_files(spark, folder):
+    schema = SCHEMAS["retail_extract"]
+    known = [{"row_id": i, "customer_id": "x", "order_id": f"o{i}", "product_id": "p", "order_date": "1/2/2024",
+              "ship_date": "1/3/2024", "sales": 1.0, "profit": 0.5} for i in range(6)]
+    lines = spark.createDataFrame([tuple(k.get(f) for f in schema.names) for k in known], schema)
+    lines.repartition(6).write.parquet(f"{folder}/arrival=0")
+
+
+def test_upsert_takes_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
+    land_sales_in_many_files(spark, tmp_path / "extract")
+    for _ in range(2):  # the second start finds nothing new
+        SS.start_dimension_upsert(spark, f"{tmp_path}/extract", f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert SS.read_order_items(spark, f"{tmp_path}/table").count() == 6
+    assert sorted(p.name for p in (tmp_path / "table/customers").glob("batch=*")) == ["batch=-1", "batch=0"]
+    assert len([*(tmp_path / "table/customers/batch=-1").glob("attempt=*")]) == 1
