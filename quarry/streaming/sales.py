@@ -74,34 +74,29 @@ def merge_monthly_sales(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     Row ids not recorded by an earlier batch add their cents to their month;
     (month, order_id) pairs not recorded before add to the month's distinct
     order count. All three tables are append-only with one partition per batch;
-    the rollup holds what each batch added to its months.
+    the rollup holds what each batch added to its months. Each step reads what the one before it stored.
     """
     lines = S.dashboard_lines(batch).select(
         "row_id", "month", "order_id",
         F.round(F.col("sales") * CENTS).cast("long").alias("sales_c"),
         F.round(F.col("profit") * CENTS).cast("long").alias("profit_c"))
-    lines = _new_ids(lines, _before(spark, root, "seen_rows", batch_id), batch).persist()
+    lines = _write_batch(_new_ids(lines, _before(spark, root, "lines", batch_id), batch), root, "lines", batch_id)
     pairs = lines.select("month", "order_id").distinct()
     known = _before(spark, root, "month_orders", batch_id)
     if known is not None:
         months = [r[0] for r in pairs.select("month").distinct().collect()]
         pairs = pairs.join(known.where(F.col("month").isin(months)), ["month", "order_id"], "left_anti")
-    pairs = pairs.persist()
+    pairs = _write_batch(pairs, root, "month_orders", batch_id)
     delta = (lines.groupBy("month").agg(F.sum("sales_c").alias("sales_c"), F.sum("profit_c").alias("profit_c"))
              .join(pairs.groupBy("month").agg(F.count(F.lit(1)).alias("orders")), "month", "left")
              .select("month", "sales_c", "profit_c", F.coalesce("orders", F.lit(0)).alias("orders")))
-    _write_batch(lines.select("row_id"), root, "seen_rows", batch_id)
-    _write_batch(pairs, root, "month_orders", batch_id)
     _write_batch(delta, root, "monthly", batch_id)
-    lines.unpersist()
-    pairs.unpersist()
 
 
 def start_monthly_sales(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     lines = S.dashboard_lines(_empty_lines(spark))
-    _seed(root, {"seen_rows": lines.select("row_id"), "month_orders": lines.select("month", "order_id"),
-                 "monthly": lines.select("month", F.lit(0).cast("long").alias("sales_c"),
+    _seed(root, {"monthly": lines.select("month", F.lit(0).cast("long").alias("sales_c"),
                                          F.lit(0).cast("long").alias("profit_c"),
                                          F.lit(0).cast("long").alias("orders"))})
 

@@ -79,3 +79,10 @@ def test_upsert_takes_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
     assert SS.read_order_items(spark, f"{tmp_path}/table").count() == 6
     assert sorted(p.name for p in (tmp_path / "table/customers").glob("batch=*")) == ["batch=-1", "batch=0"]
     assert len([*(tmp_path / "table/customers/batch=-1").glob("attempt=*")]) == 1
+
+
+def test_monthly_sales_take_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
+    land_sales_in_many_files(spark, tmp_path / "extract")
+    SS.start_monthly_sales(spark, f"{tmp_path}/extract", f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert [(r.sales, r.orders) for r in SS.read_monthly_sales(spark, f"{tmp_path}/table").collect()] == [(6, 6)]
+    assert sorted(p.name for p in (tmp_path / "table/monthly").glob("batch=*")) == ["batch=-1", "batch=0"]
