@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.dates import month_start
 from quarry.operators import incidents as I
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.tables import landing_stream
 from quarry.sources.versions import read_batches, read_snapshot, write_attempt
 
 
@@ -37,7 +37,7 @@ def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: s
 
 def _start(spark: SparkSession, landing: str, checkpoint: str, fold: Callable[[DataFrame, int], None],
            available_now: bool) -> StreamingQuery:
-    log = spark.readStream.schema(SCHEMAS["delay_log"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    log = landing_stream(spark, "delay_log", landing)
     writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
