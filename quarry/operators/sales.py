@@ -322,21 +322,23 @@ def previous_list_prices(items: DataFrame, orders_: DataFrame) -> DataFrame:
 def record_conflicts(valid: DataFrame) -> DataFrame:
     """Details of customers, products and orders that differ from the record kept for their id.
 
-    Lines are counted per id, column and value before the kept values are joined, so that an id with
-    very many lines is a few rows there. Null details of a line don't conflict.
+    Lines are first reduced to the distinct versions of each record, with their number of lines and
+    smallest row_id. Only ids with several versions can conflict, so only theirs are compared with the
+    kept one and taken apart by column. Null details of a line don't conflict.
     """
     found = []
-    for name, table, key, cols in (("customers", customers, "customer_id", CUSTOMER_COLS), ("products", products, "product_id", PRODUCT_COLS),
-                                   ("orders", orders, "order_id", ORDER_COLS)):
-        def by_column(df: DataFrame, value: str, key: str = key, cols: list[str] = cols) -> DataFrame:
-            cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias(value)) for c in cols])
-            return df.select(F.col(key).alias("id"), F.inline(cells))
-
-        values = (by_column(valid, "other_value").where(F.col("other_value").isNotNull())
-                  .groupBy("id", "column_name", "other_value").agg(F.count(F.lit(1)).alias("line_items")))
-        both = values.join(by_column(table(valid), "kept_value"), ["id", "column_name"])
-        found.append(both.where(~F.col("other_value").eqNullSafe(F.col("kept_value")))
-                     .select(F.lit(name).alias("table_name"), "id", "column_name", "kept_value", "other_value", "line_items"))
+    for name, key, cols in (("customers", "customer_id", CUSTOMER_COLS), ("products", "product_id", PRODUCT_COLS),
+                            ("orders", "order_id", ORDER_COLS)):
+        versions = (valid.groupBy(F.col(key).alias("id"), F.struct(*cols).alias("_other"))
+                    .agg(F.count(F.lit(1)).alias("_lines"), F.min("row_id").alias("_first")))
+        kept = (versions.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"), F.min_by("_other", "_first").alias("_kept"))
+                .where(F.col("_versions") > 1).drop("_versions"))
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_kept.{c}").cast("string").alias("kept_value"),
+                                   F.col(f"_other.{c}").cast("string").alias("other_value")) for c in cols])
+        found.append(versions.join(kept, "id").select("id", "_lines", F.inline(cells))
+                     .where(F.col("other_value").isNotNull() & ~F.col("other_value").eqNullSafe(F.col("kept_value")))
+                     .groupBy(F.lit(name).alias("table_name"), "id", "column_name", "kept_value", "other_value")
+                     .agg(F.sum("_lines").alias("line_items")))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sales as S
-from quarry.session import table_path
+from quarry.session import stored, table_path
 from quarry.sources.extracts import normalize_columns
 from quarry.sources.sinks import export_reports, publish
 from quarry.sources.tables import read_table
@@ -196,7 +196,8 @@ def previous_list_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Customer, product and order details that were lost because only the first record per id was kept."""
-    return S.record_conflicts(_valid(spark, folder, ["customer_id", "product_id", "order_id", *S.CUSTOMER_COLS, *S.PRODUCT_COLS, *S.ORDER_COLS]))
+    cols = ["customer_id", "product_id", "order_id", *S.CUSTOMER_COLS, *S.PRODUCT_COLS, *S.ORDER_COLS]
+    return S.record_conflicts(stored(_valid(spark, folder, cols), "sales_lines"))
 
 
 def winback_list(spark: SparkSession, folder: str) -> DataFrame:
