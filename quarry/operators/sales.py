@@ -20,6 +20,7 @@ from quarry.functions.dates import month_key, parse_date
 from quarry.functions.numbers import money_sum
 from quarry.operators.dedupe import first_per_key
 from quarry.operators.ranking import equal_tiles, global_row_number, running_max_before
+from quarry.session import stored
 
 DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
@@ -186,15 +187,15 @@ def cohort_retention(activity: DataFrame, months: int = 12) -> DataFrame:
 
 def rfm_metrics(orders_: DataFrame, items: DataFrame) -> DataFrame:
     """Per customer: days since the last order (to the latest order in all orders), orders, sales."""
-    asof = orders_.agg(F.max("order_date")).first()[0]  # one scalar
+    asof = orders_.agg(F.max("order_date").alias("_asof"))  # one row
     per = (orders_.select("order_id", "customer_id", "order_date")
            .join(items.select("order_id", "sales"), "order_id")
            .groupBy("customer_id")
            .agg(F.max("order_date").alias("_last"),
                 F.countDistinct("order_id").alias("frequency"),
                 F.round(money_sum("sales"), 0).alias("monetary")))
-    return (per.select("customer_id", F.datediff(F.lit(asof), "_last").alias("recency_days"),
-                    "frequency", "monetary"))
+    return (per.crossJoin(asof).select("customer_id", F.datediff("_asof", "_last").alias("recency_days"),
+                                       "frequency", "monetary"))
 
 
 def rfm_scores(rfm: DataFrame, tiles: int = 5, wanted: str = "rfm") -> DataFrame:
@@ -202,10 +203,10 @@ def rfm_scores(rfm: DataFrame, tiles: int = 5, wanted: str = "rfm") -> DataFrame
 
     Each score is an exact equal-count tile over a global order computed by
     ``global_row_number`` (no single-task window). Only the ``wanted`` scores are
-    computed.
+    computed. The metrics are stored first, as counting and ranking each read them.
     """
-    n = rfm.count()
-    base = rfm
+    base = stored(rfm, "rfm")
+    n = base.count()
     specs = {"r": [F.desc("recency_days"), F.asc("customer_id")],
              "f": [F.asc("frequency"), F.asc("customer_id")],
              "m": [F.asc("monetary"), F.asc("customer_id")]}

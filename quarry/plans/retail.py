@@ -202,7 +202,8 @@ def retail_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def winback_list(spark: SparkSession, folder: str) -> DataFrame:
     """Once loyal customers who stopped ordering, with their worth and the sub-category they bought most."""
-    v = _valid(spark, folder, ["order_id", "customer_id", "customer_name", "product_id", "sub_category", "sales", "profit"])
+    cols = ["order_id", "customer_id", "customer_name", "product_id", "sub_category", "sales", "profit"]
+    v = stored(_valid(spark, folder, cols), "sales_lines")  # the ranks and the list read it several times
     orders_, items = S.orders(v, ["customer_id", "order_date"]), S.order_items(v, ["order_id", "product_id", "sales", "profit"])
     scores = S.rfm_scores(S.rfm_metrics(orders_, items), wanted="rf")
     return S.winback_list(scores, S.customers(v, ["customer_name"]), orders_, items, S.products(v, ["sub_category"]))

@@ -21,3 +21,7 @@ def test_conflicts_read_the_extract_once(spark, folder):
     assert not [f for f in conflicts.inputFiles() if "retail_extract" in f]
     names = [tuple(r)[1:] for r in conflicts.where("column_name = 'customer_name'").orderBy("id").collect()]
     assert names == [("c0", "customer_name", "name 0", "name 1", 1), ("c1", "customer_name", "name 0", "name 1", 1)]
+
+
+def test_winback_list_reads_the_extract_once(spark, folder):
+    assert not [f for f in retail.winback_list(spark, folder).inputFiles() if "retail_extract" in f]
