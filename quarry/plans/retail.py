@@ -49,9 +49,9 @@ def publish_tables(extract: DataFrame) -> dict[str, tuple[int, str]]:
     """Publish the four sales tables and the rejected lines as one new version; (rows, folder) per table.
 
     The de-duplicated, date-parsed lines are persisted once and shared by the
-    five writes.
+    five writes. They are partitioned by order, so that the order table needs no further exchange.
     """
-    lines = S.parsed_lines(extract).persist()
+    lines = S.parsed_lines(extract.repartition("order_id")).persist()
     try:
         valid, rejected = S.split_valid(lines)
         tables = {"customers": S.customers(valid), "products": S.products(valid), "orders": S.orders(valid),

@@ -25,3 +25,16 @@ def test_conflicts_read_the_extract_once(spark, folder):
 
 def test_winback_list_reads_the_extract_once(spark, folder):
     assert not [f for f in retail.winback_list(spark, folder).inputFiles() if "retail_extract" in f]
+
+
+def test_published_orders_need_no_further_exchange(spark, folder, monkeypatch, capsys):
+    def explain(tables, root):
+        assert tables["customers"].count() == 2
+        assert tables["orders"].count() == 3
+        capsys.readouterr()
+        tables["orders"].explain()
+
+    monkeypatch.setattr(retail, "publish", explain)
+    retail.publish_tables(spark.read.parquet(f"{folder}/retail_extract.parquet"))
+    plan = capsys.readouterr().out
+    assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan
