@@ -64,6 +64,26 @@ def test_smallest_row_id_gives_the_record(spark, tmp_path):
     assert [(r.sales, r.profit, r.orders) for r in SS.read_monthly_sales(spark, f"{tmp_path}/rollup").collect()] == [(4, 2, 4)]
 
 
+def land_in_many_files(spark, folder):
+    log = spark.createDataFrame([logged(i, "2024-06-01", "2024-06-01") for i in range(6)], LOG)
+    log.repartition(6).write.parquet(f"{folder}/arrival=0")
+    return spark.createDataFrame([(1, "A1", "Cause")], "code_id int, code string, description string")
+
+
+def test_disruptions_take_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
+    codes = land_in_many_files(spark, tmp_path / "log")
+    SI.start_line_disruptions(spark, f"{tmp_path}/log", codes, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert [r.incidents for r in SI.read_line_disruptions(spark, f"{tmp_path}/table").collect()] == [6]
+    assert [p.name for p in (tmp_path / "table/disruptions").glob("batch=*")] == ["batch=0"]
+
+
+def test_monthly_delay_takes_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
+    codes = land_in_many_files(spark, tmp_path / "log")
+    SI.start_monthly_delay(spark, f"{tmp_path}/log", codes, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert [r.incidents for r in SI.read_monthly_delay(spark, f"{tmp_path}/table").collect()] == [6]
+    assert [p.name for p in (tmp_path / "table/months").glob("batch=*")] == ["batch=0"]
+
+
 def land_sales_in_many_files(spark, folder):
     schema = SCHEMAS["retail_extract"]
     known = [{"row_id": i, "customer_id": "x", "order_id": f"o{i}", "product_id": "p", "order_date": "1/2/2024",
@@ -86,16 +106,3 @@ def test_monthly_sales_take_a_delivery_of_many_files_as_one_batch(spark, tmp_pat
     SS.start_monthly_sales(spark, f"{tmp_path}/extract", f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
     assert [(r.sales, r.orders) for r in SS.read_monthly_sales(spark, f"{tmp_path}/table").collect()] == [(6, 6)]
     assert sorted(p.name for p in (tmp_path / "table/monthly").glob("batch=*")) == ["batch=-1", "batch=0"]
-
-
-def land_in_many_files(spark, folder):
-    log = spark.createDataFrame([logged(i, "2024-06-01", "2024-06-01") for i in range(6)], LOG)
-    log.repartition(6).write.parquet(f"{folder}/arrival=0")
-    return spark.createDataFrame([(1, "A1", "Cause")], "code_id int, code string, description string")
-
-
-def test_disruptions_take_a_delivery_of_many_files_as_one_batch(spark, tmp_path):
-    codes = land_in_many_files(spark, tmp_path / "log")
-    SI.start_line_disruptions(spark, f"{tmp_path}/log", codes, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
-    assert [r.incidents for r in SI.read_line_disruptions(spark, f"{tmp_path}/table").collect()] == [6]
-    assert [p.name for p in (tmp_path / "table/disruptions").glob("batch=*")] == ["batch=0"]
