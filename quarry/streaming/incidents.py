@@ -19,14 +19,18 @@ from quarry.sources.tables import landing_stream
 from quarry.sources.versions import read_batches, read_snapshot, write_attempt
 
 
-def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def append_incidents(batch: DataFrame, batch_id: int, codes: DataFrame, table: str, keep: tuple[str, ...] = (),
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
     """Clean one micro-batch and store the incidents that no earlier one held; returns them.
 
     A batch that runs again after a restart finds the same incidents, and readers see them once.
-    The log's columns in ``keep`` are stored as well.
+    The log's columns in ``keep`` are stored as well. With ``columns``, only these are derived and
+    stored, beside the id and the logging day that later batches are compared by.
     """
     spark = codes.sparkSession
     rows = I.clean_incidents(batch, codes, ("logged_at", *keep)).withColumn("logged_on", F.to_date("logged_at"))
+    if columns is not None:
+        rows = rows.select("log_id", "logged_on", *columns)
     earlier = read_batches(spark, table) if batch_id else None
     if earlier is not None:
         days = [r[0] for r in batch.select(F.to_date("logged_at")).distinct().collect()]
@@ -62,12 +66,13 @@ def start_monthly_delay(spark: SparkSession, landing: str, codes: DataFrame, tab
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep incident counts and minutes per month current under ``table``.
 
-    Each micro-batch stores its incidents and what they add to their months, so its work does not
-    grow with the batches before it; ``read_monthly_delay`` adds the months up.
+    Each micro-batch stores its incidents (id, days and minutes only) and what they add to their
+    months, so its work does not grow with the batches before it; ``read_monthly_delay`` adds the
+    months up.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        new = append_incidents(batch, batch_id, codes, f"{table}/incidents")
+        new = append_incidents(batch, batch_id, codes, f"{table}/incidents", columns=("event_date", "min_delay"))
         added = (new.where(F.col("event_date").isNotNull()).groupBy(month_start("event_date").alias("month"))
                  .agg(F.count(F.lit(1)).alias("incidents"), F.sum("min_delay").cast("long").alias("total_min")))
         write_attempt(added, f"{table}/months", batch_id)

@@ -84,6 +84,13 @@ def test_monthly_delay_takes_a_delivery_of_many_files_as_one_batch(spark, tmp_pa
     assert [p.name for p in (tmp_path / "table/months").glob("batch=*")] == ["batch=0"]
 
 
+def test_monthly_delay_stores_only_what_totals_and_later_batches_need(spark, tmp_path):
+    codes = land_in_many_files(spark, tmp_path / "log")
+    SI.start_monthly_delay(spark, f"{tmp_path}/log", codes, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/table/incidents").drop("batch", "attempt")
+    assert sorted(stored.columns) == ["event_date", "log_id", "logged_on", "min_delay"]
+
+
 def land_sales_in_many_files(spark, folder):
     schema = SCHEMAS["retail_extract"]
     known = [{"row_id": i, "customer_id": "x", "order_id": f"o{i}", "product_id": "p", "order_date": "1/2/2024",
