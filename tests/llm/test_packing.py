@@ -1,6 +1,7 @@
 """Word pieces against the library, and packed sequences against their rules."""
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -66,6 +67,18 @@ def test_few_documents_are_cut(spark):
     assert plan.ends[-1] < 0.4 * lengths.sum()
 
 
+def test_cutting_ids_holds_no_memory():
+    rows = [np.arange(n, dtype="<u4").tobytes() for n in (9, 5000, 0, 3000)]
+    ids, tokens = pa.array(rows, pa.binary())[1:], np.array([2048, 2048, 904, 2048, 952])
+    assert packing.cut_ids(ids, tokens).to_pylist() == [rows[1][:8192], rows[1][8192:16384], rows[1][16384:], rows[3][:8192], rows[3][8192:]]
+    tracemalloc.start()
+    for _ in range(100):
+        packing.cut_ids(ids, tokens)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50_000
+
+
 def test_empty_table_gives_no_pieces(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id bigint, ids binary")).count() == 0
 
